@@ -14,6 +14,7 @@ from lossbook.operators.dedup import first_per_key
 # Category values that have a meaning of their own.
 UNKNOWN = "UNKNOWN"
 SETTLED = "SETTLED"
+ACTIVE = "ACTIVE"
 HIGH_RISK = "HIGH"
 RISK_CATEGORIES = (HIGH_RISK, "MEDIUM", "LOW")
 

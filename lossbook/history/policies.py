@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.feeds import POLICIES, arrival_order
+from lossbook.feeds import ACTIVE, POLICIES, arrival_order
 from lossbook.functions.dates import utc_date, utc_midnight
 from lossbook.operators.timelines import as_of_day
 from lossbook.operators.versions import Versioning
@@ -78,7 +78,7 @@ def uncovered_claims(claims: DataFrame, versions: DataFrame) -> DataFrame:
 
 def _cover_by_day(versions: DataFrame) -> DataFrame:
     """One entry per policy and day with a change, after one for all time before its first."""
-    is_active = F.upper(F.trim("status")) == "ACTIVE"
+    is_active = F.upper(F.trim("status")) == ACTIVE
     days = versions.groupBy("policy_id", utc_date("valid_from").alias("from_day")).agg(
         F.max_by("status", "valid_from").alias("status_at_loss"),
         F.max("valid_from").alias("status_since"),

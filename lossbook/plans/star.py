@@ -25,6 +25,15 @@ DIMENSIONS = {
 }
 
 FACT_FEEDS = (CLAIMS, POLICIES, CUSTOMERS)
+# The columns that a fact row takes from its policy and customer.
+COVER_ATTRIBUTES = (
+    "premium_amount",
+    "policy_status",
+    "risk_category",
+    "customer_name",
+    "city",
+    "customer_state",
+)
 FACT_CLAIMS = Dataset(
     "gold",
     "fact_claims",
@@ -45,11 +54,8 @@ _CUSTOMER_CHANGES = Dataset(
 )
 
 
-def enrich_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
-    """Fact rows for silver claims. Attributes of an unknown policy or customer are null.
-
-    Owners are attached to policies first, so the claims, by far the largest side, move only once.
-    """
+def policies_with_owners(policies: DataFrame, customers: DataFrame) -> DataFrame:
+    """Silver policies with their owners' attributes, under the names that the fact gives them."""
     owners = customers.select(
         "customer_id",
         "risk_category",
@@ -57,34 +63,38 @@ def enrich_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame)
         F.col("city_clean").alias("city"),
         F.col("state_clean").alias("customer_state"),
     )
-    terms = policies.select(
-        "policy_id",
-        "customer_id",
-        F.col("premium_amount_clean").alias("premium_amount"),
-        F.col("status").alias("policy_status"),
-    )
-    losses = claims.select(
-        "claim_id",
-        "policy_id",
-        F.col("claim_amount_clean").alias("claim_amount"),
-        "claim_status",
-        F.col("claim_date_clean").alias("claim_date"),
+    terms = policies.select(POLICIES.clean_columns).withColumnsRenamed(
+        {"premium_amount_clean": "premium_amount", "status": "policy_status"}
     )
-    cover = lookup(terms, owners, ["customer_id"], spread_by="policy_id")
-    enriched = lookup(losses, cover, ["policy_id"], spread_by="claim_id")
+    return lookup(terms, owners, ["customer_id"], spread_by="policy_id")
+
 
-    ids = ["claim_id", "policy_id", "customer_id"]
-    calendar = {
-        f"claim_{part}": F.date_part(F.lit(part), "claim_date")
+def enrich_claims(
+    claims: DataFrame, policies: DataFrame, customers: DataFrame, *also: str
+) -> DataFrame:
+    """Fact rows for silver claims, and any ``also`` columns of the claims.
+
+    Attributes of an unknown policy or customer are null. Owners are attached to policies first, so
+    the claims, by far the largest side, move only once.
+    """
+    cover = policies_with_owners(policies, customers)
+    calendar = (
+        F.date_part(F.lit(part), "claim_date_clean").alias(f"claim_{part}")
         for part in ("year", "month", "quarter", "dayofweek")
-    }
-    attributes = (name for name in enriched.columns if name not in ids)
-    return enriched.select(*ids, *attributes).withColumns(calendar)
+    )
+    return lookup(claims, cover, ["policy_id"], spread_by="claim_id").select(
+        *CLAIMS.ids,
+        "customer_id",
+        *(F.col(field.name).alias(field.raw) for field in CLAIMS.fields),
+        *COVER_ATTRIBUTES,
+        *calendar,
+        *also,
+    )
 
 
-def archived_fact(archive: Archive) -> DataFrame:
-    """The complete claims fact, computed straight from the archive."""
-    return enrich_claims(*map(archive.silver, FACT_FEEDS))
+def archived_fact(archive: Archive, *also: str) -> DataFrame:
+    """The complete claims fact, computed straight from the archive. See ``enrich_claims``."""
+    return enrich_claims(*map(archive.silver, FACT_FEEDS), *also)
 
 
 def enrich_from_silver(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
