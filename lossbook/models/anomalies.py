@@ -14,7 +14,8 @@ from lossbook.models.predictors import is_even_amount, normalized, reporting_del
 from lossbook.operators.joins import lookup
 from lossbook.operators.ranking import with_rank
 from lossbook.sources.scratch import materialize
-from lossbook.sources.table import Dataset, Table
+from lossbook.sources.table import Dataset
+from lossbook.sources.warehouse import Warehouse
 
 SURPRISES = Dataset(
     "models",
@@ -27,10 +28,10 @@ ASPECTS = ("amount", "timing", "policy", "customer")
 _TRUSTED_CONTEXT_CLAIMS = 50
 
 
-def anomaly_scores(fact: DataFrame, model: Table) -> DataFrame:
-    """Rank fact rows that carry ``arrived_at``, most unusual first, and store the ``model``."""
+def anomaly_scores(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """Rank fact rows that carry ``arrived_at``, most unusual first, and store ``SURPRISES``."""
     claims = _with_aspects(materialize(fact.drop("customer_name", "city")))
-    surprises = model.replace(_surprises(claims))
+    surprises = warehouse.table(SURPRISES).replace(_surprises(claims))
     bits = {aspect: f"{aspect}_surprise" for aspect in ASPECTS}
     for aspect, name in bits.items():
         own = surprises.where(F.col("aspect") == aspect).select("cell", "bits").toDF(aspect, name)

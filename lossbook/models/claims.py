@@ -1,11 +1,9 @@
 """Models of fraud, quick settlement, claim size and claim frequency.
 
-Each function learns from the rows that are not held out, stores its model in the new folder
-``path``, and scores all rows with the stored model.
+Each scoring function learns from the rows that are not held out, stores its rating table in the
+warehouse, and scores all rows with the stored table.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,75 +11,83 @@ from lossbook.feeds import SETTLED
 from lossbook.models.predictors import amount, cover, policy_age, region, reporting, weekend
 from lossbook.models.regression import Regression, is_held_out
 from lossbook.sources.scratch import materialize
+from lossbook.sources.table import Dataset
+from lossbook.sources.warehouse import Warehouse
 
 FLEET_CLAIMS = 50
 
-_LOG_AMOUNT_RANGE = math.log(0.01), math.log(1e10)
-_LEAST_EXPECTED_CLAIMS = 1e-6
+FRAUD = Dataset("models", "fraud_ratings", "Effects on the log odds that an audit finds fraud.")
+SETTLEMENT = Dataset("models", "settlement_ratings", "Effects on the log odds of settling at once.")
+SEVERITY = Dataset("models", "severity_ratings", "Effects on the logarithm of a claim's amount.")
+FREQUENCY = Dataset("models", "frequency_ratings", "Effects on the logarithm of expected claims.")
+
+_COVER_COLUMNS = ("premium_amount", "policy_status", "risk_category", "customer_state")
+_CLAIM_COLUMNS = ("claim_amount", "claim_status", "claim_date", *_COVER_COLUMNS)
 
 
-def fraud_model() -> Regression:
+def fraud_model(warehouse: Warehouse) -> Regression:
     """The probability that an audit finds fraud. Verdicts are scarce, so predictors are few."""
-    return Regression("binomial", cover() + weekend() + amount() + reporting(), default=0.5)
+    predictors = cover() + weekend() + amount() + reporting()
+    return Regression("binomial", predictors, warehouse.table(FRAUD))
 
 
-def settlement_model() -> Regression:
+def settlement_model(warehouse: Warehouse) -> Regression:
     """The probability that a claim is settled on arrival."""
-    return Regression("binomial", cover() + amount(), default=0.5)
+    return Regression("binomial", cover() + amount(), warehouse.table(SETTLEMENT))
 
 
-def severity_model() -> Regression:
+def severity_model(warehouse: Warehouse) -> Regression:
     """The logarithm of a claim's amount."""
-    return Regression("gaussian", cover() + region() + weekend(), default=0.0)
+    return Regression("gaussian", cover() + region() + weekend(), warehouse.table(SEVERITY))
 
 
-def frequency_model() -> Regression:
+def frequency_model(warehouse: Warehouse) -> Regression:
     """The number of claims on a policy."""
-    return Regression("poisson", cover() + region() + policy_age(), default=0.0)
+    return Regression("poisson", cover() + region() + policy_age(), warehouse.table(FREQUENCY))
 
 
-def fraud_scores(fact: DataFrame, audits: DataFrame, path: str) -> DataFrame:
-    """Every claim's ``fraud_score``. One verdict of fraud outweighs any others on a claim."""
+def fraud_scores(warehouse: Warehouse, fact: DataFrame, audits: DataFrame) -> DataFrame:
+    """The ``fraud_score`` of fact rows with ``arrived_at``. One finding of fraud makes a fraud."""
     verdicts = audits.groupBy("claim_id").agg(F.bool_or("is_fraud").alias("is_fraud"))
-    claims = _split(fact.join(verdicts, "claim_id", "left"), "claim_id")
-    model = fraud_model()
-    model.fit(claims.where(~F.col("held_out") & F.isnotnull("is_fraud")), F.col("is_fraud"), path)
-    score = F.col("prediction").alias("fraud_score")
-    return model.score(claims, path).select("claim_id", "is_fraud", "held_out", score)
+    audited = fact.join(verdicts, "claim_id", "left")
+    claims = _split(audited, "claim_id", *_CLAIM_COLUMNS, "arrived_at", "is_fraud")
+    model = fraud_model(warehouse)
+    model.fit(claims.where(~F.col("held_out") & F.isnotnull("is_fraud")), F.col("is_fraud"))
+    score = model.prediction().alias("fraud_score")
+    return claims.select("claim_id", "is_fraud", "held_out", score)
 
 
-def settlement_scores(fact: DataFrame, path: str) -> DataFrame:
+def settlement_scores(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Every claim's ``settle_score``, for routing it to fast or full handling."""
-    claims = _split(fact.withColumn("is_settled", F.col("claim_status") == SETTLED), "claim_id")
-    model = settlement_model()
-    model.fit(claims.where(~F.col("held_out")), F.col("is_settled"), path)
-    score = F.col("prediction").alias("settle_score")
-    return model.score(claims, path).select("claim_id", "is_settled", "held_out", score)
+    claims = _split(fact, "claim_id", *_CLAIM_COLUMNS)
+    is_settled = F.col("claim_status") == SETTLED
+    model = settlement_model(warehouse)
+    model.fit(claims.where(~F.col("held_out")), is_settled)
+    score = model.prediction().alias("settle_score")
+    return claims.select("claim_id", is_settled.alias("is_settled"), "held_out", score)
 
 
-def typical_amounts(fact: DataFrame, path: str) -> DataFrame:
+def typical_amounts(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Every claim's ``typical_amount`` for its policy, customer and date, as a yardstick."""
-    claims = _split(fact, "claim_id")
-    model = severity_model()
-    examples = claims.where(~F.col("held_out") & (F.col("claim_amount") > 0))
-    model.fit(examples, F.log("claim_amount"), path)
-    lowest, highest = map(F.lit, _LOG_AMOUNT_RANGE)
-    typical = F.exp(F.least(F.greatest("prediction", lowest), highest)).alias("typical_amount")
-    return model.score(claims, path).select("claim_id", "claim_amount", "held_out", typical)
+    claims = _split(fact, "claim_id", *_CLAIM_COLUMNS)
+    model = severity_model(warehouse)
+    model.fit(claims.where(~F.col("held_out") & (F.col("claim_amount") > 0)), F.log("claim_amount"))
+    typical = F.exp(model.prediction()).alias("typical_amount")
+    return claims.select("claim_id", "claim_amount", "held_out", typical)
 
 
-def expected_claim_counts(cover: DataFrame, claims: DataFrame, path: str) -> DataFrame:
-    """The ``expected_claims`` of every policy in ``cover``. Fleets are not learned from."""
+def expected_claim_counts(warehouse: Warehouse, owned: DataFrame, claims: DataFrame) -> DataFrame:
+    """The ``expected_claims`` of each policy with its owner. Fleets are not learned from."""
     counts = claims.groupBy("policy_id").agg(F.count("*").alias("claim_count"))
-    counted = cover.join(counts, "policy_id", "left").fillna({"claim_count": 0})
-    policies = _split(counted, "policy_id")
-    model = frequency_model()
+    counted = owned.join(counts, "policy_id", "left").fillna({"claim_count": 0})
+    policies = _split(counted, "policy_id", *_COVER_COLUMNS, "last_updated_clean", "claim_count")
     examples = policies.where(~F.col("held_out") & (F.col("claim_count") <= FLEET_CLAIMS))
-    model.fit(examples, F.col("claim_count"), path)
-    expected = F.greatest("prediction", F.lit(_LEAST_EXPECTED_CLAIMS)).alias("expected_claims")
-    return model.score(policies, path).select("policy_id", "claim_count", "held_out", expected)
+    model = frequency_model(warehouse)
+    model.fit(examples, F.col("claim_count"))
+    expected = model.prediction().alias("expected_claims")
+    return policies.select("policy_id", "claim_count", "held_out", expected)
 
 
-def _split(rows: DataFrame, row_id: str) -> DataFrame:
-    """Compute the rows once for fitting and scoring, without personal data, and mark ``held_out``."""
-    return materialize(rows.drop("customer_name", "city").withColumn("held_out", is_held_out(row_id)))
+def _split(rows: DataFrame, row_id: str, *columns: str) -> DataFrame:
+    """Compute the columns once for both fitting and scoring, and mark the ``held_out`` rows."""
+    return materialize(rows.select(row_id, *columns)).withColumn("held_out", is_held_out(row_id))

@@ -15,32 +15,32 @@ def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim's probability of fraud, learned from audit verdicts."""
     archive = Archive(spark, data_dir)
     fact = archived_fact(archive, "arrived_at")
-    return claims.fraud_scores(fact, archive.table("claim_audits"), new_folder(spark, "model"))
+    return claims.fraud_scores(Warehouse.scratch(spark), fact, archive.table("claim_audits"))
 
 
 def claim_settlement_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim's probability of being settled straight away."""
     fact = archived_fact(Archive(spark, data_dir))
-    return claims.settlement_scores(fact, new_folder(spark, "model"))
+    return claims.settlement_scores(Warehouse.scratch(spark), fact)
 
 
 def claim_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical amount for every claim's policy and customer."""
     fact = archived_fact(Archive(spark, data_dir))
-    return claims.typical_amounts(fact, new_folder(spark, "model"))
+    return claims.typical_amounts(Warehouse.scratch(spark), fact)
 
 
 def claim_frequency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of claims to expect on every policy, as a check on pricing."""
     archive = Archive(spark, data_dir)
-    cover = policies_with_owners(archive.silver(POLICIES), archive.silver(CUSTOMERS))
-    return claims.expected_claim_counts(cover, archive.silver(CLAIMS), new_folder(spark, "model"))
+    owned = policies_with_owners(archive.silver(POLICIES), archive.silver(CUSTOMERS))
+    return claims.expected_claim_counts(Warehouse.scratch(spark), owned, archive.silver(CLAIMS))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of customers with like policy holdings and claim records."""
     summary = customer_summary_masked(spark, data_dir)
-    return segments.segmented_customers(summary, new_folder(spark, "model"))
+    return segments.segmented_customers(Warehouse.scratch(spark), summary)
 
 
 def fnol_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +52,4 @@ def fnol_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All claims ranked by how unusual their amount, timing, policy and customer are together."""
     fact = archived_fact(Archive(spark, data_dir), "arrived_at")
-    return anomalies.anomaly_scores(fact, Warehouse.scratch(spark).table(anomalies.SURPRISES))
+    return anomalies.anomaly_scores(Warehouse.scratch(spark), fact)

@@ -1,25 +1,34 @@
 """Generalized linear models, the usual tool for claim frequency, severity and propensity.
 
 Examples are first summed into rating cells, whose number does not grow with the book, so the data
-is read once and only the cells take part in the passes of reweighted least squares.
+is read once and only the cells take part in the passes of reweighted least squares. A fitted model
+is a small rating table that anyone can read, and scoring with it is one column expression.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.literals import literal_map, literal_table
 from lossbook.sources.scratch import materialize
+from lossbook.sources.table import Table
 
-# Categories are hashed to this many flags, which bounds the model and copes with new spellings.
-_FLAGS = 512
+INTERCEPT = "intercept"
+
+_RATING_TABLE = "predictor string, level string, coefficient double"
 # Numeric predictors are logarithms, so the values in one cell lie within about a tenth.
 _BAND_WIDTH = 0.1
-# A ridge penalty that steadies rare categories and fades as examples accumulate.
+# The most common category levels get a coefficient. Rarer and new ones count as average.
+_MOST_LEVELS = 500
+# A ridge penalty that steadies rare levels and fades as examples accumulate.
 _PENALTY = 10
+# Keeps predictions finite and, on a log scale, above zero.
+_LARGEST_EFFECT = 30.0
 
 
 @dataclass(frozen=True)
@@ -32,59 +41,114 @@ class Predictors:
     def __add__(self, other: "Predictors") -> "Predictors":
         return Predictors(self.numbers | other.numbers, self.categories | other.categories)
 
+    def without_nulls(self) -> "Predictors":
+        """Doubles and text, where a missing number is 0 plus a category that says so."""
+        gaps = {f"{name}_missing": value.isNull() for name, value in self.numbers.items()}
+        return Predictors(
+            {name: F.zeroifnull(value.cast("double")) for name, value in self.numbers.items()},
+            {
+                name: F.coalesce(value.cast("string"), F.lit("missing"))
+                for name, value in (self.categories | gaps).items()
+            },
+        )
+
+
+class _Term(NamedTuple):
+    predictor: str
+    level: str | None = None
+
+    def value(self) -> Column:
+        column = F.col(self.predictor)
+        return column if self.level is None else (column == self.level).cast("double")
+
 
 @dataclass(frozen=True)
 class Regression:
-    """A model of the given GLM ``family``, which predicts ``default`` if it has no examples."""
+    """A ``binomial``, ``poisson`` or ``gaussian`` model whose rating table is stored in ``table``."""
 
     family: str
     predictors: Predictors
-    default: float
+    table: Table
 
-    def fit(self, examples: DataFrame, label: Column, path: str) -> None:
-        """Learn ``label`` from all examples and store the model in the new folder ``path``.
+    def fit(self, examples: DataFrame, label: Column) -> None:
+        """Learn ``label`` from all examples and replace the stored rating table.
 
-        If the labels do not vary, the stored model is a constant.
+        If there is nothing to tell apart, the table has only its intercept.
         """
-        numbers, categories = self._inputs()
-        banded = {name: F.rint(value / _BAND_WIDTH) * _BAND_WIDTH for name, value in numbers.items()}
+        inputs = self.predictors.without_nulls()
+        bands = {name: F.rint(x / _BAND_WIDTH) * _BAND_WIDTH for name, x in inputs.numbers.items()}
         cells = materialize(
-            examples.withColumns(banded | categories)
-            .groupBy(*banded, *categories)
-            .agg(F.avg(label.cast("double")).alias("label"), F.count("*").alias("weight"))
+            examples.withColumns(bands | inputs.categories | {"label": label.cast("double")})
+            .groupBy(*bands, *inputs.categories)
+            .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
         )
-        size, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            constant = self.default if lowest is None else lowest
-            statement = f"SELECT *, {constant!r}D AS prediction FROM __THIS__"
-            stages = [SQLTransformer(statement=statement)]
+        varying = (F.when(F.min(name) < F.max(name), name) for name in cells.columns)
+        size, overall, varying = cells.agg(
+            F.sum("weight"),
+            self._link(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")),
+            F.array(*varying),
+        ).first()
+
+        terms = [_Term(name) for name in bands if name in varying]
+        terms += _common_levels(cells, [name for name in inputs.categories if name in varying])
+        if "label" in varying and terms:
+            features = array_to_vector(F.array(*(term.value() for term in terms)))
+            fitted = GeneralizedLinearRegression(
+                family=self.family, weightCol="weight", regParam=_PENALTY / size, tol=1e-3
+            ).fit(cells.withColumn("features", features))
+            effects = {_Term(INTERCEPT): fitted.intercept, **dict(zip(terms, fitted.coefficients))}
         else:
-            stages = [
-                FeatureHasher(inputCols=[*categories], outputCol="_flags", numFeatures=_FLAGS),
-                VectorAssembler(inputCols=[*numbers, "_flags"], outputCol="features"),
-                GeneralizedLinearRegression(
-                    family=self.family, weightCol="weight", regParam=_PENALTY / size, tol=1e-3
-                ),
-            ]
-        Pipeline(stages=stages).fit(cells).save(path)
-
-    def score(self, rows: DataFrame, path: str) -> DataFrame:
-        """Add the ``prediction`` of the model stored in ``path``."""
-        numbers, categories = self._inputs()
-        scored = PipelineModel.load(path).transform(rows.withColumns(numbers | categories))
-        return scored.select(*rows.columns, "prediction")
-
-    def _inputs(self) -> tuple[dict[str, Column], dict[str, Column]]:
-        """The predictors without nulls: a missing number is 0 plus a flag of its own."""
-        numbers, categories = {}, {}
-        for name, value in self.predictors.numbers.items():
-            numbers[f"_{name}"] = F.coalesce(value.cast("double"), F.lit(0.0))
-            numbers[f"_{name}_missing"] = value.isNull().cast("double")
-        for name, value in self.predictors.categories.items():
-            categories[f"_{name}"] = F.coalesce(value.cast("string"), F.lit("missing"))
-        return numbers, categories
+            effects = {_Term(INTERCEPT): overall if size else 0.0}
+        rows = [(*term, float(coefficient)) for term, coefficient in effects.items()]
+        self.table.replace(literal_table(self.table.spark, rows, _RATING_TABLE))
+
+    def prediction(self) -> Column:
+        """The stored model's expected label, never null, for rows that have its predictors."""
+        inputs = self.predictors.without_nulls()
+        numbers = {INTERCEPT: F.lit(1.0), **inputs.numbers}
+        coefficients = defaultdict(dict)
+        for predictor, level, coefficient in self.table.read().collect():
+            coefficients[predictor][level] = coefficient
+        effect = _bounded(
+            sum(
+                numbers[name] * levels[None]
+                if name in numbers
+                else F.zeroifnull(literal_map(levels)[inputs.categories[name]])
+                for name, levels in sorted(coefficients.items())
+            )
+        )
+        if self.family == "binomial":
+            return 1 / (1 + F.exp(-effect))
+        return F.exp(effect) if self.family == "poisson" else effect
+
+    def _link(self, mean: Column) -> Column:
+        """The effect at which the model predicts ``mean``."""
+
+        def log(value: Column) -> Column:
+            return F.coalesce(F.log(value), F.lit(-_LARGEST_EFFECT))
+
+        if self.family == "binomial":
+            return log(mean) - log(1 - mean)
+        return log(mean) if self.family == "poisson" else mean
 
 
 def is_held_out(row_id: str) -> Column:
     """Whether a row is in the fifth that is scored but never learned from, to judge a model by."""
     return F.col(row_id) % 5 == 0
+
+
+def _common_levels(cells: DataFrame, categories: list[str]) -> list[_Term]:
+    if not categories:
+        return []
+    levels = (
+        cells.unpivot("weight", categories, "predictor", "level")
+        .groupBy("predictor", "level")
+        .agg(F.sum("weight").alias("weight"))
+        .orderBy(F.desc("weight"), "predictor", "level")
+        .limit(_MOST_LEVELS)
+    )
+    return [_Term(row.predictor, row.level) for row in levels.collect()]
+
+
+def _bounded(effect: Column) -> Column:
+    return F.least(F.greatest(effect, F.lit(-_LARGEST_EFFECT)), F.lit(_LARGEST_EFFECT))

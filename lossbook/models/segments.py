@@ -1,42 +1,69 @@
-"""Segments of customers with like holdings and claim records, found by k-means."""
+"""Segments of customers with like holdings and claim records, found by k-means.
+
+A customer is a point: the logarithms of four totals, standardized, so that a few fleets do not
+claim all the segments. Points are summed on a fine grid first, and k-means iterates over the
+weighted grid cells, whose number does not grow with the customers.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.literals import literal_table
 from lossbook.sources.scratch import materialize
+from lossbook.sources.table import Dataset
+from lossbook.sources.warehouse import Warehouse
 
 TOTALS = ("total_policies", "total_premium", "total_claims", "total_claim_amount")
+CENTRES = Dataset(
+    "models",
+    "segment_centres",
+    "For the logarithm of each customer total: its mean, its scale and every segment's centre.",
+)
+
+_CENTRES_SCHEMA = "total string, mean double, scale double, centres array<double>"
+_CELLS_PER_DEVIATION = 10
 
 
-def segmented_customers(summary: DataFrame, path: str, segments: int = 5) -> DataFrame:
-    """Every customer's totals and ``segment``. Scaling and centres are stored in the new ``path``."""
+def segmented_customers(warehouse: Warehouse, summary: DataFrame, segments: int = 5) -> DataFrame:
+    """Find and store the segments' centres, and return every customer's totals and ``segment``."""
     customers = materialize(summary.select("customer_id", *TOTALS))
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
-    fit(customers, path, segments)
-    return score(customers, path)
+    fit_centres(warehouse, customers, segments)
+    return customers.withColumn("segment", nearest_segment(warehouse))
 
 
-def fit(customers: DataFrame, path: str, segments: int) -> None:
-    """Find the centres of the customers' standardized log totals."""
-    stages = [
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", seed=1, maxIter=100, tol=0.005),
-    ]
-    Pipeline(stages=stages).fit(_with_points(customers)).save(path)
+def fit_centres(warehouse: Warehouse, customers: DataFrame, segments: int) -> None:
+    """Replace ``CENTRES``. There are fewer segments only if there are fewer distinct points."""
+    logs = [_log_total(name) for name in TOTALS]
+    moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    means = [mean or 0.0 for mean, _ in moments]
+    # A constant total leaves only floating-point noise, which must not be scaled up.
+    scales = [deviation if (deviation or 0) > 1e-9 else 1.0 for _, deviation in moments]
+    point = [(log - mean) / scale for log, mean, scale in zip(logs, means, scales)]
+    cells = materialize(
+        customers.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in point))
+        .agg(F.array(*map(F.avg, point)).alias("point"), F.count("*").alias("weight"))
+        .select("point", "weight")
+    )
+    centres = [[0.0] * len(TOTALS)]
+    if not cells.isEmpty():
+        learner = KMeans(k=segments, weightCol="weight", seed=1, maxIter=100, tol=0.01)
+        fitted = learner.fit(cells.withColumn("features", array_to_vector("point")))
+        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+    rows = list(zip(TOTALS, means, scales, map(list, zip(*centres))))
+    warehouse.table(CENTRES).replace(literal_table(warehouse.spark, rows, _CENTRES_SCHEMA))
 
 
-def score(customers: DataFrame, path: str) -> DataFrame:
-    """Add the ``segment`` whose centre, stored in ``path``, is nearest."""
-    scored = PipelineModel.load(path).transform(_with_points(customers))
-    return scored.select(*customers.columns, "segment")
+def nearest_segment(warehouse: Warehouse) -> Column:
+    """The number of the stored centre that is nearest to a row's totals."""
+    gaps_per_total = (
+        [F.pow((_log_total(total) - mean) / scale - centre, 2) for centre in centres]
+        for total, mean, scale, centres in warehouse.read(CENTRES).collect()
+    )
+    distances = F.array(*(sum(gaps) for gaps in zip(*gaps_per_total)))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _with_points(customers: DataFrame) -> DataFrame:
-    """Logarithms keep a few fleets from claiming all the segments."""
-    logs = (F.log1p(F.greatest(name, F.lit(0))) for name in TOTALS)
-    return customers.withColumn("point", array_to_vector(F.array(*logs)))
+def _log_total(name: str) -> Column:
+    return F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0)))

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.literals import literal_map
 from lossbook.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps the partition number above this many bits of row number.
@@ -58,7 +59,7 @@ def stratified_sample(
         shortlisted += taken
 
     def own(values: Mapping[str, float]) -> Column:
-        return F.create_map(*(F.lit(x) for pair in values.items() for x in pair))[F.col(stratum)]
+        return literal_map(values)[F.col(stratum)]
 
     ranked, _ = with_rank(rows.where(ticket_range <= own(last_range)), [stratum, ticket, row_id])
     drawn = ranked.where(F.col("rank") <= own(last_rank))
