@@ -27,7 +27,7 @@ _VERSIONING = Versioning("customer_id", "arrived_at", CUSTOMER_ATTRIBUTES)
 
 def customer_versions(deliveries: DataFrame) -> DataFrame:
     """The type 2 history of cleaned deliveries. Of those that arrive together, the last counts."""
-    return _VERSIONING.versions(_VERSIONING.effective(deliveries, arrival_order(deliveries)))
+    return _VERSIONING.versions(deliveries, arrival_order(deliveries))
 
 
 def update_customer_versions(warehouse: Warehouse) -> None:

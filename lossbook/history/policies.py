@@ -31,7 +31,7 @@ _VERSIONING = Versioning(
 def policy_versions(deliveries: DataFrame) -> DataFrame:
     """The type 2 history of cleaned deliveries. Of those with one update time, the last counts."""
     dated = deliveries.dropna(subset=_VERSIONING.sequence)
-    return _VERSIONING.versions(_VERSIONING.effective(dated, arrival_order(dated)))
+    return _VERSIONING.versions(dated, arrival_order(dated))
 
 
 def update_policy_versions(warehouse: Warehouse) -> None:

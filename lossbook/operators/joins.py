@@ -6,34 +6,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.operators.skew import is_small, salted
 from lossbook.sources.scratch import materialize
 
-HOT_KEY_ROWS = 5_000
-# Keys beyond this many of the hottest hold under 0.1% of the rows each, and are joined unsalted.
-MOST_SALTED_KEYS = 1_000
-# Key frequencies are estimated from one row in 2**7. The estimate never affects a result.
-_PROBE_BITS = 7
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str | None, how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per value of ``on``.
 
-    A small table is broadcast. Otherwise the rows of each hot key, such as a fleet policy or a
-    null id, are spread over all tasks by their ``spread_by`` column, and only the matching row of
-    ``table`` is copied to meet them. Rows that cannot have a hot key need no ``spread_by``.
+    A small table is broadcast. Otherwise the rows of each hot key are spread over many tasks by
+    their ``spread_by`` column. Rows that cannot have a hot key need none.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
-    hot = _hot_key_hashes(rows, on, spread_by) if spread_by else []
-    if not hot:
-        return rows.join(table, list(on), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*on).isin(hot), 4 * partitions).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    if spread_by:
+        rows, table, on = salted(rows, table, on, spread_by)
+    return rows.join(table, list(on), how).drop("_salt")
 
 
 def having_keys(
@@ -61,19 +50,6 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return materialize(table.join(F.broadcast(rows.select(key)), key, "left_semi"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs of ``rows`` together are within the session's broadcast threshold.
-
-    That bounds any plan that does not multiply rows. Spark's own estimate of a join is the
-    product of its sides, which says nothing. An input of unknown size counts as large.
-    """
-    execution = rows._jdf.queryExecution()
-    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = execution.analyzed().collectLeaves()
-    sizes = (inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size()))
-    return sum(sizes) <= limit
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with columns matched by name."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)
@@ -82,17 +58,3 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all parts, each led by a ``label`` column with the name of its part."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
-
-
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str], spread_by: str) -> list[int]:
-    # Spark pushes a filter on the row's id below deduplication, which it cannot do for `sample`.
-    probed = F.shiftrightunsigned(F.xxhash64(spread_by), 64 - _PROBE_BITS) == 0
-    hottest = (
-        rows.where(probed)
-        .groupBy(F.xxhash64(*key).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS >> _PROBE_BITS)
-        .orderBy(F.desc("count"))
-        .limit(MOST_SALTED_KEYS)
-    )
-    return [row.key_hash for row in hottest.collect()]

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.operators.joins import lookup
-from lossbook.sources.scratch import materialize
+from lossbook.operators.skew import salted
 
 
 def as_of_day(
@@ -14,26 +13,21 @@ def as_of_day(
 ) -> DataFrame:
     """Give each row the latest ``timeline`` entry of its key on or before its ``day``.
 
-    ``timeline`` has at most one row per key and ``from_day``. Its columns are null for rows that
-    have no such entry. Each distinct key and day is answered once, so a key's many rows are never
-    paired with its many entries.
+    ``timeline`` has at most one row per key and ``from_day``, neither of them null. Its columns are
+    null for rows that have no such entry. Rows and entries are sorted together, not paired. A hot
+    key's rows are spread by their ``spread_by`` id, each part with a copy of the key's timeline.
     """
-    rows = materialize(rows)
     entry = F.struct(*(name for name in timeline.columns if name != key))
-    entries = timeline.select(key, F.col("from_day").alias(day), entry.alias("entry"))
-    questions = rows.select(key, day).dropna().distinct()
-    so_far = (
-        Window.partitionBy(key)
-        .orderBy(day, F.col("entry").isNull())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    answers = (
-        entries.unionByName(questions, allowMissingColumns=True)
-        .withColumn("answer", F.last("entry", ignorenulls=True).over(so_far))
-        .where(F.col("entry").isNull() & F.col("answer").isNotNull())
-        .select(key, day, "answer.*")
+    entries = timeline.select(key, F.col("from_day").alias(day), entry.alias("_entry"))
+    spread, entries, group = salted(rows, entries, [key], spread_by)
+    is_row = F.isnull("_entry")
+    so_far = Window.partitionBy(group).orderBy(day, is_row).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        spread.unionByName(entries, allowMissingColumns=True)
+        .withColumn("_latest", F.last("_entry", ignorenulls=True).over(so_far))
+        .where(is_row)
+        .select(*rows.columns, "_latest.*")
     )
-    return lookup(rows, answers, [key, day], spread_by)
 
 
 def merge_periods(

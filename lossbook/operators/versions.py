@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.dates import hour_number
 from lossbook.operators.dedup import last_per_key
 from lossbook.operators.sequences import run_starts
+from lossbook.operators.skew import gathered_unless_hot
 
 
 @dataclass(frozen=True)
@@ -19,16 +20,18 @@ class Versioning:
     sequence: str
     tracked: tuple[str, ...]
 
-    def effective(self, changes: DataFrame, tie_break: Sequence[str]) -> DataFrame:
-        """One change per key and moment: the last in ``tie_break`` order."""
-        columns = dict.fromkeys([self.key, self.sequence, *self.tracked, *tie_break])
-        return last_per_key(changes.select(*columns), [self.key, self.sequence], tie_break)
+    def relevant(self, changes: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+        """The columns of ``changes`` from which versions follow."""
+        return changes.select(*dict.fromkeys([self.key, self.sequence, *self.tracked, *tie_break]))
 
-    def versions(self, effective: DataFrame) -> DataFrame:
-        """The versions that effective changes make, valid from one change up to the next.
+    def versions(self, changes: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+        """The versions that the changes make, each valid from its change up to the next.
 
-        A change that leaves all tracked columns as they were opens no version.
+        Of a key's changes at one moment, the last in ``tie_break`` order counts. A change that
+        leaves all tracked columns as they were opens no version.
         """
+        changes = gathered_unless_hot(self.relevant(changes, tie_break), self.key)
+        effective = last_per_key(changes, [self.key, self.sequence], tie_break)
         hour = hour_number(self.sequence)
         return run_starts(effective, self.key, [self.sequence], hour, self.tracked).select(
             self.key,

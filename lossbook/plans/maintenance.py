@@ -1,4 +1,4 @@
-"""Jobs to run between loads: repairing the fact, expiring old rows and rewriting files."""
+"""Jobs to run between loads: repairing the fact, expiring old rows and checking the layout."""
 
 from datetime import datetime
 
@@ -10,7 +10,7 @@ from lossbook.functions.money import CLAIM_TOTAL
 from lossbook.plans.silver import silver_dataset
 from lossbook.plans.star import FACT_CLAIMS, enrich_from_silver
 from lossbook.sources.scratch import materialize
-from lossbook.sources.table import DELETED, Dataset
+from lossbook.sources.table import DELETED
 from lossbook.sources.warehouse import Warehouse
 
 
@@ -48,14 +48,8 @@ def expire_silver(warehouse: Warehouse, feed: Feed, arrived_before: datetime) ->
     silver.merge(old.select(feed.key, F.lit(True).alias(DELETED)))
 
 
-def recluster(warehouse: Warehouse, dataset: Dataset) -> None:
-    """Rewrite a table's batches and merges as one set of files, clustered as a whole."""
-    table = warehouse.table(dataset)
-    table.replace(table.read())
-
-
 def fact_layout(stored_fact: DataFrame) -> DataFrame:
-    """For each status and year of a reclustered fact, how many files a filtered read must open."""
+    """For each status and year of a compacted fact, how many files a filtered read must open."""
     group = list(FACT_CLAIMS.cluster_by)
     pieces = stored_fact.groupBy(F.col("_metadata.file_path").alias("file"), *group).agg(
         F.count("*").alias("claims"), F.sum("claim_amount").alias("amount")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lossbook.feeds import PAYMENTS, Feed, arrival_order
 from lossbook.functions.dates import utc_month
 from lossbook.functions.money import CLAIM_TOTAL, PAYMENT_TOTAL, total
+from lossbook.operators.skew import gathered_unless_hot
 
 
 def column_profile(feed: Feed, raw: DataFrame) -> DataFrame:
@@ -45,9 +46,9 @@ def conflicts(feed: Feed, raw: DataFrame) -> DataFrame:
     """
     order = arrival_order(raw)
     compared = sorted(name for name in feed.raw_columns if name != feed.key)
+    lines = raw.where(feed.has_ids()).select(*feed.raw_columns, *order)
     variants = (
-        raw.where(feed.has_ids())
-        .select(*feed.raw_columns, *order)
+        gathered_unless_hot(lines, feed.key)
         .distinct()
         .groupBy(feed.raw_columns)
         .agg(

@@ -40,6 +40,7 @@ class LandingFolder:
 
     def stream_lines(self, spark: SparkSession, feeds: Iterable[Feed]) -> DataFrame:
         """The lines of all files that any of the feeds takes. Other files are never opened."""
+        _limit_listing_tasks(spark)
         patterns = ",".join(pattern for feed in feeds for pattern in feed.file_patterns)
         lines = spark.readStream.options(
             pathGlobFilter=f"*{{{patterns}}}*{EXTENSION}",
@@ -148,6 +149,13 @@ def feeds_taking(file_path: Column) -> Column:
     return F.array_compact(F.array(*takers))
 
 
+def _limit_listing_tasks(spark: SparkSession) -> None:
+    """Unless told otherwise, Spark starts one task per file just to learn a batch's file sizes."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, max(spark.sparkContext.defaultParallelism, 8))
+
+
 def _summarize_blocks(lines: DataFrame) -> DataFrame:
     """Per block: its file's header, and the ``shift`` that turns row ids into line numbers."""
     filled_row = F.when(~is_blank(F.col("line")), F.col("row_id"))

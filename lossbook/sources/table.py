@@ -25,6 +25,7 @@ APPEND, MERGE, REPLACE = "append", "merge", "replace"
 DELETED = "_deleted"
 
 _VERSION = "_version"
+_MOST_PENDING_MERGES = 20
 _DEFINITION_FILE = "_definition.json"
 _FOLDER_NAME = re.compile(r"(\d+)-(append|merge|replace)-(?:batch(\d+)|manual)-\w+")
 
@@ -70,12 +71,19 @@ class Table:
             if not self.version():
                 return self.replace(rows, batch)
             rows = rows.withColumn(DELETED, F.lit(False))
-        return self._write(rows, MERGE, batch)
+        merged = self._write(rows, MERGE, batch)
+        if self.pending_merges() >= _MOST_PENDING_MERGES:
+            self.compact()
+        return merged
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content. Readers see the old content until the write is done."""
         return self._write(rows, REPLACE, batch)
 
+    def compact(self) -> None:
+        """Rewrite all batches and merges as one set of files, clustered as a whole."""
+        self.replace(self.read())
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._content(self._existing_writes())
@@ -112,19 +120,25 @@ class Table:
         """The number of the latest finished write, or 0 if the table does not exist yet."""
         return max((write.version for write in self._writes()), default=0)
 
-    def description(self) -> str:
-        """The description stored with the table."""
-        return self._definition(self._existing_writes()[-1])["description"]
+    def pending_merges(self) -> int:
+        """How many merges ``read`` has to apply, until the next ``compact``."""
+        return sum(write.kind == MERGE for write in _since_last_replace(self._writes()))
+
+    def stored_dataset(self) -> Dataset:
+        """The description, key and clustering that the latest write stored with its files."""
+        stored = self._definition(self._existing_writes()[-1])
+        layout = tuple(stored["key"]), tuple(stored["cluster_by"])
+        return Dataset(self.dataset.layer, self.dataset.name, stored["description"], *layout)
+
+    def current_folders(self) -> list[str]:
+        """The subfolders that ``read`` needs."""
+        return [write.folder for write in _since_last_replace(self._existing_writes())]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that ``read`` no longer needs, for the operator's retention policy to expire."""
-        writes = self._existing_writes()
-        needed = _since_last_replace(writes)
-        return [
-            f"{self.path}/{write.folder}"
-            for write in self._find("*")
-            if write not in needed and write.version <= writes[-1].version
-        ]
+        """The older subfolders, which a retention policy may expire once streams have read them."""
+        needed, version = self.current_folders(), self.version()
+        older = (write.folder for write in self._find("*") if write.version <= version)
+        return [folder for folder in older if folder not in needed]
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> DataFrame:
         writes = self._writes()

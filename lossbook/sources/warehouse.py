@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.session import run_together
+from lossbook.sources import filesystem
 from lossbook.sources.scratch import new_folder
 from lossbook.sources.table import Dataset, Table
 
@@ -27,6 +28,13 @@ class Warehouse:
         """The table that holds ``dataset``, whether or not it has been built."""
         return Table(self.spark, f"{self.root}/{dataset.layer}/{dataset.name}", dataset)
 
+    def tables(self) -> dict[str, Table]:
+        """Every table that has been built, by name, as its stored definition describes it."""
+        markers = filesystem.glob(self.spark, f"{self.root}/*/*/*/_SUCCESS")
+        places = sorted({tuple(marker.split("/")[-4:-2]) for marker in markers})
+        found = (self.table(Dataset(layer, name, description="")) for layer, name in places)
+        return {table.dataset.name: self.table(table.stored_dataset()) for table in found}
+
     def read(self, dataset: Dataset) -> DataFrame:
         """The current rows of ``dataset``."""
         return self.table(dataset).read()

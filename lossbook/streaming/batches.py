@@ -7,11 +7,13 @@ read stored state with ``Table.read_before(batch)`` and pass ``batch`` to every
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lossbook.feeds import arrival_order
 from lossbook.operators.joins import having_keys
 from lossbook.operators.versions import Versioning
 from lossbook.sources import filesystem
+from lossbook.sources.scratch import materialize
 from lossbook.sources.table import Table, differences
 
 
@@ -59,11 +61,13 @@ def history_changes(
     that were opened, closed, split or withdrawn are returned.
     """
     key, tie_break = versioning.key, arrival_order(changes)
-    logged = log.append(versioning.effective(changes, tie_break), batch)
+    logged = log.append(versioning.relevant(changes, tie_break), batch)
     stored = history.read_before(batch)
     if stored is None:
-        return versioning.versions(logged)
-    known = having_keys(log.read(), logged, key, spread_by=versioning.sequence)
-    wanted = versioning.versions(versioning.effective(known, tie_break))
+        return versioning.versions(logged, tie_break)
+    # Copies of a row agree in every column, so only their place in the log can spread them.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    known = having_keys(log.read().withColumn("_place", place), logged, key, spread_by="_place")
+    wanted = versioning.versions(materialize(known.drop("_place")), tie_break)
     stored = having_keys(stored, logged, key, spread_by="valid_from")
     return differences(wanted, stored, history.dataset.key)

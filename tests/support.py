@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossbook import sql_definitions
 from lossbook.feeds import FEEDS, Feed
+from lossbook.functions.literals import literal_table
+from lossbook.sources.landing import LandingFolder
+
+# Settings under which small inputs are planned as large ones are.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _MOMENT = pa.timestamp("us", "UTC")
 
@@ -53,9 +61,22 @@ def write_archive(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def land(landing: LandingFolder, files: Mapping[str, str]) -> None:
+    """Put files, given by path and content, into a landing folder."""
+    for name, content in files.items():
+        path = Path(landing.path, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode())
+
+
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Tuples as a DataFrame of several partitions."""
+    return literal_table(spark, rows, schema).repartition(3)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with timestamps in UTC and nulls last."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -67,10 +88,15 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
+def sql_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows that a SQL definition gives for the archive in ``data_dir``."""
+    return run_sql(sql_definitions.statement(name), data_dir).to_pylist()
+
+
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Check a result against its SQL definition: doubles to nine digits, all else exactly."""
     expected = run_sql(sql_definitions.statement(name), data_dir)
-    actual = frame.toArrow()
+    actual = result.toArrow()
     for column in set(actual.column_names) - set(expected.column_names):
         assert column in ("ingestion_timestamp", "valid_from"), f"{name}: unexpected {column}"
         assert actual[column].null_count == 0
