@@ -12,8 +12,9 @@ WITH segments AS (
 )
 SELECT *,
     (CASE WHEN total_premium > 0
-        THEN ((total_claim_amount * 20000 + sign(total_claim_amount) * total_premium) * 100)::HUGEINT
-            // (total_premium * 200)::HUGEINT
+        THEN (
+            (total_claim_amount * 20000 + sign(total_claim_amount) * total_premium) * 100
+        )::HUGEINT // (total_premium * 200)::HUGEINT
         ELSE 0
     END::DECIMAL(27, 0) * 0.0001)::DECIMAL(27, 4) AS loss_ratio
 FROM segments

@@ -21,7 +21,6 @@ RISK_CATEGORIES = (HIGH_RISK, "MEDIUM", "LOW")
 # The columns that say where a row came from, in the order that makes one row earlier than another.
 # Archived rows have no source file: their line ids are unique across files.
 LINEAGE = ("arrived_at", "source_file", "line_id")
-_SLICE_LINE_BITS = 16
 
 
 def arrival_order(rows: DataFrame) -> list[str]:
@@ -29,12 +28,6 @@ def arrival_order(rows: DataFrame) -> list[str]:
     return [name for name in LINEAGE if name in rows.columns]
 
 
-def arrival_slice(rows: DataFrame) -> Column:
-    """Cut arrival order into stretches of at most 65,536 lines of one delivery."""
-    *delivery, line = arrival_order(rows)
-    return F.struct(*delivery, F.shiftright(line, _SLICE_LINE_BITS).alias("stretch"))
-
-
 @dataclass(frozen=True)
 class Field:
     """A delivered column ``raw`` and the cleaned column ``name`` that is made from it."""

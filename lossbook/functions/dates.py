@@ -32,11 +32,6 @@ def hours_after(moment: Column | str, hours: int) -> Column:
     return F.timestamp_micros(F.unix_micros(moment) + hours * SECONDS_PER_HOUR * 1_000_000)
 
 
-def hour_number(moment: Column | str) -> Column:
-    """A number that rises by one with every hour."""
-    return F.floor(F.unix_seconds(moment) / SECONDS_PER_HOUR)
-
-
 def month_number(day: Column | str) -> Column:
     """A number that rises by one with every calendar month, for month distances and ranges."""
     return F.year(day) * 12 + F.month(day)

@@ -1,6 +1,7 @@
 """Small Python values as constants of a Spark plan."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def literal_map(values: Mapping) -> Column:
-    """A constant map, in which a missing key gives null."""
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+def literal(value: object, data_type: str) -> Column:
+    """A list or dict as one constant, where ``F.lit`` would make an expression of each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

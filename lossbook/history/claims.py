@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.feeds import SETTLED, arrival_order, arrival_slice
+from lossbook.feeds import SETTLED, arrival_order
 from lossbook.functions.dates import utc_days_between, utc_month
 from lossbook.functions.money import total
 from lossbook.operators.sequences import run_starts
-from lossbook.operators.skew import gathered_unless_hot
 
 
 def status_transitions(deliveries: DataFrame) -> DataFrame:
@@ -17,8 +16,7 @@ def status_transitions(deliveries: DataFrame) -> DataFrame:
     """
     order = arrival_order(deliveries)
     lines = deliveries.select("claim_id", F.upper(F.trim("claim_status")).alias("status"), *order)
-    lines = gathered_unless_hot(lines, "claim_id").distinct()
-    stays = run_starts(lines, "claim_id", order, arrival_slice(lines), ["status"])
+    stays = run_starts(lines, "claim_id", order, tracked=["status"], tie_break=["status"])
     days = utc_days_between("arrived_at", "next_run.arrived_at")
     return (
         stays.where(F.col("next_run").isNotNull())

@@ -12,7 +12,7 @@ from lossbook.models.regression import is_held_out
 from lossbook.sources.scratch import materialize
 
 # Words in a smaller share of the notices, mostly place names, add more noise than evidence.
-_RAREST_WORD = 0.002
+_MIN_SHARE = 0.002
 
 
 def predicted_types(notices: DataFrame, path: str) -> DataFrame:
@@ -35,7 +35,7 @@ def fit(examples: DataFrame, path: str) -> None:
     indexer = StringIndexer(inputCol="known_type", outputCol="label").fit(examples)
     if indexer.labels:
         stages = [
-            CountVectorizer(inputCol="words", outputCol="features", minDF=_RAREST_WORD, binary=True),
+            CountVectorizer(inputCol="words", outputCol="features", minDF=_MIN_SHARE, binary=True),
             NaiveBayes(),
             IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
         ]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.dates import utc_date
 from lossbook.models.regression import Predictors
 
-# Lower premiums are placeholders, and higher ones reflect the size of a fleet, not a vehicle's risk.
+# Lower premiums are placeholders, and higher ones reflect a fleet's size, not a vehicle's risk.
 _ORDINARY_PREMIUMS = (10, 100_000)
 
 

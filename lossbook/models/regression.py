@@ -7,14 +7,13 @@ is a small rating table that anyone can read, and scoring with it is one column
 
 from collections import defaultdict
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.literals import literal_map, literal_table
+from lossbook.functions.literals import literal, literal_table
 from lossbook.sources.scratch import materialize
 from lossbook.sources.table import Table
 
@@ -53,18 +52,9 @@ class Predictors:
         )
 
 
-class _Term(NamedTuple):
-    predictor: str
-    level: str | None = None
-
-    def value(self) -> Column:
-        column = F.col(self.predictor)
-        return column if self.level is None else (column == self.level).cast("double")
-
-
 @dataclass(frozen=True)
 class Regression:
-    """A ``binomial``, ``poisson`` or ``gaussian`` model whose rating table is stored in ``table``."""
+    """A ``binomial``, ``poisson`` or ``gaussian`` model that keeps its ratings in ``table``."""
 
     family: str
     predictors: Predictors
@@ -89,17 +79,12 @@ class Regression:
             F.array(*varying),
         ).first()
 
-        terms = [_Term(name) for name in bands if name in varying]
-        terms += _common_levels(cells, [name for name in inputs.categories if name in varying])
-        if "label" in varying and terms:
-            features = array_to_vector(F.array(*(term.value() for term in terms)))
-            fitted = GeneralizedLinearRegression(
-                family=self.family, weightCol="weight", regParam=_PENALTY / size, tol=1e-3
-            ).fit(cells.withColumn("features", features))
-            effects = {_Term(INTERCEPT): fitted.intercept, **dict(zip(terms, fitted.coefficients))}
+        numbers = [name for name in bands if name in varying]
+        levels = _common_levels(cells, [name for name in inputs.categories if name in varying])
+        if "label" in varying and (numbers or levels):
+            rows = self._solve(cells, size, numbers, levels)
         else:
-            effects = {_Term(INTERCEPT): overall if size else 0.0}
-        rows = [(*term, float(coefficient)) for term, coefficient in effects.items()]
+            rows = [(INTERCEPT, None, overall if size else 0.0)]
         self.table.replace(literal_table(self.table.spark, rows, _RATING_TABLE))
 
     def prediction(self) -> Column:
@@ -113,7 +98,7 @@ class Regression:
             sum(
                 numbers[name] * levels[None]
                 if name in numbers
-                else F.zeroifnull(literal_map(levels)[inputs.categories[name]])
+                else F.zeroifnull(literal(levels, "map<string,double>")[inputs.categories[name]])
                 for name, levels in sorted(coefficients.items())
             )
         )
@@ -121,6 +106,20 @@ class Regression:
             return 1 / (1 + F.exp(-effect))
         return F.exp(effect) if self.family == "poisson" else effect
 
+    def _solve(
+        self, cells: DataFrame, size: int, numbers: list[str], levels: dict[str, list[str]]
+    ) -> list[tuple]:
+        """The rating table's rows: the intercept, then one for each number and each level."""
+        flags = (_flags(name, values) for name, values in levels.items())
+        features = array_to_vector(F.concat(F.array(*numbers), *flags))
+        fitted = GeneralizedLinearRegression(
+            family=self.family, weightCol="weight", regParam=_PENALTY / size, tol=1e-3
+        ).fit(cells.withColumn("features", features))
+        terms = [(name, None) for name in (INTERCEPT, *numbers)]
+        terms += [(name, level) for name, values in levels.items() for level in values]
+        coefficients = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+        return [(*term, coefficient) for term, coefficient in zip(terms, coefficients, strict=True)]
+
     def _link(self, mean: Column) -> Column:
         """The effect at which the model predicts ``mean``."""
 
@@ -137,17 +136,25 @@ def is_held_out(row_id: str) -> Column:
     return F.col(row_id) % 5 == 0
 
 
-def _common_levels(cells: DataFrame, categories: list[str]) -> list[_Term]:
+def _common_levels(cells: DataFrame, categories: list[str]) -> dict[str, list[str]]:
     if not categories:
-        return []
+        return {}
     levels = (
         cells.unpivot("weight", categories, "predictor", "level")
         .groupBy("predictor", "level")
         .agg(F.sum("weight").alias("weight"))
         .orderBy(F.desc("weight"), "predictor", "level")
         .limit(_MOST_LEVELS)
+        .groupBy("predictor")
+        .agg(F.sort_array(F.collect_list("level")))
     )
-    return [_Term(row.predictor, row.level) for row in levels.collect()]
+    return dict(sorted(levels.collect()))
+
+
+def _flags(category: str, levels: list[str]) -> Column:
+    """An array with 1 in the place of the row's level and 0 in all others."""
+    known = literal(levels, "array<string>")
+    return F.transform(known, lambda level: (level == F.col(category)).cast("double"))
 
 
 def _bounded(effect: Column) -> Column:

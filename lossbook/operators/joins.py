@@ -1,6 +1,6 @@
 """Many-to-one joins that broadcast only what is checked to be small and otherwise salt hot keys."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,11 +25,12 @@ def lookup(
     return rows.join(table, list(on), how).drop("_salt")
 
 
-def having_keys(
-    rows: DataFrame, others: DataFrame, key: str, spread_by: str | None = None
-) -> DataFrame:
-    """The rows whose ``key`` occurs in ``others``, which may repeat it. See ``lookup``."""
-    return lookup(rows, others.select(key).distinct(), [key], spread_by, "left_semi")
+def having_keys_of(
+    others: DataFrame, key: str, spread_by: str | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose ``key`` occurs in ``others``, joined as by ``lookup``."""
+    keys = others.select(key).distinct()
+    return lambda rows: lookup(rows, keys, [key], spread_by, "left_semi")
 
 
 def without_keys(rows: DataFrame, taken: DataFrame | None, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.literals import literal_map
+from lossbook.functions.literals import literal
 from lossbook.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps the partition number above this many bits of row number.
@@ -26,9 +26,8 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = Counter(dict(numbered.groupBy(partition).count().collect()))
     in_order = (sizes[number] for number in range(max(sizes, default=0)))
-    first_ranks = ",".join(map(str, accumulate(in_order, initial=1)))
-    first_rank = F.split(F.lit(first_ranks), ",").cast("array<bigint>")[partition]
-    rank = first_rank + F.col("_id").bitwiseAND(2**_ROW_BITS - 1)
+    first_ranks = literal(list(accumulate(in_order, initial=1)), "array<bigint>")
+    rank = first_ranks[partition] + F.col("_id").bitwiseAND(2**_ROW_BITS - 1)
     return numbered.withColumn("rank", rank).drop("_id"), sizes.total()
 
 
@@ -59,7 +58,7 @@ def stratified_sample(
         shortlisted += taken
 
     def own(values: Mapping[str, float]) -> Column:
-        return literal_map(values)[F.col(stratum)]
+        return literal(values, "map<string,double>")[F.col(stratum)]
 
     ranked, _ = with_rank(rows.where(ticket_range <= own(last_range)), [stratum, ticket, row_id])
     drawn = ranked.where(F.col("rank") <= own(last_rank))

@@ -1,9 +1,8 @@
-"""Order-dependent calculations over each key's rows, without giving a whole key to one task.
+"""Order-dependent calculations over each key's rows, without giving a hot key to one task.
 
-A plain window sorts all rows of a key in one place. Here the caller also names a *slice*: a value
-that never falls along the order and that only a bounded number of a key's rows share, such as the
-hour of a timestamp. Rows are processed per key and slice, and only a few rows from each slice meet
-per key to carry results across the boundaries.
+Ordinary keys take a plain window. The rows of hot keys are range-partitioned along their order
+into *slices* of even size. Each slice is processed alone, and only a few rows from each meet per
+key, to carry results across the boundaries.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,39 +10,55 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossbook.operators.dedup import last_per_key
+from lossbook.operators.skew import part_count, per_key
+from lossbook.sources.scratch import materialize
+
 
 def run_starts(
-    rows: DataFrame, key: str, order: Sequence[str], slice_by: Column, tracked: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    tracked: Sequence[str],
+    tie_break: Sequence[str],
 ) -> DataFrame:
     """The rows that start a run of equal ``tracked`` values, with null equal to null.
 
-    The added ``next_run`` holds the ``order`` and ``tracked`` columns of the row that starts the
-    key's following run, and is null for its last.
+    Of a key's rows that are equal in ``order``, only the last by ``tie_break`` counts. The added
+    ``next_run`` holds the ``order`` and ``tracked`` columns of the row that starts the key's
+    following run, and is null for its last.
     """
-    values = F.struct(*tracked)
-    start = F.struct(*order, *tracked)
-    position, next_run = F.col("_position"), F.col("next_run")
-
-    within = Window.partitionBy(key, "_slice").orderBy(*order)
-    local = (
-        rows.withColumn("_slice", slice_by)
-        .withColumn("_repeat", values.eqNullSafe(F.lag(values).over(within)))
-        .where(~F.col("_repeat"))
-        .withColumns(
-            {"_position": F.row_number().over(within), "next_run": F.lead(start).over(within)}
+    values, start = F.struct(*tracked), F.struct(*order, *tracked)
+
+    def starts_within(untied: DataFrame, *group: str) -> DataFrame:
+        ordered = Window.partitionBy(*group).orderBy(*order)
+        return (
+            untied.withColumn("_repeat", values.eqNullSafe(F.lag(values).over(ordered)))
+            .where("NOT _repeat")
+            .select(*untied.columns, F.lead(start).over(ordered).alias("next_run"))
         )
-    )
 
-    # A slice's first row may only continue the run before it, which makes its second row the next
-    # start, and its last row still lacks a successor. Those three meet; all others stay apart.
-    at_edge = (position <= 2) | next_run.isNull()
-    across = Window.partitionBy(key, "_interior").orderBy(*order)
-    return (
-        local.withColumn("_interior", F.when(~at_edge, F.col("_slice")))
-        .withColumn("_repeat", (position == 1) & values.eqNullSafe(F.lag(values).over(across)))
-        .where(~F.col("_repeat"))
-        .select(*rows.columns, F.coalesce(next_run, F.lead(start).over(across)).alias("next_run"))
-    )
+    def whole(part: DataFrame) -> DataFrame:
+        return starts_within(last_per_key(part, [key, *order], tie_break), key)
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        sliced = _sliced(last_per_key(part, [key, *order], tie_break), key, order)
+        position = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order))
+        # A slice's first row may only continue the run before it, which makes its second row the
+        # next start, and its last row still lacks a successor. Those meet; all others stay apart.
+        at_edge = (F.col("_position") <= 2) | F.isnull("next_run")
+        across = Window.partitionBy(key, "_interior").orderBy(*order)
+        return (
+            starts_within(sliced, key, "_slice")
+            .withColumn("_position", position)
+            .withColumn("_interior", F.when(~at_edge, F.col("_slice")))
+            .withColumn("_repeat", values.eqNullSafe(F.lag(values).over(across)))
+            .where("NOT (_position = 1 AND _repeat)")
+            .withColumn("next_run", F.coalesce("next_run", F.lead(start).over(across)))
+            .select(*part.columns, "next_run")
+        )
+
+    return per_key(rows, key, whole, in_slices)
 
 
 def running_totals(
@@ -51,30 +66,35 @@ def running_totals(
     opening: DataFrame,
     key: str,
     order: Sequence[str],
-    slice_by: Column,
     totals: Mapping[str, Column],
 ) -> DataFrame:
     """Add to each row the named ``totals`` of its key, up to and including that row.
 
-    ``opening`` has one row for each key that takes part, with the starting value of every total
-    under the same name. Its other columns are passed on to the key's rows.
+    ``order`` has no ties. ``opening`` has one row for each key that takes part, with the starting
+    value of every total under the same name. Its other columns are passed on to the key's rows.
     """
-    sliced = rows.withColumn("_slice", slice_by)
-    per_slice = sliced.groupBy(key, "_slice").agg(
-        *(F.sum(value).alias(f"_{name}") for name, value in totals.items())
-    )
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = per_slice.join(opening, key).withColumns(
-        {
-            name: F.col(name) + F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0))
+
+    def add_up(part: DataFrame, start: DataFrame, *group: str) -> DataFrame:
+        so_far = Window.partitionBy(*group).orderBy(*order)
+        sums = {name: F.col(name) + F.sum(value).over(so_far) for name, value in totals.items()}
+        return part.join(start, list(group)).withColumns(sums)
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        # Range bounds come from a sample, so the slices are fixed before they are read twice.
+        sliced = materialize(_sliced(part, key, order))
+        own = (F.sum(value).alias(f"_{name}") for name, value in totals.items())
+        so_far = Window.partitionBy(key).orderBy("_slice")
+        carried_in = {
+            name: F.col(name) + F.sum(f"_{name}").over(so_far) - F.col(f"_{name}")
             for name in totals
         }
-    )
-    so_far = (
-        Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        sliced.join(carried_in.select("_slice", *opening.columns), [key, "_slice"])
-        .withColumns({name: F.col(name) + F.sum(totals[name]).over(so_far) for name in totals})
-        .drop("_slice")
-    )
+        slices = sliced.groupBy(key, "_slice").agg(*own).join(opening, key)
+        start = slices.withColumns(carried_in).select("_slice", *opening.columns)
+        return add_up(sliced, start, key, "_slice").drop("_slice")
+
+    return per_key(rows, key, lambda part: add_up(part, opening, key), in_slices)
+
+
+def _sliced(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    ranges = rows.repartitionByRange(part_count(rows), key, *order)
+    return ranges.withColumn("_slice", F.spark_partition_id())

@@ -4,13 +4,15 @@ Key frequencies are estimated from a fraction of the rows. An estimate only deci
 processed; it never affects a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Step = Callable[[DataFrame], DataFrame]
+
 # Hot keys are split into parts of which about this many make the work of an average task.
-_PARTS_PER_TASK = 8
+_PARTS_PER_TASK = 6
 # Splitting fewer rows than this is not worth a copy of their partner.
 _LEAST_ROWS_PER_PART = 1_000
 # Keys beyond this many of the hottest hold under 0.1% of the rows each, and are processed whole.
@@ -59,15 +61,22 @@ def salted(
     )
 
 
-def gathered_unless_hot(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` partitioned by ``key`` if no key is hot, and otherwise as they are.
+def per_key(rows: DataFrame, key: str, whole: Step, in_parts: Step) -> DataFrame:
+    """Apply ``whole`` to the rows of ordinary keys and ``in_parts`` to those of hot keys.
 
-    Steps that reduce a key in stages, by ever coarser groups, each need a shuffle. When whole keys
-    can safely be brought together, one shuffle serves them all.
+    Both compute the same result. ``whole`` gets its rows partitioned by ``key``, so one shuffle
+    serves all its steps; ``in_parts`` must reduce a key in stages, with a shuffle for each.
     """
-    if not is_small(rows) and _parts_of_hot_keys(rows.sample(2.0**-_PROBE_BITS, seed=0), [key]):
-        return rows
-    return rows.repartition(key)
+    hot = {} if is_small(rows) else _parts_of_hot_keys(rows.sample(2.0**-_PROBE_BITS, 0), [key])
+    if not hot:
+        return whole(rows.repartition(key))
+    is_hot = F.xxhash64(key).isin(*hot)
+    return whole(rows.where(~is_hot).repartition(key)).unionByName(in_parts(rows.where(is_hot)))
+
+
+def part_count(rows: DataFrame) -> int:
+    """Into how many even parts to cut rows, so that hashing the parts loads all tasks alike."""
+    return _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _parts_of_hot_keys(probed: DataFrame, key: Sequence[str]) -> dict[int, int]:
@@ -83,6 +92,5 @@ def _parts_of_hot_keys(probed: DataFrame, key: Sequence[str]) -> dict[int, int]:
         .limit(_MOST_HOT_KEYS + 1)
     )
     sizes = dict(hottest.collect())
-    tasks = int(probed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part_size = max(sizes.pop(None, 0) / (tasks * _PARTS_PER_TASK), least)
+    part_size = max(sizes.pop(None, 0) / part_count(probed), least)
     return {value: int(size / part_size) for value, size in sizes.items() if size >= 2 * part_size}

@@ -21,7 +21,8 @@ def as_of_day(
     entries = timeline.select(key, F.col("from_day").alias(day), entry.alias("_entry"))
     spread, entries, group = salted(rows, entries, [key], spread_by)
     is_row = F.isnull("_entry")
-    so_far = Window.partitionBy(group).orderBy(day, is_row).rowsBetween(Window.unboundedPreceding, 0)
+    entries_first = Window.partitionBy(group).orderBy(day, is_row)
+    so_far = entries_first.rowsBetween(Window.unboundedPreceding, 0)
     return (
         spread.unionByName(entries, allowMissingColumns=True)
         .withColumn("_latest", F.last("_entry", ignorenulls=True).over(so_far))

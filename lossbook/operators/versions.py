@@ -6,10 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.functions.dates import hour_number
-from lossbook.operators.dedup import last_per_key
 from lossbook.operators.sequences import run_starts
-from lossbook.operators.skew import gathered_unless_hot
 
 
 @dataclass(frozen=True)
@@ -30,10 +27,8 @@ class Versioning:
         Of a key's changes at one moment, the last in ``tie_break`` order counts. A change that
         leaves all tracked columns as they were opens no version.
         """
-        changes = gathered_unless_hot(self.relevant(changes, tie_break), self.key)
-        effective = last_per_key(changes, [self.key, self.sequence], tie_break)
-        hour = hour_number(self.sequence)
-        return run_starts(effective, self.key, [self.sequence], hour, self.tracked).select(
+        changes = self.relevant(changes, tie_break)
+        return run_starts(changes, self.key, [self.sequence], self.tracked, tie_break).select(
             self.key,
             *self.tracked,
             F.col(self.sequence).alias("valid_from"),

@@ -18,8 +18,9 @@ WITH raw (dataset, id, is_keyless, arrived_at, line_id) AS (
 ), events AS (
     SELECT dataset, arrived_at, CASE
         WHEN is_keyless THEN 'keyless'
-        WHEN row_number() OVER (PARTITION BY dataset, id, is_keyless ORDER BY arrived_at, line_id) = 1
-            THEN 'added'
+        WHEN row_number() OVER (
+            PARTITION BY dataset, id, is_keyless ORDER BY arrived_at, line_id
+        ) = 1 THEN 'added'
         ELSE 'repeated' END AS kind
     FROM raw
     UNION ALL

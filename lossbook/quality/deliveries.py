@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lossbook.feeds import PAYMENTS, Feed, arrival_order
 from lossbook.functions.dates import utc_month
 from lossbook.functions.money import CLAIM_TOTAL, PAYMENT_TOTAL, total
-from lossbook.operators.skew import gathered_unless_hot
+from lossbook.operators.skew import per_key
 
 
 def column_profile(feed: Feed, raw: DataFrame) -> DataFrame:
@@ -46,31 +46,27 @@ def conflicts(feed: Feed, raw: DataFrame) -> DataFrame:
     """
     order = arrival_order(raw)
     compared = sorted(name for name in feed.raw_columns if name != feed.key)
-    lines = raw.where(feed.has_ids()).select(*feed.raw_columns, *order)
-    variants = (
-        gathered_unless_hot(lines, feed.key)
-        .distinct()
-        .groupBy(feed.raw_columns)
-        .agg(
+    changed = [
+        F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
+        for name in compared
+    ]
+
+    def fold(lines: DataFrame) -> DataFrame:
+        once_each = lines.distinct()
+        variants = once_each.groupBy(feed.raw_columns).agg(
             F.count("*").alias("lines"),
             F.min(F.struct(*order)).alias("first_line"),
             F.max("arrived_at").alias("last_arrived_at"),
         )
-    )
-    changed = (
-        F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
-        for name in compared
-    )
-    return (
-        variants.groupBy(F.col(feed.key).alias("record_id"))
-        .agg(
+        return variants.groupBy(F.col(feed.key).alias("record_id")).agg(
             F.sum("lines").alias("deliveries"),
             (F.sum("lines") - F.min_by("lines", "first_line")).alias("differing_deliveries"),
             F.concat_ws(",", *changed).alias("changed_columns"),
             F.max("last_arrived_at").alias("last_arrived_at"),
         )
-        .where(F.col("differing_deliveries") > 0)
-    )
+
+    keyed = raw.where(feed.has_ids()).select(*feed.raw_columns, *order)
+    return per_key(keyed, feed.key, fold, fold).where("differing_deliveries > 0")
 
 
 def missing_parents(

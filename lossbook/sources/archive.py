@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lossbook.feeds import Feed
 from lossbook.sources import filesystem
-from lossbook.sources.landing import LandingFolder
+from lossbook.sources.landing import ARRIVAL_LOG_SCHEMA, LandingFolder
 from lossbook.sources.scratch import new_folder
 
 # When senders began to add columns. A backfill loads what came before and after in separate runs.
@@ -97,9 +97,9 @@ def restore_files(files: DataFrame, landing: LandingFolder) -> None:
                 "landed_path", pa.array(landed, pa.string())
             )
 
-    files.select("file_path", "arrived_at", "content").mapInArrow(
-        write_files, "file_path string, arrived_at timestamp, landed_path string"
-    ).write.mode("append").parquet(landing.arrival_log)
+    archived = files.select("file_path", "arrived_at", "content")
+    arrivals = archived.mapInArrow(write_files, ARRIVAL_LOG_SCHEMA)
+    arrivals.write.mode("append").parquet(landing.arrival_log)
 
 
 def _raw_schema(feed: Feed) -> str:

@@ -23,6 +23,7 @@ from lossbook.functions.csv_lines import is_blank, split_fields
 from lossbook.sources import filesystem
 
 EXTENSION = ".csv"
+ARRIVAL_LOG_SCHEMA = "file_path string, arrived_at timestamp, landed_path string"
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ class LandingFolder:
         """Read one micro-batch of ``stream_lines`` as CSV files."""
         # A micro-batch has a fixed split into tasks, so these ids are equal in every scan of it.
         lines = lines.withColumn("row_id", F.monotonically_increasing_id())
-        blocks = self._with_origin(_summarize_blocks(lines)).persist()
+        # One short row per block of at most `files_per_batch` files.
+        blocks = self._with_origin(_summarize_blocks(lines)).coalesce(1).persist()
         try:
             yield CsvBatch(lines, blocks)
         finally:
@@ -76,7 +78,8 @@ class LandingFolder:
         blocks = blocks.withColumn("landed_path", F.substr(absolute, F.lit(len(root) + 2)))
         source_file, arrived_at = F.col("landed_path"), F.col("modified_at")
         if self.arrival_log:
-            blocks = blocks.join(spark.read.parquet(self.arrival_log), "landed_path", "left")
+            arrivals = spark.read.schema(ARRIVAL_LOG_SCHEMA).parquet(self.arrival_log)
+            blocks = blocks.join(arrivals, "landed_path", "left")
             source_file = F.coalesce("file_path", source_file)
             arrived_at = F.coalesce("arrived_at", arrived_at)
         return blocks.withColumns({"source_file": source_file, "arrived_at": arrived_at}).drop(

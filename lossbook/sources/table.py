@@ -12,6 +12,7 @@ has one writer at a time.
 import json
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from lossbook.sources import filesystem
 APPEND, MERGE, REPLACE = "append", "merge", "replace"
 DELETED = "_deleted"
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 _VERSION = "_version"
 _MOST_PENDING_MERGES = 20
 _DEFINITION_FILE = "_definition.json"
@@ -88,13 +91,17 @@ class Table:
         """The current rows."""
         return self._content(self._existing_writes())
 
-    def read_before(self, batch: int) -> DataFrame | None:
-        """The rows as ``batch`` found them, also on its replay; ``None`` if there was no table."""
+    def read_before(self, batch: int, keep: KeyFilter | None = None) -> DataFrame | None:
+        """The rows as ``batch`` found them, also on its replay; ``None`` if there was no table.
+
+        ``keep`` selects rows by their key. It is applied to the files before any merges are, so
+        that only the selected rows are shuffled.
+        """
         writes = self._writes()
         stored_batches = [write.batch for write in writes]
         if batch in stored_batches:
             writes = writes[: stored_batches.index(batch)]
-        return self._content(writes) if writes else None
+        return self._content(writes, keep) if writes else None
 
     def read_appended(self, after_version: int) -> DataFrame:
         """The rows appended since ``version()`` returned ``after_version``."""
@@ -176,16 +183,17 @@ class Table:
         columns = dict.fromkeys(self.dataset.cluster_by + self.dataset.key)
         return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
-    def _content(self, writes: list[_Write]) -> DataFrame:
+    def _content(self, writes: list[_Write], keep: KeyFilter | None = None) -> DataFrame:
+        keep = keep or (lambda rows: rows)
         schema = self._schema(writes[-1])
         writes = _since_last_replace(writes)
-        rows = self._scan([write for write in writes if write.kind != MERGE], schema)
+        rows = keep(self._scan([write for write in writes if write.kind != MERGE], schema))
         merges = [write for write in writes if write.kind == MERGE]
         if not merges:
             return rows
         key = list(self.dataset.key)
         marked = StructType(list(schema)).add(DELETED, "boolean").add(_VERSION, "integer")
-        changes = self._scan(merges, marked)
+        changes = keep(self._scan(merges, marked))
         latest = last_per_key(changes, key, [_VERSION]) if len(merges) > 1 else changes
         untouched = rows.join(changes.select(key), key, "left_anti").select(schema.names)
         return untouched.union(latest.where(~F.col(DELETED)).select(schema.names))

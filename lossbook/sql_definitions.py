@@ -2,7 +2,7 @@
 
 Each package keeps a ``sql`` folder with one file per result. The statements favour clarity over
 speed and share no logic with the Spark jobs, so the tests use them as an independent check. A file
-names the results that it reads in lines such as ``-- uses: silver_claims, landed_fnol as raw_fnol``.
+names the results that it reads in lines like ``-- uses: silver_claims, landed_fnol as raw_fnol``.
 """
 
 import re

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.feeds import arrival_order
-from lossbook.operators.joins import having_keys
+from lossbook.operators.joins import having_keys_of
 from lossbook.operators.versions import Versioning
 from lossbook.sources import filesystem
 from lossbook.sources.scratch import materialize
@@ -62,12 +62,11 @@ def history_changes(
     """
     key, tie_break = versioning.key, arrival_order(changes)
     logged = log.append(versioning.relevant(changes, tie_break), batch)
-    stored = history.read_before(batch)
+    stored = history.read_before(batch, having_keys_of(logged, key, spread_by="valid_from"))
     if stored is None:
         return versioning.versions(logged, tie_break)
     # Copies of a row agree in every column, so only their place in the log can spread them.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    known = having_keys(log.read().withColumn("_place", place), logged, key, spread_by="_place")
+    known = log.read().withColumn("_place", place).transform(having_keys_of(logged, key, "_place"))
     wanted = versioning.versions(materialize(known.drop("_place")), tie_break)
-    stored = having_keys(stored, logged, key, spread_by="valid_from")
     return differences(wanted, stored, history.dataset.key)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lossbook.feeds import CLAIMS, arrival_order
 from lossbook.functions.money import CLAIM_TOTAL, total
 from lossbook.operators.dedup import last_per_key
-from lossbook.operators.joins import having_keys, narrowed
+from lossbook.operators.joins import having_keys_of, narrowed
 from lossbook.plans.bronze import stream_bronze
 from lossbook.sources.table import Dataset
 from lossbook.sources.warehouse import Warehouse
@@ -56,8 +56,8 @@ def update_current_claims(warehouse: Warehouse) -> None:
                 "last_arrived_at": F.col("arrived_at"),
             }
         )
-        if (stored := current.read_before(batch)) is not None:
-            states = states.unionByName(having_keys(stored, lines, "claim_id"))
+        if (stored := current.read_before(batch, having_keys_of(lines, "claim_id"))) is not None:
+            states = states.unionByName(stored)
         latest = F.max(F.struct(*order, *CLAIMS.clean_columns[1:]))
         folded = states.groupBy("claim_id").agg(
             *(latest[name].alias(name) for name in lines.columns if name != "claim_id"),
@@ -87,8 +87,8 @@ def update_status_totals(warehouse: Warehouse) -> None:
     def count_batch(raw: DataFrame, batch: int) -> None:
         order = arrival_order(raw)
         new = CLAIMS.clean(raw).select("claim_id", "claim_status", "claim_amount_clean", *order)
-        stored = counted.read_before(batch)
-        old = new.limit(0) if stored is None else having_keys(stored, new, "claim_id")
+        stored = counted.read_before(batch, having_keys_of(new, "claim_id"))
+        old = new.limit(0) if stored is None else stored
         latest = counted.merge(last_per_key(new.union(old), ["claim_id"], order), batch)
         accumulate(
             warehouse.table(STATUS_TOTALS),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lossbook.feeds import CLAIMS
 from lossbook.functions.money import CLAIM_TOTAL, total
-from lossbook.operators.joins import having_keys
+from lossbook.operators.joins import having_keys_of
 from lossbook.operators.timelines import merge_periods
 from lossbook.plans.silver import stream_silver
 from lossbook.sources.table import Dataset, differences
@@ -37,13 +37,12 @@ def update_episodes(warehouse: Warehouse) -> None:
             F.count("*").alias("claim_count"),
             F.sum("claim_amount_clean").alias("total_claim_amount"),
         )
-        stored = episodes.read_before(batch)
+        stored = episodes.read_before(batch, having_keys_of(claims, "policy_id"))
         if stored is None:
             episodes.merge(_joined(days), batch)
         else:
-            touched = having_keys(stored, claims, "policy_id")
-            wanted = _joined(days.unionByName(touched))
-            episodes.merge(differences(wanted, touched, EPISODES.key), batch)
+            wanted = _joined(days.unionByName(stored))
+            episodes.merge(differences(wanted, stored, EPISODES.key), batch)
 
     claims = (
         stream_silver(warehouse, CLAIMS)

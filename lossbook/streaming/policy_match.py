@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lossbook.feeds import CLAIMS, POLICIES
 from lossbook.functions.dates import hours_after
-from lossbook.operators.joins import having_keys, lookup, narrowed
+from lossbook.operators.joins import having_keys_of, lookup, narrowed
 from lossbook.plans.silver import silver_dataset, stream_silver
 from lossbook.sources.table import Dataset
 from lossbook.sources.warehouse import Warehouse
@@ -35,7 +35,8 @@ def update_policy_matches(warehouse: Warehouse) -> None:
         if (stored := matches.read_before(batch)) is not None:
             waiting = stored.where(F.col("outcome") == "unmatched").select(claims.columns)
             new_policies = arrivals.where(F.col("claim_id").isNull())
-            claims = claims.unionByName(having_keys(waiting, new_policies, "policy_id", "claim_id"))
+            released = waiting.transform(having_keys_of(new_policies, "policy_id", "claim_id"))
+            claims = claims.unionByName(released)
         policies = narrowed(warehouse.read(silver_dataset(POLICIES)), arrivals, "policy_id")
         matches.merge(match_outcomes(claims, policies), batch)
 

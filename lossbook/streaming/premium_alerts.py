@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.feeds import CLAIMS, POLICIES, arrival_order, arrival_slice
+from lossbook.feeds import CLAIMS, POLICIES, arrival_order
 from lossbook.functions.money import CLAIM_TOTAL, total
 from lossbook.operators.dedup import first_per_key
-from lossbook.operators.joins import having_keys, narrowed, without_keys
+from lossbook.operators.joins import having_keys_of, narrowed, without_keys
 from lossbook.operators.sequences import running_totals
 from lossbook.plans.silver import silver_dataset, stream_silver
 from lossbook.session import run_together
@@ -39,8 +39,8 @@ def update_premium_alerts(warehouse: Warehouse) -> None:
             F.lit(1).alias("claims_so_far"),
             F.col("claim_amount_clean").alias("amount_so_far"),
         )
-        stored = carried.read_before(batch)
-        opening = added.limit(0) if stored is None else having_keys(stored, claims, "policy_id")
+        stored = carried.read_before(batch, having_keys_of(claims, "policy_id"))
+        opening = added.limit(0) if stored is None else stored
         closing = added.union(opening).groupBy("policy_id").agg(*totals)
         policies = narrowed(warehouse.read(silver_dataset(POLICIES)), claims, "policy_id")
         watched = without_keys(policies, alerts.read_before(batch), "policy_id")
@@ -72,7 +72,7 @@ def first_breaches(claims: DataFrame, policies: DataFrame, opening: DataFrame) -
         )
     )
     totals = {"claims_so_far": F.lit(1), "amount_so_far": F.col("claim_amount_clean")}
-    running = running_totals(claims, start, "policy_id", order, arrival_slice(claims), totals)
+    running = running_totals(claims, start, "policy_id", order, totals)
     breaches = running.where(F.col("amount_so_far") > F.col("premium_amount"))
     return first_per_key(breaches, ["policy_id"], order).select(
         "policy_id",

@@ -99,7 +99,7 @@ def write_awkward_archive(folder: Path, seed: int = 1) -> str:
         ("empty_claims.csv", _MOMENTS[0], ""),
         ("blank_fnol.csv", _MOMENTS[0], "\ufeff\r\n \n"),
         ("bare_vehicles.csv", _MOMENTS[1], "vehicle_id,doors"),
-        ("typed_fnol.csv", _MOMENTS[2], "a,b,c,d,e\n1,2024-02-29,TRUE,2024-03-05T09:05Z,3000000000"),
+        ("neat_fnol.csv", _MOMENTS[2], "a,b,c,d,e\n1,2024-02-29,TRUE,2024-03-05T09:05Z,3000000000"),
     ]
     return write_archive(
         folder,

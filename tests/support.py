@@ -1,8 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -79,6 +80,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the archive in ``data_dir``."""
     with duckdb.connect() as connection:

@@ -23,11 +23,12 @@ def landing(tmp_path):
 
 
 def test_files_are_routed_by_name_and_taken_once(warehouse, landing):
-    names = ["paymnts.csv", "a b/claims_payments.csv", "Payments.csv", "payments.txt", "payments/x.csv"]
-    land(landing, dict.fromkeys(names, "payment_id\n1\n"))
+    taken = ["a b/claims_payments.csv", "paymnts.csv"]
+    ignored = ["Payments.csv", "payments.txt", "payments/export.csv"]
+    land(landing, dict.fromkeys(taken + ignored, "payment_id\n1\n"))
     for _ in range(2):
         load_files(warehouse, landing, PAYMENTS)
-    assert rows_of(warehouse.read(BRONZE), "source_file") == [(name,) for name in sorted(names[:2])]
+    assert rows_of(warehouse.read(BRONZE), "source_file") == [(name,) for name in taken]
 
 
 def test_later_files_may_reorder_drop_and_add_columns(warehouse, landing):
@@ -38,7 +39,8 @@ def test_later_files_may_reorder_drop_and_add_columns(warehouse, landing):
     os.utime(Path(landing.path, "payments_2.csv"), (0, at("2001-01-01").timestamp()))
     load_files(warehouse, landing, PAYMENTS)
     rows = warehouse.read(BRONZE)
-    assert rows_of(rows, "payment_id", "amount", "paid_at") == [("1", "10", None), ("2", None, "a\rb")]
+    expected = [("1", "10", None), ("2", None, "a\rb")]
+    assert rows_of(rows, "payment_id", "amount", "paid_at") == expected
     assert rows_of(rows, "arrived_at")[0] == (at("2001-01-01"),)
 
 

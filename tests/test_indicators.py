@@ -16,7 +16,8 @@ def claims_of(spark, amounts):
 
 
 @pytest.mark.parametrize(
-    ("amount", "zeros", "band"), [(100, 4, "low"), (100, 5, "medium"), (100, 10, "high"), (-100, 50, "low")]
+    ("amount", "zeros", "band"),
+    [(100, 4, "low"), (100, 5, "medium"), (100, 10, "high"), (-100, 50, "low")],
 )
 def test_one_amount_among_zeros(spark, amount, zeros, band):
     scored = indicators.claim_outliers(claims_of(spark, [amount] + [0] * zeros))
@@ -39,5 +40,5 @@ def test_the_rate_of_one_settled_claim(spark, claims, rate):
 
 def test_a_mean_is_taken_to_six_places_and_then_to_cents(spark):
     amount = F.when(F.col("id") == 0, "100.00").otherwise("0").cast("decimal(12,2)")
-    fact = spark.range(20_001).select(F.lit("OPEN").alias("claim_status"), amount.alias("claim_amount"))
+    fact = spark.range(20_001).withColumns({"claim_status": F.lit("OPEN"), "claim_amount": amount})
     assert rows_of(indicators.claims_by_status(fact))[0][-2:] == (Decimal("0.005"), Decimal("0.01"))

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lossbook.cli import main
-from lossbook.feeds import CLAIMS, CUSTOMERS, FEEDS, PAYMENTS
+from lossbook.feeds import CUSTOMERS, FEEDS, PAYMENTS
 from lossbook.plans import star, views
 from lossbook.plans.bronze import run_bronze
 from lossbook.plans.layers import DATASETS, control_totals, run_layers
@@ -98,7 +98,11 @@ EXPECTED_VIEWS = {
         ("PO5", 40, None, 0),
         ("PO9", 60, None, 0),
     ],
-    views.SETTLEMENT_RATE: [("Settled Claims", 2), ("Settlement Rate %", 28.57), ("Total Claims", 7)],
+    views.SETTLEMENT_RATE: [
+        ("Settled Claims", 2),
+        ("Settlement Rate %", 28.57),
+        ("Total Claims", 7),
+    ],
     views.HIGH_RISK_CUSTOMERS: [
         ("CU1", "Ann Vale", "TX", "HIGH", 2, *map(Decimal, ("750.51", "375.255", "375.26")))
     ],
@@ -171,8 +175,8 @@ def test_published_tables_answer_sql_and_carry_their_descriptions(spark, loaded)
 
 def test_monitors_run_on_loaded_files(loaded, capsys):
     main(["monitor", "--warehouse", loaded.root])
-    tables = loaded.tables()
-    assert rows_of(tables["claim_episodes"].read().where("claim_count > 1"), "policy_id") == [("PO1",)]
+    episodes = loaded.tables()["claim_episodes"].read()
+    assert rows_of(episodes.where("claim_count > 1"), "policy_id") == [("PO1",)]
     main(["show", "current_status_totals", "--warehouse", loaded.root])
     assert "290.51" in capsys.readouterr().out
 
@@ -196,7 +200,7 @@ def test_late_policies_and_customers_reach_old_claims_only_by_repair(warehouse,
     assert repaired == [("CL5", "customer"), ("CL7", "policy")]
     assert repair_fact(warehouse).isEmpty()
     assert stored() == before | {"CL5": ("OPEN", "Waco"), "CL7": ("OPEN", "Reno")}
-    assert warehouse.read(star.FACT_CLAIMS).count() == warehouse.read(silver_dataset(CLAIMS)).count()
+    assert warehouse.read(star.FACT_CLAIMS).count() == len(before)
 
 
 def test_a_strict_load_fails_on_unreadable_values_and_can_be_resumed(warehouse, tmp_path):

@@ -111,8 +111,9 @@ def test_anomalies_rank_a_planted_claim_and_audited_fraud_high(spark, medium_arc
     assert ranked.anomaly_score.is_monotonic_decreasing
     assert ranked.anomaly_rank[1] <= len(ranked) / 100
 
-    verdicts = run_sql("SELECT claim_id, bool_or(is_fraud)::INT FROM claim_audits GROUP BY 1", archive)
-    fraud = verdicts.to_pandas().set_index("claim_id").iloc[:, 0].reindex(ranked.index).dropna()
+    verdicts = "SELECT claim_id, bool_or(is_fraud)::INT AS fraud FROM claim_audits GROUP BY ALL"
+    audited = run_sql(verdicts, archive).to_pandas().set_index("claim_id")
+    fraud = audited.fraud.reindex(ranked.index).dropna()
     assert fraud.head(len(fraud) // 10).mean() > 1.3 * fraud.mean()
 
 

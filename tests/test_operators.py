@@ -17,7 +17,7 @@ from lossbook.operators.outliers import trim_high_outliers
 from lossbook.operators.ranking import stratified_sample, with_rank
 from lossbook.operators.sequences import run_starts, running_totals
 from lossbook.operators.timelines import as_of_day, merge_periods
-from tests.support import LIKE_A_CLUSTER, frame, rows_of, settings
+from tests.support import LIKE_A_CLUSTER, frame, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -35,36 +35,46 @@ def day(number):
     return date(2024, 1, 1) + timedelta(number)
 
 
-@pytest.mark.parametrize("slice_size", [1, 2, 3, 7, 1000])
-def test_run_starts_do_not_depend_on_the_slices(spark, chance, slice_size):
-    rows = [(key, step, chance.choice(["a", "a", "b", None])) for key in range(9) for step in range(60)]
+def steps_with_hot_keys():
+    """Keys 0 and 1 are hot enough to be cut into slices; the others are not."""
+    return [(key, step) for key in range(9) for step in range(6_000 if key < 2 else 40)]
+
+
+@pytest.mark.parametrize("change_rate", [0, 0.002, 0.01, 0.5])
+def test_run_starts_within_and_across_slices(spark, chance, change_rate):
+    rows, value = [], None
+    for key, step in steps_with_hot_keys():
+        value = chance.choice(["a", "b", None]) if chance.random() < change_rate else value
+        rows.append((key, step, value))
     expected = []
     for key, own in groupby(rows, lambda row: row[0]):
         starts = [next(run) for _, run in groupby(own, lambda row: row[2])]
-        expected += [(*start, *after[1:]) for start, after in pairwise([*starts, (key, None, None)])]
-    chance.shuffle(rows)
-    steps = frame(spark, rows, "key int, step int, value string")
-    found = run_starts(steps, "key", ["step"], F.floor(F.col("step") / slice_size), ["value"])
-    assert rows_of(found, *steps.columns, "next_run.*") == expected
-
-
-@pytest.mark.parametrize("slice_size", [1, 7, 1000])
-def test_running_totals_carry_across_slices(spark, chance, slice_size):
-    rows = [(key, step, chance.randint(-5, 9)) for key in range(4) for step in range(40)]
-    opening = {0: 100, 1: 0, 2: -3}
+        starts.append((key, None, None))
+        expected += [(*start, *following[1:]) for start, following in pairwise(starts)]
+    sent = [(*row, 2) for row in rows] + [(key, step, "outdated", 1) for key, step, _ in rows[::9]]
+    steps = frame(spark, sent, "key int, step int, value string, sent int")
+    found = run_starts(steps, "key", ["step"], tracked=["value"], tie_break=["sent"])
+    assert "rangepartitioning" in plan_of(found)
+    assert rows_of(found, "key", "step", "value", "next_run.*") == expected
+
+
+def test_running_totals_within_and_across_slices(spark, chance):
+    rows = [(key, step, chance.randint(-5, 9)) for key, step in steps_with_hot_keys()]
+    totals = {0: 100, 1: 0, 2: -3, 3: 0}
     found = running_totals(
         frame(spark, rows, "key int, step int, value int"),
-        frame(spark, list(opening.items()), "key int, total int"),
+        frame(spark, list(totals.items()), "key int, total int"),
         "key",
         ["step"],
-        F.floor(F.col("step") / slice_size),
         {"total": F.col("value")},
     )
-    assert rows_of(found, "key", "step", "total") == [
-        (key, step, opening[key] + sum(v for k, s, v in rows if k == key and s <= step))
-        for key, step, _ in rows
-        if key in opening
-    ]
+    expected = []
+    for key, step, value in rows:
+        if key in totals:
+            totals[key] += value
+            expected.append((key, step, totals[key]))
+    assert "_slice" in plan_of(found)
+    assert rows_of(found, "key", "step", "total") == expected
 
 
 def test_as_of_day_with_a_hot_key_and_nulls(spark, chance):
@@ -82,15 +92,14 @@ def test_as_of_day_with_a_hot_key_and_nulls(spark, chance):
     def latest(key, asked):
         return max((d for k, d in timeline if k == key and asked and d <= asked), default=None)
 
-    assert rows_of(found) == [(number, key, asked, latest(key, asked)) for number, key, asked in rows]
+    assert rows_of(found) == [(*row, latest(*row[1:])) for row in rows]
 
 
 def test_a_late_period_bridges_its_neighbours(spark):
     periods = [(0, 100), (5, 6), (160, 170), (130, 130), (201, 201)]
     rows = [(1, day(start), day(end)) for start, end in periods]
-    merged = merge_periods(
-        frame(spark, rows, "key int, start date, end date"), "key", "start", "end", 30, [F.count("*")]
-    )
+    stored = frame(spark, rows, "key int, start date, end date")
+    merged = merge_periods(stored, "key", "start", "end", gap_days=30, totals=[F.count("*")])
     assert rows_of(merged) == [(1, day(0), day(170), 4), (1, day(201), day(201), 1)]
 
 

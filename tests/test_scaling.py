@@ -1,7 +1,5 @@
 """The plans and row distributions on which the jobs rely when the data is large."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -11,12 +9,12 @@ from lossbook.analytics import queries as analytics
 from lossbook.feeds import CLAIMS
 from lossbook.history import queries as history
 from lossbook.operators.joins import lookup, without_keys
-from lossbook.operators.skew import gathered_unless_hot
+from lossbook.operators.skew import per_key
 from lossbook.plans import runs
 from lossbook.plans.star import archived_fact
 from lossbook.sources.archive import Archive
 from lossbook.sources.scratch import materialize, new_folder
-from tests.support import LIKE_A_CLUSTER, rows_of, settings
+from tests.support import LIKE_A_CLUSTER, plan_of, rows_of, settings
 
 ROWS = 120_000
 
@@ -27,12 +25,6 @@ def cluster(spark):
         yield spark
 
 
-def plan_of(frame):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
-
-
 def largest_task_share(frame):
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -53,10 +45,13 @@ def test_lookup_spreads_hot_keys_and_keeps_every_row(cluster, how):
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
-def test_whole_keys_are_gathered_only_if_none_is_hot(cluster):
-    rows = with_hot_keys(cluster)
-    assert "Exchange" not in plan_of(gathered_unless_hot(rows, "key"))
-    assert "Exchange" in plan_of(gathered_unless_hot(rows, "id"))
+def test_only_keys_that_are_not_hot_are_brought_together_whole(cluster):
+    def marked(way):
+        return lambda rows: rows.groupBy("key").agg(F.count("*"), F.lit(way).alias("way"))
+
+    keys = per_key(with_hot_keys(cluster), "key", marked("whole"), marked("in parts"))
+    assert rows_of(keys.where("way = 'in parts'").drop("way")) == [(0, ROWS / 3), (None, ROWS / 3)]
+    assert keys.count() == 2 + ROWS / 3
 
 
 def test_a_small_batch_does_not_shuffle_the_stored_keys(spark):

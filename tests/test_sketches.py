@@ -1,5 +1,6 @@
 """Approximate reports stay within their error bounds of the exact figures."""
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -67,7 +68,7 @@ def test_frequent_policies(spark, archive, fact):
 
 
 def test_frequent_policies_among_far_more_than_the_sketch_tracks(spark):
-    policy = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 331 = 0 THEN -2 WHEN id % 701 = 0 THEN -3 ELSE id END"
+    policy = "CASE 0 WHEN id % 3 THEN -1 WHEN id % 331 THEN -2 WHEN id % 701 THEN -3 ELSE id END"
     claims = spark.range(400_000).selectExpr(f"{policy} AS policy_id")
     counts = Counter(claims.toArrow()["policy_id"].to_pylist())
     assert_frequent(rows_of(sketches.frequent_policies(claims)), counts)
@@ -77,7 +78,8 @@ def test_the_audit_sample_draws_each_band_at_its_rate(spark, archive):
     scored = {row["claim_id"]: row for row in sql_rows("high_claim_outliers_mv", archive)}
     bands = Counter(row["outlier_category"] for row in scored.values())
     drawn = rows_of(queries.audit_sample_by_band(spark, archive))
-    wanted = {band: -(-bands[band] // n) for band, n in {"high": 2, "medium": 5, "low": 100}.items()}
+    one_in = {"high": 2, "medium": 5, "low": 100}
+    wanted = {band: math.ceil(size / one_in[band]) for band, size in bands.items()}
     assert Counter(band for _, _, band, _ in drawn) == Counter(wanted)
     for claim, amount, band, weight in drawn:
         assert (amount, band) == (scored[claim]["claim_amount"], scored[claim]["outlier_category"])
