@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.analytics import portfolio, signals, sketches, trends
+from lossbook.analytics import portfolio, reserves, signals, sketches, trends
 from lossbook.feeds import CLAIMS, CUSTOMERS, FNOL, POLICIES, VEHICLES
 from lossbook.plans.star import archived_fact
 from lossbook.sources.archive import Archive
@@ -21,7 +21,12 @@ def claims_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_reporting_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The development triangle of claims by month of loss and months until reported."""
-    return trends.reporting_triangle(Archive(spark, data_dir).silver(CLAIMS))
+    return reserves.reporting_triangle(Archive(spark, data_dir).silver(CLAIMS))
+
+
+def unreported_loss_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain-ladder estimate of what is still to be reported for each month of loss."""
+    return reserves.chain_ladder(claim_reporting_triangle(spark, data_dir))
 
 
 def fnol_surge_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,29 +55,6 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
     )
 
 
-def reporting_triangle(claims: DataFrame) -> DataFrame:
-    """Silver claims by month of loss and months until reported, to estimate unreported losses."""
-    lost_on, reported_on = F.col("claim_date_clean"), utc_date("arrived_at")
-    cells = (
-        claims.where(lost_on <= reported_on)
-        .groupBy(
-            F.trunc(lost_on, "month").alias("loss_month"),
-            (month_number(reported_on) - month_number(lost_on)).alias("lag_months"),
-        )
-        .agg(
-            F.count("*").alias("reported_claims"),
-            F.sum("claim_amount_clean").alias("reported_amount"),
-        )
-    )
-    so_far = Window.partitionBy("loss_month").orderBy("lag_months")
-    return cells.withColumns(
-        {
-            "cumulative_claims": F.sum("reported_claims").over(so_far),
-            "cumulative_amount": F.sum("reported_amount").over(so_far),
-        }
-    )
-
-
 def surge_days(notices: DataFrame) -> DataFrame:
     """Silver loss notices per kind and day, flagging days far above the recent level."""
     daily = (

@@ -18,6 +18,16 @@ def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).table(customers.CUSTOMER_VERSIONS).replace(versions)
 
 
+def customer_history_merge(
+    spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER
+) -> DataFrame:
+    """The stored customer versions after merging what arrived before and after ``cutover``."""
+    warehouse = Warehouse.scratch(spark)
+    for _ in replay_bronze(Archive(spark, data_dir), warehouse, [CUSTOMERS], cutover):
+        customers.update_customer_versions(warehouse)
+    return warehouse.read(customers.CUSTOMER_VERSIONS)
+
+
 def policy_history_merge(
     spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER
 ) -> DataFrame:

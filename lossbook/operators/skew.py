@@ -21,17 +21,20 @@ _MOST_HOT_KEYS = 1_000
 _PROBE_BITS = 7
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that ``rows`` reads. An input of unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of ``rows`` together are within the session's broadcast threshold.
 
     That bounds any plan that does not multiply rows. Spark's own estimate of a join is the
-    product of its sides, which says nothing. An input of unknown size counts as large.
+    product of its sides, which says nothing.
     """
-    execution = rows._jdf.queryExecution()
-    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = execution.analyzed().collectLeaves()
-    sizes = (inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size()))
-    return sum(sizes) <= limit
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def salted(

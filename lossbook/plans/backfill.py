@@ -46,5 +46,8 @@ def backfill_silver(archive: Archive, warehouse: Warehouse, feeds: Sequence[Feed
 
 
 def backfill_fact(archive: Archive, warehouse: Warehouse) -> None:
-    """Store the complete, clustered fact in one batch job, without the layers below it."""
-    warehouse.table(FACT_CLAIMS).replace(archived_fact(archive))
+    """Store the complete fact in one batch job, without the layers below it.
+
+    Refreshing the indicators reads all of it, so clustering is left to a later ``compact``.
+    """
+    warehouse.table(FACT_CLAIMS).replace(archived_fact(archive), cluster=False)

@@ -71,6 +71,7 @@ def column_history(warehouse: Warehouse, feed: Feed) -> DataFrame:
         .select(F.inline("counts"))
     )
     first_arrived_at = F.col("first_arrived_at")
+    # This window sees one row per column.
     feed_start = F.min(first_arrived_at).over(Window.partitionBy())
     return (
         headers.groupBy("column_name")

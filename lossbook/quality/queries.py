@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lossbook.feeds import CLAIMS, CUSTOMERS, FEEDS, PAYMENTS, POLICIES
 from lossbook.operators.joins import union_labelled
-from lossbook.plans.backfill import replay_landing, restore_landing
+from lossbook.plans.backfill import replay_bronze, replay_landing, restore_landing
 from lossbook.plans.bronze import run_bronze
-from lossbook.plans.silver import silver_dataset
+from lossbook.plans.silver import cleaning_log, run_silver, silver_dataset
 from lossbook.plans.star import FACT_FEEDS
 from lossbook.quality import column_types, deliveries, files, rules
 from lossbook.sources.archive import CUTOVER, Archive, new_landing_folder
@@ -59,6 +59,18 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("dataset", counts).select("dataset", F.inline("rules"))
 
 
+def quality_rules_by_run(
+    spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER
+) -> DataFrame:
+    """The rule results that silver recorded as it loaded before and after ``cutover``."""
+    warehouse = Warehouse.scratch(spark)
+    for _ in replay_bronze(Archive(spark, data_dir), warehouse, FEEDS, cutover):
+        run_silver(warehouse)
+    logs = {silver_dataset(feed).name: warehouse.read(cleaning_log(feed)) for feed in FEEDS}
+    judged = union_labelled("dataset", logs).where("rows_added > 0")
+    return judged.select("dataset", F.col("batch").alias("run_no"), F.inline("rules"))
+
+
 def quality_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the cleaned rows that break a rule, with the raw value and its line."""
     archive = Archive(spark, data_dir)

@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from lossbook.feeds import FEEDS, LINEAGE, Feed
 from lossbook.functions.csv_lines import is_blank, split_fields
+from lossbook.operators.skew import input_bytes
 from lossbook.sources import filesystem
 
 EXTENSION = ".csv"
 ARRIVAL_LOG_SCHEMA = "file_path string, arrived_at timestamp, landed_path string"
 
+_BYTES_PER_TASK = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -62,7 +65,7 @@ class LandingFolder:
     def open_batch(self, lines: DataFrame) -> Iterator["CsvBatch"]:
         """Read one micro-batch of ``stream_lines`` as CSV files."""
         # A micro-batch has a fixed split into tasks, so these ids are equal in every scan of it.
-        lines = lines.withColumn("row_id", F.monotonically_increasing_id())
+        lines = _packed(lines.withColumn("row_id", F.monotonically_increasing_id()))
         # One short row per block of at most `files_per_batch` files.
         blocks = self._with_origin(_summarize_blocks(lines)).coalesce(1).persist()
         try:
@@ -159,6 +162,12 @@ def _limit_listing_tasks(spark: SparkSession) -> None:
         spark.conf.set(setting, max(spark.sparkContext.defaultParallelism, 8))
 
 
+def _packed(lines: DataFrame) -> DataFrame:
+    """Give each task enough text, so that many small files do not make many small Parquet files."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.coalesce(min(max(cores, input_bytes(lines) // _BYTES_PER_TASK), 2**31 - 1))
+
+
 def _summarize_blocks(lines: DataFrame) -> DataFrame:
     """Per block: its file's header, and the ``shift`` that turns row ids into line numbers."""
     filled_row = F.when(~is_blank(F.col("line")), F.col("row_id"))

@@ -66,7 +66,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows with new keys. New columns widen the table and are null in older rows."""
-        return self._write(rows, APPEND, batch)
+        return self._write(self._clustered(rows), APPEND, batch)
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or update rows by key. A true ``DELETED`` column deletes the key instead."""
@@ -74,14 +74,14 @@ class Table:
             if not self.version():
                 return self.replace(rows, batch)
             rows = rows.withColumn(DELETED, F.lit(False))
-        merged = self._write(rows, MERGE, batch)
+        merged = self._write(self._clustered(rows), MERGE, batch)
         if self.pending_merges() >= _MOST_PENDING_MERGES:
             self.compact()
         return merged
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: int | None = None, cluster: bool = True) -> DataFrame:
         """Make ``rows`` the whole content. Readers see the old content until the write is done."""
-        return self._write(rows, REPLACE, batch)
+        return self._write(self._clustered(rows) if cluster else rows, REPLACE, batch)
 
     def compact(self) -> None:
         """Rewrite all batches and merges as one set of files, clustered as a whole."""
@@ -173,7 +173,7 @@ class Table:
         if kind == MERGE:
             rows = rows.withColumn(_VERSION, F.lit(version))
         filesystem.write_text(self.spark, f"{folder}/{_DEFINITION_FILE}", json.dumps(definition))
-        self._clustered(rows).write.mode("append").parquet(folder)
+        rows.write.mode("append").parquet(folder)
         return self._scan([_Write(name, version, kind, batch)], schema)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
