@@ -6,9 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.operators.skew import is_small, salted
+from lossbook.operators.skew import input_bytes, is_small, key_hash, salted
 from lossbook.sources.scratch import materialize
 
+# A Bloom filter has at most 2**22 words of 64 bits, which is enough for some fifty million keys.
+_FILTER_INDEX_BITS = 22
+_LARGEST_FILTERED_BATCH_BYTES = 2**30
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str | None, how: str = "left"
@@ -30,7 +34,13 @@ def having_keys_of(
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter for the rows whose ``key`` occurs in ``others``, joined as by ``lookup``."""
     keys = others.select(key).distinct()
-    return lambda rows: lookup(rows, keys, [key], spread_by, "left_semi")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        if not is_small(keys) and _is_worth_filtering(rows, others):
+            rows = _bloom_filtered(rows, others, key)
+        return lookup(rows, keys, [key], spread_by, "left_semi")
+
+    return keep
 
 
 def without_keys(rows: DataFrame, taken: DataFrame | None, key: str) -> DataFrame:
@@ -41,14 +51,14 @@ def without_keys(rows: DataFrame, taken: DataFrame | None, key: str) -> DataFram
 
 
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``table``, or just the part of it that ``rows`` can match.
+    """``table``, or a part of it that holds all that ``rows`` can match.
 
-    Spark cannot broadcast the preserved side of an outer or anti join, so a small batch would
-    shuffle the whole stored table. Filtering its scan by the batch's keys first avoids that.
+    Spark cannot broadcast the preserved side of an outer or anti join, so each batch would shuffle
+    the whole stored table. Filtering its scan by the batch's keys first avoids that.
     """
-    if is_small(table) or not is_small(rows):
+    if not _is_worth_filtering(table, rows):
         return table
-    return materialize(table.join(F.broadcast(rows.select(key)), key, "left_semi"))
+    return materialize(_bloom_filtered(table, rows, key))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -59,3 +69,21 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all parts, each led by a ``label`` column with the name of its part."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+
+
+def _is_worth_filtering(table: DataFrame, batch: DataFrame) -> bool:
+    limit = min(input_bytes(table) / 4, _LARGEST_FILTERED_BATCH_BYTES)
+    return not is_small(table) and input_bytes(batch) <= limit
+
+
+def _bloom_filtered(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose key is in ``batch``, and a few others, without a shuffle."""
+    hashed = key_hash(batch, [key])
+    index = F.shiftrightunsigned(hashed, 64 - _FILTER_INDEX_BITS)
+    bits = F.lit(0)
+    for start in (0, 6, 12):
+        position = F.shiftright(hashed, start).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+    words = batch.groupBy(index.alias("_index")).agg(F.bit_or(bits).alias("_word"))
+    passes = (index == F.col("_index")) & (F.col("_word").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), passes, "left_semi")

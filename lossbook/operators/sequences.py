@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.operators.dedup import last_per_key
-from lossbook.operators.skew import part_count, per_key
+from lossbook.operators.skew import per_key
 from lossbook.sources.scratch import materialize
 
 
@@ -96,5 +96,4 @@ def running_totals(
 
 
 def _sliced(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    ranges = rows.repartitionByRange(part_count(rows), key, *order)
-    return ranges.withColumn("_slice", F.spark_partition_id())
+    return rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())

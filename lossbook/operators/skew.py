@@ -6,9 +6,11 @@ processed; it never affects a result.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.literals import literal
+
 Step = Callable[[DataFrame], DataFrame]
 
 # Hot keys are split into parts of which about this many make the work of an average task.
@@ -46,17 +48,13 @@ def salted(
     each part. The copies add up to a few per shuffle partition, however many keys are hot.
     """
     # Spark pushes a filter on the row's id below deduplication, which it cannot do for `sample`.
-    probed = f"shiftrightunsigned(xxhash64(`{spread_by}`), {64 - _PROBE_BITS}) = 0"
+    probed = F.shiftrightunsigned(F.xxhash64(spread_by), 64 - _PROBE_BITS) == 0
     hot = {} if is_small(rows) else _parts_of_hot_keys(rows.where(probed), key)
     if not hot:
         return rows, partners, list(key)
-    key_hash = "xxhash64(" + ", ".join(f"`{name}`" for name in key) + ")"
-    hashes = ", ".join(f"{value}L" for value in hot)
-    counts = ", ".join(map(str, hot.values()))
-    parts = F.expr(
-        f"if({key_hash} IN ({hashes}), "
-        f"map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
-    )
+    hashes, counts = literal(list(hot), "array<bigint>"), literal(list(hot.values()), "array<int>")
+    own = key_hash(rows, key)
+    parts = F.when(own.isin(*hot), F.map_from_arrays(hashes, counts)[own]).otherwise(1)
     return (
         rows.withColumn("_salt", F.pmod(F.hash(spread_by), parts)),
         partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))),
@@ -73,13 +71,13 @@ def per_key(rows: DataFrame, key: str, whole: Step, in_parts: Step) -> DataFrame
     hot = {} if is_small(rows) else _parts_of_hot_keys(rows.sample(2.0**-_PROBE_BITS, 0), [key])
     if not hot:
         return whole(rows.repartition(key))
-    is_hot = F.xxhash64(key).isin(*hot)
+    is_hot = key_hash(rows, [key]).isin(*hot)
     return whole(rows.where(~is_hot).repartition(key)).unionByName(in_parts(rows.where(is_hot)))
 
 
-def part_count(rows: DataFrame) -> int:
-    """Into how many even parts to cut rows, so that hashing the parts loads all tasks alike."""
-    return _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A hash of the key that is the same in ``rows`` and in a table with wider or narrower ids."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
 
 
 def _parts_of_hot_keys(probed: DataFrame, key: Sequence[str]) -> dict[int, int]:
@@ -87,7 +85,7 @@ def _parts_of_hot_keys(probed: DataFrame, key: Sequence[str]) -> dict[int, int]:
     least = _LEAST_ROWS_PER_PART >> _PROBE_BITS
     # The rollup's grand total has a null hash and sorts first.
     hottest = (
-        probed.select(F.xxhash64(*key).alias("key_hash"))
+        probed.select(key_hash(probed, key).alias("key_hash"))
         .rollup("key_hash")
         .count()
         .where(f"count > {least}")
@@ -95,5 +93,6 @@ def _parts_of_hot_keys(probed: DataFrame, key: Sequence[str]) -> dict[int, int]:
         .limit(_MOST_HOT_KEYS + 1)
     )
     sizes = dict(hottest.collect())
-    part_size = max(sizes.pop(None, 0) / part_count(probed), least)
+    tasks = int(probed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_size = max(sizes.pop(None, 0) / (tasks * _PARTS_PER_TASK), least)
     return {value: int(size / part_size) for value, size in sizes.items() if size >= 2 * part_size}

@@ -30,6 +30,7 @@ KeyFilter = Callable[[DataFrame], DataFrame]
 _VERSION = "_version"
 _MOST_PENDING_MERGES = 20
 _DEFINITION_FILE = "_definition.json"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"(\d+)-(append|merge|replace)-(?:batch(\d+)|manual)-\w+")
 
 
@@ -173,7 +174,7 @@ class Table:
         if kind == MERGE:
             rows = rows.withColumn(_VERSION, F.lit(version))
         filesystem.write_text(self.spark, f"{folder}/{_DEFINITION_FILE}", json.dumps(definition))
-        rows.write.mode("append").parquet(folder)
+        rows.write.option(_MARK_SUCCESS, True).mode("append").parquet(folder)
         return self._scan([_Write(name, version, kind, batch)], schema)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:

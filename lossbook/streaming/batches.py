@@ -39,7 +39,8 @@ def drain(
     try:
         query.awaitTermination()
     finally:
-        query.stop()
+        if query.isActive:
+            query.stop()
     if not filesystem.glob(spark, f"{checkpoint}/commits/[0-9]*"):
         handle(spark.createDataFrame([], stream.schema).limit(0), 0)
 

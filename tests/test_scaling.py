@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossbook.analytics import queries as analytics
 from lossbook.feeds import CLAIMS
 from lossbook.history import queries as history
-from lossbook.operators.joins import lookup, without_keys
+from lossbook.operators.joins import having_keys_of, lookup, narrowed, without_keys
 from lossbook.operators.skew import per_key
 from lossbook.plans import runs
 from lossbook.plans.star import archived_fact
@@ -54,13 +54,17 @@ def test_only_keys_that_are_not_hot_are_brought_together_whole(cluster):
     assert keys.count() == 2 + ROWS / 3
 
 
-def test_a_small_batch_does_not_shuffle_the_stored_keys(spark):
-    taken = materialize(spark.range(ROWS))
-    batch = materialize(spark.range(ROWS - 2, ROWS + 2, numPartitions=1))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 50_000}):
-        new = without_keys(batch, taken, "id")
-        assert "hashpartitioning" not in plan_of(new)
-        assert rows_of(new) == [(ROWS,), (ROWS + 1,)]
+def test_lookup_matches_hot_keys_between_ids_of_different_width(cluster):
+    table = cluster.range(2).selectExpr("CAST(id AS INT) AS key")
+    assert lookup(with_hot_keys(cluster), table, ["key"], "id", "inner").count() == ROWS / 3 + 1
+
+
+def test_a_batch_is_joined_to_little_more_than_its_own_part_of_a_large_table(cluster):
+    stored = materialize(cluster.range(ROWS))
+    batch = materialize(cluster.range(ROWS - 5_000, ROWS + 2))
+    assert 5_000 <= narrowed(stored, batch, "id").count() < 5_100
+    assert rows_of(without_keys(batch, stored, "id")) == [(ROWS,), (ROWS + 1,)]
+    assert rows_of(stored.transform(having_keys_of(batch, "id"))) == rows_of(batch)[:-2]
 
 
 def test_first_deliveries_are_reduced_before_the_shuffle_from_a_pruned_scan(spark, small_archive):
