@@ -16,10 +16,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     is written to shared storage.
     """
     edges = _distinct_edges(links)
-    roots = _contract(edges)
+    roots = _tree_roots(edges)
     labels = roots
     while not (edges := _between_roots(edges, roots)).isEmpty():
-        roots = _contract(edges)
+        roots = _tree_roots(edges)
         labels = materialize(_follow(labels, "parent", roots, "node").unionByName(roots))
     smallest = labels.select(F.col("parent").alias("node"), "parent").distinct()
     return labels.unionByName(smallest).select("node", F.col("parent").alias("component"))
@@ -31,7 +31,7 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
     return materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _tree_roots(edges: DataFrame) -> DataFrame:
     """Point each node that has a smaller neighbour at the root of its tree, by doubling."""
     pointers = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
     while True:

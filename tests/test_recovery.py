@@ -1,7 +1,9 @@
 """Every streaming job is stopped after each of its writes, and must still give the right rows."""
 
 import threading
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +15,10 @@ from lossbook.plans import star
 from lossbook.plans.backfill import restore_landing
 from lossbook.plans.bronze import bronze_dataset, load_files, with_exactly
 from lossbook.plans.silver import cleaning_log, run_silver, silver_dataset
+from lossbook.quality import column_types, files
 from lossbook.session import run_together
 from lossbook.sources.archive import Archive
-from lossbook.sources.table import Table
+from lossbook.sources.table import Dataset, Table
 from lossbook.sources.warehouse import Warehouse
 from lossbook.streaming import (
     claim_quality,
@@ -30,44 +33,44 @@ from tests.support import assert_matches_sql, at
 
 STOP = "stopped by the test"
 
-# For each SQL definition: the job, its table, and which of the table's rows the SQL states.
+# Set while the test itself writes bronze, which must not be stopped.
+delivering = threading.Event()
+
+
+class Job(NamedTuple):
+    """A job, the table that it keeps, and which of the table's rows its SQL definition states."""
+
+    update: Callable[[Warehouse], None]
+    dataset: Dataset
+    stated: str = "true"
+
+
 ON_DELIVERIES_IN_ORDER = {
-    "stream_quality_by_day": (
-        claim_quality.update_daily_claim_quality,
-        claim_quality.DAILY_CLAIM_QUALITY,
-        "true",
+    "stream_quality_by_day": Job(
+        claim_quality.update_daily_claim_quality, claim_quality.DAILY_CLAIM_QUALITY
     ),
-    "stream_fnol_sliding_counts": (notices.update_rolling_counts, notices.ROLLING_COUNTS, "true"),
-    "stream_fnol_daily_close": (notices.update_daily_close, notices.DAILY_CLOSE, "true"),
-    "stream_claim_episodes": (episodes.update_episodes, episodes.EPISODES, "claim_count > 1"),
-    "stream_claim_policy_match": (policy_match.update_policy_matches, policy_match.MATCHES, "true"),
-    "gold_customer_history_scd2": (star.update_customer_history, star.CUSTOMER_HISTORY, "true"),
+    "stream_fnol_sliding_counts": Job(notices.update_rolling_counts, notices.ROLLING_COUNTS),
+    "stream_fnol_daily_close": Job(notices.update_daily_close, notices.DAILY_CLOSE),
+    "stream_claim_episodes": Job(episodes.update_episodes, episodes.EPISODES, "claim_count > 1"),
+    "stream_claim_policy_match": Job(policy_match.update_policy_matches, policy_match.MATCHES),
+    "gold_customer_history_scd2": Job(star.update_customer_history, star.CUSTOMER_HISTORY),
+    "dim_policy": Job(partial(star.update_dimension, feed=POLICIES), star.DIMENSIONS[POLICIES]),
 }
 WITH_POLICIES_KNOWN = {
-    "fact_claims": (star.update_fact, star.FACT_CLAIMS, "true"),
-    "stream_premium_breach_alerts": (
-        premium_alerts.update_premium_alerts,
-        premium_alerts.ALERTS,
-        "true",
+    "fact_claims": Job(star.update_fact, star.FACT_CLAIMS),
+    "stream_premium_breach_alerts": Job(
+        premium_alerts.update_premium_alerts, premium_alerts.ALERTS
     ),
 }
 ON_DELIVERIES_IN_ANY_ORDER = {
-    "claims_latest_upsert": (
-        current_claims.update_current_claims,
-        current_claims.CURRENT_CLAIMS,
-        "true",
+    "claims_latest_upsert": Job(
+        current_claims.update_current_claims, current_claims.CURRENT_CLAIMS
     ),
-    "stream_current_status_totals": (
-        current_claims.update_status_totals,
-        current_claims.STATUS_TOTALS,
-        "total_claims > 0",
-    ),
-    "policy_history_merge": (policies.update_policy_versions, policies.POLICY_VERSIONS, "true"),
-    "customer_change_history": (
-        customers.update_customer_versions,
-        customers.CUSTOMER_VERSIONS,
-        "true",
+    "stream_current_status_totals": Job(
+        current_claims.update_status_totals, current_claims.STATUS_TOTALS, "total_claims > 0"
     ),
+    "policy_history_merge": Job(policies.update_policy_versions, policies.POLICY_VERSIONS),
+    "customer_history_merge": Job(customers.update_customer_versions, customers.CUSTOMER_VERSIONS),
 }
 
 
@@ -90,9 +93,6 @@ def stop_after_every_write(monkeypatch):
     monkeypatch.setattr(Table, "_write", write_and_stop)
 
 
-delivering = threading.Event()
-
-
 def deliver(archive, warehouse, feeds, part, batch):
     delivering.set()
     try:
@@ -169,8 +169,16 @@ def test_jobs_on_shuffled_and_repeated_deliveries(archive, warehouse):
     assert set(set_aside.collect()) == set(undated.collect()) != set()
 
 
-def test_loading_files(archive, warehouse):
-    restart_until_done(partial(load_files, warehouse, restore_landing(archive), CLAIMS))
+def test_jobs_on_landed_files(archive, warehouse):
+    landing = restore_landing(archive)
+    restart_until_done(partial(load_files, warehouse, landing, CLAIMS))
+    restart_until_done(partial(files.quarantine_malformed_lines, warehouse, landing))
+    restart_until_done(partial(column_types.infer_feed_schemas, warehouse, landing))
     columns = [*CLAIMS.raw_columns, *CLAIMS.extra_columns, "source_file"]
-    rows = with_exactly(warehouse.read(bronze_dataset(CLAIMS)), columns)
-    assert_matches_sql(rows, "bronze_claims", archive.folder)
+    results = {
+        "bronze_claims": with_exactly(warehouse.read(bronze_dataset(CLAIMS)), columns),
+        "csv_malformed_lines": warehouse.read(files.QUARANTINE),
+        "feed_type_inference": warehouse.read(column_types.FEED_SCHEMAS).drop("fits"),
+    }
+    for name, rows in results.items():
+        assert_matches_sql(rows, name, archive.folder)
