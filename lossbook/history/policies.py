@@ -22,6 +22,7 @@ POLICY_VERSIONS = Dataset(
 UNDATED_CHANGES = Dataset(
     "history", "undated_policy_changes", "Raw policy rows without a readable update time."
 )
+_BEFORE_ALL_DATES = "-0001-01-01"
 _CHANGE_LOG = Dataset("operations", "policy_changes", "The changes behind policy_versions.")
 _VERSIONING = Versioning(
     "policy_id", "last_updated_clean", ("customer_id", "premium_amount_clean", "status")
@@ -96,7 +97,7 @@ def _cover_by_day(versions: DataFrame) -> DataFrame:
         "active_after",
     )
     not_yet = F.struct(
-        F.lit("0000-01-01").cast("date").alias("from_day"),
+        F.lit(_BEFORE_ALL_DATES).cast("date").alias("from_day"),
         F.lit(None).alias("status_at_loss"),
         F.lit(None).alias("status_since"),
         F.lit(False).alias("active_during"),

@@ -112,9 +112,14 @@ class Regression:
         """The rating table's rows: the intercept, then one for each number and each level."""
         flags = (_flags(name, values) for name, values in levels.items())
         features = array_to_vector(F.concat(F.array(*numbers), *flags))
-        fitted = GeneralizedLinearRegression(
+        learner = GeneralizedLinearRegression(
             family=self.family, weightCol="weight", regParam=_PENALTY / size, tol=1e-3
-        ).fit(cells.withColumn("features", features))
+        )
+        design = cells.select(features.alias("features"), "label", "weight").persist()
+        try:
+            fitted = learner.fit(design)
+        finally:
+            design.unpersist()
         terms = [(name, None) for name in (INTERCEPT, *numbers)]
         terms += [(name, level) for name, values in levels.items() for level in values]
         coefficients = [fitted.intercept, *fitted.coefficients.toArray().tolist()]

@@ -34,7 +34,7 @@ def segmented_customers(warehouse: Warehouse, summary: DataFrame, segments: int
 
 
 def fit_centres(warehouse: Warehouse, customers: DataFrame, segments: int) -> None:
-    """Replace ``CENTRES``. There are fewer segments only if there are fewer distinct points."""
+    """Replace ``CENTRES``. There are fewer segments only if there are fewer occupied cells."""
     logs = [_log_total(name) for name in TOTALS]
     moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     means = [mean or 0.0 for mean, _ in moments]
@@ -46,12 +46,12 @@ def fit_centres(warehouse: Warehouse, customers: DataFrame, segments: int) -> No
         .agg(F.array(*map(F.avg, point)).alias("point"), F.count("*").alias("weight"))
         .select("point", "weight")
     )
-    centres = [[0.0] * len(TOTALS)]
-    if not cells.isEmpty():
+    centres = [cell.point for cell in cells.head(segments + 1)] or [[0.0] * len(TOTALS)]
+    if len(centres) > segments:
         learner = KMeans(k=segments, weightCol="weight", seed=1, maxIter=100, tol=0.01)
         fitted = learner.fit(cells.withColumn("features", array_to_vector("point")))
-        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
-    rows = list(zip(TOTALS, means, scales, map(list, zip(*centres))))
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    rows = list(zip(TOTALS, means, scales, map(list, zip(*sorted(centres)))))
     warehouse.table(CENTRES).replace(literal_table(warehouse.spark, rows, _CENTRES_SCHEMA))
 
 

@@ -159,6 +159,7 @@ def test_models_without_anything_to_learn_are_constant(spark, tmp_path):
             (5, 5, "900", "SETTLED", "2024-03-05", ARRIVED, 3),
         ],
         raw_policies=[(n, n, f"{n}00", "ACTIVE", None, ARRIVED, n) for n in (1, 2, 5)],
+        raw_customers=[(n, None, None, None, None, ARRIVED, n) for n in (8, 9)],
         raw_fnol=[(5, None, "FIRE", "smoke", ARRIVED, 1), (6, None, " ", "smoke", ARRIVED, 2)],
         claim_audits=[(1, None, True), (2, None, True), (2, None, False), (5, None, False)],
     )
@@ -167,6 +168,7 @@ def test_models_without_anything_to_learn_are_constant(spark, tmp_path):
     assert set(scores(spark, queries.claim_severity_model, archive).typical_amount) == {1.0}
     (expected,) = set(scores(spark, queries.claim_frequency_model, archive).expected_claims)
     assert expected > 0
+    assert set(scores(spark, queries.customer_segments, archive).segment) == {0}
     assert scores(spark, queries.fnol_type_classifier, archive).predicted_type.isna().all()
 
 
