@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from lossbook.llm.decontamination import find_contamination
 from lossbook.llm.language import fit_language_model, identify_language
 from lossbook.llm.line_rules import RULES, clean_lines, with_text_counts
+from lossbook.llm.lm_scoring import fit_attention_model, score_texts, with_packed_pieces
 from lossbook.llm.near_duplicates import near_duplicate_groups
 from lossbook.llm.pieces import checked_encoding, load_piece_model
 from lossbook.llm.quality import fit_quality_model, score_quality
+from lossbook.llm.style_tree import extract_main_text
 from lossbook.llm.toxicity import fit_toxicity_model, score_toxicity
 from lossbook.llm.training import in_fold
 from lossbook.llm.urls import domains_named_with, judge_urls
+from lossbook.llm.word_baseline import unigram_scores
+from lossbook.sources.scratch import materialize
 
 # The crawl's rules: verdict, host and path.
 URL_RULES = (
@@ -114,6 +118,28 @@ def languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's log10 probability under a word-unigram baseline and the attention model.
+
+    Both learn from all but a tenth of the documents.
+    """
+    docs = read_table(spark, corpus_dir, "documents")
+    docs = docs.select("doc_id", in_fold(0, 10).alias("held_out"), "text")
+    pieces = load_piece_model()
+    encoded = materialize(with_packed_pieces(docs, pieces).drop("text"))
+    scores = score_texts(encoded, fit_attention_model(encoded.where("not held_out"), pieces))
+    return unigram_scores(docs, docs.where("not held_out")).join(
+        scores.select("doc_id", F.col("log10_probability").alias("score"), "n_pieces"), "doc_id"
+    )
+
+
+def main_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each page's article text, without the site's template and furniture."""
+    return extract_main_text(read_table(spark, corpus_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Whether each document is toxic, with the overall probability and that of each category."""
     docs = read_table(spark, corpus_dir, "documents")
