@@ -59,8 +59,8 @@ class ChainSettings:
     penalty: float = 1.0
     # A link uses the features that are this many times commoner with its label than without,
     min_ratio: float = 5.0
-    # and whose likelihood-ratio statistic reaches this value (p < 0.0001),
-    min_statistic: float = 15.1
+    # and whose likelihood-ratio statistic reaches this value (p < 0.005),
+    min_statistic: float = 7.9
     # and of those the most significant.
     max_features: int = 20_000
 
