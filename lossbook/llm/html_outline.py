@@ -56,6 +56,33 @@ class Outline:
     nodes: list[Node] = field(default_factory=lambda: [Node("", -1)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
+    def branches(self, tops: set[int]) -> set[int]:
+        """The given containers and all that lie within them."""
+        found = set(tops)
+        for number, node in enumerate(self.nodes):
+            if node.parent in found:
+                found.add(number)
+        return found
+
+    def furniture(self) -> set[int]:
+        """The containers marked as furniture, except those that only wrap the page's content.
+
+        Such a wrapper is a form around all the text, or holds most of it and every article.
+        """
+        lengths, mains = [0] * len(self.nodes), [int(node.is_main) for node in self.nodes]
+        for number, text in self.blocks:
+            lengths[number] += len(text)
+        for number in range(len(self.nodes) - 1, 0, -1):
+            lengths[self.nodes[number].parent] += lengths[number]
+            mains[self.nodes[number].parent] += mains[number]
+        return {
+            number
+            for number, node in enumerate(self.nodes)
+            if node.is_furniture
+            and not (node.label.startswith("form") and lengths[number] == lengths[0])
+            and not (mains[number] == mains[0] > 0 and 2 * lengths[number] > lengths[0])
+        }
+
 
 def read_outline(html: str) -> Outline:
     """The outline of any text. Unclosed elements end with their parent; stray end tags are void."""

@@ -28,5 +28,8 @@ def join_findings(
     findings = materialize(findings)
     allowed = corpus.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
     if allowed and input_bytes(findings) <= MAX_BROADCAST_BYTES:
-        return corpus.join(F.broadcast(findings), list(on), how)
-    return lookup(corpus, findings, on, spread_by, how)
+        joined = corpus.join(F.broadcast(findings), list(on), how)
+    else:
+        joined = lookup(corpus, findings, on, spread_by, how)
+    added = [name for name in joined.columns if name not in corpus.columns]
+    return joined.select(corpus["*"], *added)

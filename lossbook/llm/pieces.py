@@ -154,16 +154,20 @@ def piece_model(pieces: Sequence[tuple[str, float | None]]) -> PieceModel:
     )
 
 
+def default_model_path() -> str:
+    """The standard vocabulary's file in the folder that ``$TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
+
+
 @cache
 def load_piece_model(path: str | None = None) -> PieceModel:
-    """Read a SentencePiece model file, by default the one in the folder ``$TOKENIZER_DIR``.
+    """Read a SentencePiece model file, by default the standard vocabulary.
 
     A unigram file's scores are log probabilities and are used as they are. A BPE file holds whole
     numbers, the order of merges, in their place; its pieces get the log probabilities that Zipf's
     law gives to their ranks in the file.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
-    file = SentencePieceProcessor(model_file=path)
+    file = SentencePieceProcessor(model_file=path or default_model_path())
     is_special = file.is_control, file.is_unknown, file.is_unused, file.is_byte
     ids = range(file.get_piece_size())
     scores = {n: file.get_score(n) for n in ids if not any(test(n) for test in is_special)}

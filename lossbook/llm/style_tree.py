@@ -193,21 +193,5 @@ def _noisy_branches(tree: list[dict], pruning: Pruning) -> list[int]:
 
 
 def _main_text(outline: Outline, noise: list[int]) -> str:
-    """The blocks outside noise and furniture. A wrapper of the page's article is not furniture."""
-    nodes, wrappers = outline.nodes, set()
-    lengths = [0] * len(nodes)
-    for number, text in outline.blocks:
-        lengths[number] += len(text)
-    for number in range(len(nodes) - 1, 0, -1):
-        lengths[nodes[number].parent] += lengths[number]
-    mains = [number for number, node in enumerate(nodes) if node.is_main]
-    number = next((main for main in mains if 4 * lengths[main] >= lengths[0]), 0)
-    while number > 0:
-        wrappers.add(number := nodes[number].parent)
-
-    removed = set(noise)
-    for number, node in enumerate(nodes):
-        is_wrapper = number in wrappers or lengths[number] == lengths[0] and node.label[:4] == "form"
-        if node.parent in removed or (node.is_furniture and not is_wrapper):
-            removed.add(number)
+    removed = outline.branches({*noise, *outline.furniture()})
     return "\n\n".join(text for number, text in outline.blocks if number not in removed)
