@@ -1,5 +1,7 @@
 """Losses that are not reported yet, estimated from how earlier months developed."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,23 +33,29 @@ def reporting_triangle(claims: DataFrame) -> DataFrame:
     )
 
 
-def chain_ladder(triangle: DataFrame, developing_months: int = 12) -> DataFrame:
+def chain_ladder(triangle: DataFrame) -> DataFrame:
     """For each month of loss, the amount still to be reported, as of the triangle's last month.
 
-    A month is expected to grow at each age as all older months together did, and to be complete
-    after ``developing_months``. A step that no month has shown yet adds nothing.
+    A month is expected to grow at each age as the older months together did, for as many ages as
+    they show. Only months that were watched from their start teach that: earlier losses came with
+    the first load, whenever they had been reported. Those still get their estimate, back to the
+    first month without any loss; dates beyond that gap, such as 1900, are placeholders.
     """
-    cells = materialize(triangle)
-    lag, amount, step = F.col("lag_months"), F.col("reported_amount"), F.col("step")
-    now = cells.agg(F.max(month_number("loss_month") + lag)).scalar()
-    aged = cells.withColumn("age_months", now - month_number("loss_month"))
+    cells = materialize(triangle).withColumn("month", month_number("loss_month"))
+    month, lag, amount = F.col("month"), F.col("lag_months"), F.col("reported_amount")
+    # The calendar bounds the months.
+    months, first_load, now = cells.agg(
+        F.collect_set(month), F.zeroifnull(F.min(month + lag)), F.zeroifnull(F.max(month + lag))
+    ).first()
+    book_start = next(start for start in count(first_load, -1) if start - 1 not in months)
+    aged = cells.where(month >= book_start).withColumn("age_months", now - month)
 
-    growth = share(F.sum(amount), F.sum(F.when(lag < step, amount)))
+    step = F.col("step")
     steps = (
-        aged.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(developing_months))))
-        .where(step.between(lag, F.col("age_months")))
+        aged.where(month >= first_load)
+        .withColumn("step", F.explode(F.sequence(lag, "age_months")))
         .groupBy("step")
-        .agg(growth.alias("growth"))
+        .agg(share(F.sum(amount), F.sum(F.when(lag < step, amount))).alias("growth"))
         .dropna()
         .agg(F.sort_array(F.collect_list(F.struct("step", "growth"))))
     )
