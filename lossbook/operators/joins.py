@@ -6,12 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.operators.skew import input_bytes, is_small, key_hash, salted
+from lossbook.operators.skew import broadcast_threshold, input_bytes, is_small, salted
 from lossbook.sources.scratch import materialize
 
-# A Bloom filter has at most 2**22 words of 64 bits, which is enough for some fifty million keys.
-_FILTER_INDEX_BITS = 22
-_LARGEST_FILTERED_BATCH_BYTES = 2**30
+# The stored size of the keys that are broadcast at a time, to pick a batch's rows from a table.
+_KEY_RANGE_BYTES = 2**26
 
 
 def lookup(
@@ -36,8 +35,8 @@ def having_keys_of(
     keys = others.select(key).distinct()
 
     def keep(rows: DataFrame) -> DataFrame:
-        if not is_small(keys) and _is_worth_filtering(rows, others):
-            rows = _bloom_filtered(rows, others, key)
+        if not is_small(keys) and _should_stay_put(rows, others):
+            return _picked(rows, keys, key)
         return lookup(rows, keys, [key], spread_by, "left_semi")
 
     return keep
@@ -54,11 +53,11 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """``table``, or a part of it that holds all that ``rows`` can match.
 
     Spark cannot broadcast the preserved side of an outer or anti join, so each batch would shuffle
-    the whole stored table. Filtering its scan by the batch's keys first avoids that.
+    the whole stored table. Picking the batch's keys from it first avoids that.
     """
-    if not _is_worth_filtering(table, rows):
+    if not _should_stay_put(table, rows):
         return table
-    return materialize(_bloom_filtered(table, rows, key))
+    return _picked(table, rows.select(key).distinct(), key)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -66,24 +65,32 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), parts)
 
 
-def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     """The rows of all parts, each led by a ``label`` column with the name of its part."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
-def _is_worth_filtering(table: DataFrame, batch: DataFrame) -> bool:
-    limit = min(input_bytes(table) / 4, _LARGEST_FILTERED_BATCH_BYTES)
-    return not is_small(table) and input_bytes(batch) <= limit
+def _should_stay_put(table: DataFrame, batch: DataFrame) -> bool:
+    """Whether shuffling the table would cost far more than the batch, and can be avoided."""
+    may_broadcast = broadcast_threshold(table.sparkSession) >= 0
+    return may_broadcast and not is_small(table) and input_bytes(table) > 4 * input_bytes(batch)
 
 
-def _bloom_filtered(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose key is in ``batch``, and a few others, without a shuffle."""
-    hashed = key_hash(batch, [key])
-    index = F.shiftrightunsigned(hashed, 64 - _FILTER_INDEX_BITS)
-    bits = F.lit(0)
-    for start in (0, 6, 12):
-        position = F.shiftright(hashed, start).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
-    words = batch.groupBy(index.alias("_index")).agg(F.bit_or(bits).alias("_word"))
-    passes = (index == F.col("_index")) & (F.col("_word").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), passes, "left_semi")
+def _picked(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` that have one of the ``keys``, stored without shuffling the table.
+
+    Keys are broadcast one range after another. Tables are laid out by key, so each scan skips the
+    files and row groups of the other ranges.
+    """
+    keys = materialize(keys.dropna())
+    ranges = (
+        keys.repartitionByRange(input_bytes(keys) // _KEY_RANGE_BYTES + 1, key)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(key), F.max(key))
+    )
+    parts = [table.limit(0)] if keys.isEmpty() else []
+    for _, first, last in ranges.collect():
+        in_range = F.col(key).between(first, last)
+        wanted = F.broadcast(keys.where(in_range))
+        parts.append(table.where(in_range).join(wanted, key, "left_semi"))
+    return union_all(map(materialize, parts))

@@ -6,7 +6,7 @@ processed; it never affects a result.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.literals import literal
@@ -17,8 +17,6 @@ Step = Callable[[DataFrame], DataFrame]
 _PARTS_PER_TASK = 6
 # Splitting fewer rows than this is not worth a copy of their partner.
 _LEAST_ROWS_PER_PART = 1_000
-# Keys beyond this many of the hottest hold under 0.1% of the rows each, and are processed whole.
-_MOST_HOT_KEYS = 1_000
 # One row in 2**7 is probed.
 _PROBE_BITS = 7
 
@@ -35,8 +33,12 @@ def is_small(rows: DataFrame) -> bool:
     That bounds any plan that does not multiply rows. Spark's own estimate of a join is the
     product of its sides, which says nothing.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def salted(
@@ -81,18 +83,13 @@ def key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
 
 
 def _parts_of_hot_keys(probed: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that need splitting, hottest first, and into how many parts."""
-    least = _LEAST_ROWS_PER_PART >> _PROBE_BITS
-    # The rollup's grand total has a null hash and sorts first.
-    hottest = (
-        probed.select(key_hash(probed, key).alias("key_hash"))
-        .rollup("key_hash")
-        .count()
-        .where(f"count > {least}")
-        .orderBy(F.desc("count"), "key_hash")
-        .limit(_MOST_HOT_KEYS + 1)
-    )
-    sizes = dict(hottest.collect())
+    """The hashes of the keys that fill at least two parts, and how many they fill.
+
+    All rows together make a fixed number of parts per task, which bounds the list.
+    """
     tasks = int(probed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part_size = max(sizes.pop(None, 0) / (tasks * _PARTS_PER_TASK), least)
-    return {value: int(size / part_size) for value, size in sizes.items() if size >= 2 * part_size}
+    sizes = probed.groupBy(key_hash(probed, key).alias("key_hash")).count()
+    even_share = sizes.agg(F.sum("count") / (tasks * _PARTS_PER_TASK)).scalar()
+    part_size = F.greatest(even_share, F.lit(_LEAST_ROWS_PER_PART >> _PROBE_BITS))
+    parts = sizes.select("key_hash", F.floor(F.col("count") / part_size).alias("parts"))
+    return dict(sorted(parts.where("parts >= 2").collect()))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.operators.skew import salted
+from lossbook.operators.skew import is_small, salted
+from lossbook.sources.scratch import materialize
 
 
 def as_of_day(
@@ -19,6 +20,8 @@ def as_of_day(
     """
     entry = F.struct(*(name for name in timeline.columns if name != key))
     entries = timeline.select(key, F.col("from_day").alias(day), entry.alias("_entry"))
+    # The search for hot keys reads the rows once more, so costly ones are computed only once.
+    rows = rows if is_small(rows) else materialize(rows)
     spread, entries, group = salted(rows, entries, [key], spread_by)
     is_row = F.isnull("_entry")
     entries_first = Window.partitionBy(group).orderBy(day, is_row)
