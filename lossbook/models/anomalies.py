@@ -4,13 +4,16 @@ A claim has four aspects. Each is reduced to a few bands and compared with the c
 its context: the amount with those of like premium and rating, and so on. The rarer the band, the
 more bits of surprise; their sum is the claim's score, and the largest says what to look at. The
 model is a table of counts whose size does not grow with the number of claims.
+
+Missing, defaulted and impossible values are faults of the data and not of the claim. An aspect that
+rests on one counts as perfectly ordinary, and is named in ``unknown_aspects`` instead.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.feeds import ACTIVE, RISK_CATEGORIES
-from lossbook.models.predictors import is_even_amount, normalized, reporting_delay
+from lossbook.feeds import ACTIVE, RISK_CATEGORIES, UNKNOWN
+from lossbook.models.predictors import has_real_premium, is_even_amount, normalized, reporting_delay
 from lossbook.operators.joins import lookup
 from lossbook.operators.ranking import with_rank
 from lossbook.sources.scratch import materialize
@@ -26,6 +29,8 @@ ASPECTS = ("amount", "timing", "policy", "customer")
 
 # A context with far fewer claims than this is judged mostly by the frequencies among all claims.
 _TRUSTED_CONTEXT_CLAIMS = 50
+# Claims lapse long before this, so an earlier date of loss is a placeholder.
+_LONGEST_DELAY_DAYS = 3_650
 
 
 def anomaly_scores(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
@@ -35,11 +40,13 @@ def anomaly_scores(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     bits = {aspect: f"{aspect}_surprise" for aspect in ASPECTS}
     for aspect, name in bits.items():
         own = surprises.where(F.col("aspect") == aspect).select("cell", "bits").toDF(aspect, name)
-        claims = lookup(claims, own, [aspect], spread_by="claim_id")
+        ordinary = F.coalesce(name, own.agg(F.min(name)).scalar(), F.lit(0.0))
+        claims = lookup(claims, own, [aspect], spread_by="claim_id").withColumn(name, ordinary)
     reasons = (
-        F.struct(F.col(name).alias("bits"), F.lit(aspect).alias("aspect"))
+        F.when(F.isnotnull(aspect), F.expr(f"struct({name} AS bits, '{aspect}' AS aspect)"))
         for aspect, name in bits.items()
     )
+    unknown = F.array_compact(F.array(*(F.when(F.isnull(aspect), aspect) for aspect in ASPECTS)))
     scored = claims.select(
         "claim_id",
         "policy_id",
@@ -47,6 +54,7 @@ def anomaly_scores(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
         "claim_amount",
         *bits.values(),
         F.greatest(*reasons)["aspect"].alias("main_reason"),
+        F.array_join(unknown, ",").alias("unknown_aspects"),
         sum(map(F.col, bits.values())).alias("anomaly_score"),
     )
     ranked, _ = with_rank(scored, [F.desc("anomaly_score"), "claim_id"])
@@ -56,8 +64,14 @@ def anomaly_scores(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
 def _with_aspects(fact: DataFrame) -> DataFrame:
     """Each claim's identity, and for every aspect the cell of ``context`` and ``band`` it is in."""
     records = fact.groupBy("customer_id").agg(F.count("*").alias("customer_claims"))
-    rating = F.when(normalized("risk_category").isin(*RISK_CATEGORIES), normalized("risk_category"))
-    amount, premium = _doublings(F.col("claim_amount")), _doublings(F.col("premium_amount"))
+    # Silver rates a customer without a rating as medium, and so is an unknown customer here.
+    stated = normalized("risk_category")
+    rating = F.when(stated.isin(*RISK_CATEGORIES), stated).otherwise("MEDIUM")
+    amount = _doublings(F.when(F.col("claim_amount") > 0, F.col("claim_amount")))
+    premium = _doublings(F.when(has_real_premium(), F.col("premium_amount")))
+    days = reporting_delay()
+    delay = _doublings(F.when(days.between(0, _LONGEST_DELAY_DAYS), days))
+    in_force = normalized("policy_status").isin(ACTIVE, UNKNOWN)
     return materialize(
         lookup(fact, records, ["customer_id"], spread_by="claim_id").select(
             "claim_id",
@@ -65,8 +79,8 @@ def _with_aspects(fact: DataFrame) -> DataFrame:
             "customer_id",
             "claim_amount",
             _cell([amount, is_even_amount()], given=[premium, rating]).alias("amount"),
-            _cell([_doublings(reporting_delay())], given=[amount]).alias("timing"),
-            _cell([premium, normalized("policy_status") == ACTIVE], given=[rating]).alias("policy"),
+            _cell([delay], given=[amount]).alias("timing"),
+            _cell([premium, in_force], given=[rating]).alias("policy"),
             _cell([_doublings(F.col("customer_claims"))], given=[rating]).alias("customer"),
         )
     )
@@ -82,17 +96,20 @@ def _surprises(claims: DataFrame) -> DataFrame:
     likelihood = (F.col("count") + _TRUSTED_CONTEXT_CLAIMS * overall) / (
         claims_in("cell.context") + _TRUSTED_CONTEXT_CLAIMS
     )
-    cells = claims.unpivot([], list(ASPECTS), "aspect", "cell").groupBy("aspect", "cell").count()
-    return cells.withColumn("bits", F.log2(1 / likelihood))
+    cells = claims.unpivot([], list(ASPECTS), "aspect", "cell").where(F.isnotnull("cell"))
+    return cells.groupBy("aspect", "cell").count().withColumn("bits", F.log2(1 / likelihood))
 
 
 def _doublings(value: Column) -> Column:
-    """A band that is twice as wide as the one before, mirrored for negative values."""
-    return (F.signum(value) * F.ceil(F.log2(F.abs(value) + 1))).cast("int")
+    """A band that is twice as wide as the one before."""
+    return F.ceil(F.log2(value + 1))
 
 
 def _cell(band: list[Column], given: list[Column]) -> Column:
+    """The labels of a context and a band; null if the band's first part is not known."""
+
     def label(parts: list[Column]) -> Column:
         return F.array_join(F.array(*(part.cast("string") for part in parts)), "/", "?")
 
-    return F.struct(label(given).alias("context"), label(band).alias("band"))
+    cell = F.struct(label(given).alias("context"), label(band).alias("band"))
+    return F.when(band[0].isNotNull(), cell)

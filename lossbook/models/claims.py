@@ -4,7 +4,7 @@ Each scoring function learns from the rows that are not held out, stores its rat
 warehouse, and scores all rows with the stored table.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.feeds import SETTLED
@@ -46,10 +46,14 @@ def frequency_model(warehouse: Warehouse) -> Regression:
     return Regression("poisson", cover() + region() + policy_age(), warehouse.table(FREQUENCY))
 
 
+def verdicts(audits: DataFrame) -> DataFrame:
+    """Each audited claim's ``is_fraud``: true if any audit found fraud, null if none decided."""
+    return audits.groupBy("claim_id").agg(F.bool_or("is_fraud").alias("is_fraud"))
+
+
 def fraud_scores(warehouse: Warehouse, fact: DataFrame, audits: DataFrame) -> DataFrame:
-    """The ``fraud_score`` of fact rows with ``arrived_at``. One finding of fraud makes a fraud."""
-    verdicts = audits.groupBy("claim_id").agg(F.bool_or("is_fraud").alias("is_fraud"))
-    audited = fact.join(verdicts, "claim_id", "left")
+    """The ``fraud_score`` of fact rows with ``arrived_at``."""
+    audited = fact.join(verdicts(audits), "claim_id", "left")
     claims = _split(audited, "claim_id", *_CLAIM_COLUMNS, "arrived_at", "is_fraud")
     model = fraud_model(warehouse)
     model.fit(claims.where(~F.col("held_out") & F.isnotnull("is_fraud")), F.col("is_fraud"))
@@ -57,22 +61,33 @@ def fraud_scores(warehouse: Warehouse, fact: DataFrame, audits: DataFrame) -> Da
     return claims.select("claim_id", "is_fraud", "held_out", score)
 
 
+def learn_settlement(warehouse: Warehouse, fact: DataFrame) -> Column:
+    """Fit and store the settlement model, and return the score that it gives a fact row."""
+    model = settlement_model(warehouse)
+    model.fit(fact.where(~is_held_out("claim_id")), F.col("claim_status") == SETTLED)
+    return model.prediction()
+
+
+def learn_severity(warehouse: Warehouse, fact: DataFrame) -> Column:
+    """Fit and store the severity model, and return the typical amount that it gives a fact row."""
+    model = severity_model(warehouse)
+    examples = fact.where(~is_held_out("claim_id") & (F.col("claim_amount") > 0))
+    model.fit(examples, F.log("claim_amount"))
+    return F.exp(model.prediction())
+
+
 def settlement_scores(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Every claim's ``settle_score``, for routing it to fast or full handling."""
     claims = _split(fact, "claim_id", *_CLAIM_COLUMNS)
-    is_settled = F.col("claim_status") == SETTLED
-    model = settlement_model(warehouse)
-    model.fit(claims.where(~F.col("held_out")), is_settled)
-    score = model.prediction().alias("settle_score")
-    return claims.select("claim_id", is_settled.alias("is_settled"), "held_out", score)
+    is_settled = (F.col("claim_status") == SETTLED).alias("is_settled")
+    score = learn_settlement(warehouse, claims).alias("settle_score")
+    return claims.select("claim_id", is_settled, "held_out", score)
 
 
 def typical_amounts(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Every claim's ``typical_amount`` for its policy, customer and date, as a yardstick."""
     claims = _split(fact, "claim_id", *_CLAIM_COLUMNS)
-    model = severity_model(warehouse)
-    model.fit(claims.where(~F.col("held_out") & (F.col("claim_amount") > 0)), F.log("claim_amount"))
-    typical = F.exp(model.prediction()).alias("typical_amount")
+    typical = learn_severity(warehouse, claims).alias("typical_amount")
     return claims.select("claim_id", "claim_amount", "held_out", typical)
 
 

@@ -55,6 +55,11 @@ def normalized(text: str) -> Column:
     return F.upper(F.trim(text))
 
 
+def has_real_premium() -> Column:
+    """Whether the policy's premium is more than a default or a placeholder."""
+    return F.col("premium_amount") >= _ORDINARY_PREMIUMS[0]
+
+
 def is_even_amount() -> Column:
     """Whether the claim is for a whole number of hundreds, as few invoices are."""
     claimed = F.col("claim_amount")

@@ -3,13 +3,15 @@
 Examples are first summed into rating cells, whose number does not grow with the book, so the data
 is read once and only the cells take part in the passes of reweighted least squares. A fitted model
 is a small rating table that anyone can read, and scoring with it is one column expression.
+
+Every category level gets a coefficient. MLlib's solver is dense and stops at 4,096 of them, so
+here Spark sums the normal equations only for the levels that occur together.
 """
 
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,15 @@ from lossbook.sources.table import Table
 INTERCEPT = "intercept"
 
 _RATING_TABLE = "predictor string, level string, coefficient double"
-# Numeric predictors are logarithms, so the values in one cell lie within about a tenth.
+# Numeric predictors are logarithms, so the values in one band lie within about a tenth.
 _BAND_WIDTH = 0.1
-# The most common category levels get a coefficient. Rarer and new ones count as average.
-_MOST_LEVELS = 500
 # A ridge penalty that steadies rare levels and fades as examples accumulate.
-_PENALTY = 10
+_PENALTY = {"binomial": 2.0, "gaussian": 10.0, "poisson": 10.0}
 # Keeps predictions finite and, on a log scale, above zero.
 _LARGEST_EFFECT = 30.0
+# A longer step can overshoot where the link is curved.
+_LONGEST_STEP = 2.0
+_MOST_PASSES = 25
 
 
 @dataclass(frozen=True)
@@ -40,11 +43,17 @@ class Predictors:
     def __add__(self, other: "Predictors") -> "Predictors":
         return Predictors(self.numbers | other.numbers, self.categories | other.categories)
 
-    def without_nulls(self) -> "Predictors":
-        """Doubles and text, where a missing number is 0 plus a category that says so."""
+    def banded(self) -> "Predictors":
+        """What models are fitted to and score: numbers rounded to their band, and text.
+
+        A missing number is 0 plus a category that says so.
+        """
         gaps = {f"{name}_missing": value.isNull() for name, value in self.numbers.items()}
         return Predictors(
-            {name: F.zeroifnull(value.cast("double")) for name, value in self.numbers.items()},
+            {
+                name: F.zeroifnull(F.rint(value.cast("double") / _BAND_WIDTH) * _BAND_WIDTH)
+                for name, value in self.numbers.items()
+            },
             {
                 name: F.coalesce(value.cast("string"), F.lit("missing"))
                 for name, value in (self.categories | gaps).items()
@@ -65,36 +74,39 @@ class Regression:
 
         If there is nothing to tell apart, the table has only its intercept.
         """
-        inputs = self.predictors.without_nulls()
-        bands = {name: F.rint(x / _BAND_WIDTH) * _BAND_WIDTH for name, x in inputs.numbers.items()}
+        inputs = self.predictors.banded()
+        columns = inputs.numbers | inputs.categories
         cells = materialize(
-            examples.withColumns(bands | inputs.categories | {"label": label.cast("double")})
-            .groupBy(*bands, *inputs.categories)
+            examples.withColumns(columns | {"label": label.cast("double")})
+            .groupBy(*columns)
             .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
         )
-        varying = (F.when(F.min(name) < F.max(name), name) for name in cells.columns)
-        size, overall, varying = cells.agg(
+        size, overall, label_varies, *values = cells.agg(
             F.sum("weight"),
             self._link(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")),
-            F.array(*varying),
+            F.min("label") < F.max("label"),
+            *map(F.collect_set, columns),
         ).first()
 
-        numbers = [name for name in bands if name in varying]
-        levels = _common_levels(cells, [name for name in inputs.categories if name in varying])
-        if "label" in varying and (numbers or levels):
-            rows = self._solve(cells, size, numbers, levels)
-        else:
-            rows = [(INTERCEPT, None, overall if size else 0.0)]
+        terms = [(INTERCEPT, None)]
+        for name, own in zip(columns, values, strict=True):
+            if label_varies and len(own) > 1:
+                levels = [None] if name in inputs.numbers else sorted(own)
+                terms += [(name, level) for level in levels]
+        coefficients = np.append(overall if size else 0.0, np.zeros(len(terms) - 1))
+        if len(terms) > 1:
+            coefficients = self._solve(_with_terms(cells, terms), coefficients)
+        rows = [(*term, value) for term, value in zip(terms, coefficients.tolist(), strict=True)]
         self.table.replace(literal_table(self.table.spark, rows, _RATING_TABLE))
 
     def prediction(self) -> Column:
         """The stored model's expected label, never null, for rows that have its predictors."""
-        inputs = self.predictors.without_nulls()
+        inputs = self.predictors.banded()
         numbers = {INTERCEPT: F.lit(1.0), **inputs.numbers}
         coefficients = defaultdict(dict)
         for predictor, level, coefficient in self.table.read().collect():
             coefficients[predictor][level] = coefficient
-        effect = _bounded(
+        return self._mean(
             sum(
                 numbers[name] * levels[None]
                 if name in numbers
@@ -102,29 +114,44 @@ class Regression:
                 for name, levels in sorted(coefficients.items())
             )
         )
+
+    def _solve(self, cells: DataFrame, coefficients: np.ndarray) -> np.ndarray:
+        """Improve the coefficients by Newton steps, with one Spark job for each."""
+        penalties = np.append(1e-9, np.full(len(coefficients) - 1, _PENALTY[self.family]))
+        for _ in range(_MOST_PASSES):
+            equations = self._normal_equations(cells, coefficients).toArrow()
+            rows, columns, curvatures, slopes = (part.to_numpy() for part in equations.columns)
+            # Every term occurs together with the intercept, term 0, whose value is 1.
+            slope = np.bincount(rows, slopes * (columns == 0)) - penalties * coefficients
+            step = _conjugate_gradients(rows, columns, curvatures, penalties, slope)
+            longest = abs(step).max()
+            if self.family == "gaussian" or longest < 0.01:
+                return coefficients + step
+            coefficients = coefficients + step * min(1, _LONGEST_STEP / longest)
+        return coefficients
+
+    def _normal_equations(self, cells: DataFrame, coefficients: np.ndarray) -> DataFrame:
+        """The log-likelihood's curvature and slope for each pair of terms that share a cell."""
+        known = literal(coefficients.tolist(), "array<double>")
+        effect = F.aggregate("terms", F.lit(0.0), lambda sum_, t: sum_ + known[t["at"]] * t["x"])
+        mean = F.col("mean")
+        variance = {"binomial": mean * (1 - mean), "poisson": mean}.get(self.family, F.lit(1.0))
+        product = F.col("weight") * F.col("row.x") * F.col("column.x")
+        return (
+            cells.withColumn("mean", self._mean(effect))
+            .withColumn("row", F.explode("terms"))
+            .withColumn("column", F.explode("terms"))
+            .groupBy(F.col("row.at").alias("row"), F.col("column.at").alias("column"))
+            .agg(F.sum(product * variance), F.sum(product * (F.col("label") - mean)))
+        )
+
+    def _mean(self, effect: Column) -> Column:
+        """What the model predicts at ``effect``."""
+        effect = F.least(F.greatest(effect, F.lit(-_LARGEST_EFFECT)), F.lit(_LARGEST_EFFECT))
         if self.family == "binomial":
             return 1 / (1 + F.exp(-effect))
         return F.exp(effect) if self.family == "poisson" else effect
 
-    def _solve(
-        self, cells: DataFrame, size: int, numbers: list[str], levels: dict[str, list[str]]
-    ) -> list[tuple]:
-        """The rating table's rows: the intercept, then one for each number and each level."""
-        flags = (_flags(name, values) for name, values in levels.items())
-        features = array_to_vector(F.concat(F.array(*numbers), *flags))
-        learner = GeneralizedLinearRegression(
-            family=self.family, weightCol="weight", regParam=_PENALTY / size, tol=1e-3
-        )
-        design = cells.select(features.alias("features"), "label", "weight").persist()
-        try:
-            fitted = learner.fit(design)
-        finally:
-            design.unpersist()
-        terms = [(name, None) for name in (INTERCEPT, *numbers)]
-        terms += [(name, level) for name, values in levels.items() for level in values]
-        coefficients = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
-        return [(*term, coefficient) for term, coefficient in zip(terms, coefficients, strict=True)]
-
     def _link(self, mean: Column) -> Column:
         """The effect at which the model predicts ``mean``."""
 
@@ -137,30 +164,42 @@ class Regression:
 
 
 def is_held_out(row_id: str) -> Column:
-    """Whether a row is in the fifth that is scored but never learned from, to judge a model by."""
-    return F.col(row_id) % 5 == 0
+    """Whether a row is in the fifth that is scored but never learned from, to judge a model by.
 
+    Those are the ids, numbers or text, that end in 0 or 5.
+    """
+    return F.right(F.col(row_id).cast("string"), F.lit(1)).isin("0", "5")
 
-def _common_levels(cells: DataFrame, categories: list[str]) -> dict[str, list[str]]:
-    if not categories:
-        return {}
-    levels = (
-        cells.unpivot("weight", categories, "predictor", "level")
-        .groupBy("predictor", "level")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "predictor", "level")
-        .limit(_MOST_LEVELS)
-        .groupBy("predictor")
-        .agg(F.sort_array(F.collect_list("level")))
-    )
-    return dict(sorted(levels.collect()))
 
+def _with_terms(cells: DataFrame, terms: list[tuple[str, str | None]]) -> DataFrame:
+    """Add each cell's sparse row of the design: the number ``at`` and value ``x`` of its terms."""
+    numbers = defaultdict(dict)
+    for at, (name, level) in enumerate(terms):
+        numbers[name][level] = at
 
-def _flags(category: str, levels: list[str]) -> Column:
-    """An array with 1 in the place of the row's level and 0 in all others."""
-    known = literal(levels, "array<string>")
-    return F.transform(known, lambda level: (level == F.col(category)).cast("double"))
-
-
-def _bounded(effect: Column) -> Column:
-    return F.least(F.greatest(effect, F.lit(-_LARGEST_EFFECT)), F.lit(_LARGEST_EFFECT))
+    def term(name: str, own: dict) -> Column:
+        if None in own:
+            at, value = F.lit(own[None]), F.lit(1.0) if name == INTERCEPT else F.col(name)
+        else:
+            at, value = literal(own, "map<string,int>")[F.col(name)], F.lit(1.0)
+        return F.struct(at.alias("at"), value.alias("x"))
+
+    return cells.withColumn("terms", F.array(*(term(*entry) for entry in numbers.items())))
+
+
+def _conjugate_gradients(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, ridge: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve a sparse symmetric system, with ``ridge`` added to its diagonal."""
+    diagonal = np.bincount(rows, values * (rows == columns)) + ridge
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    size = first_size = residual @ direction
+    for _ in range(100 + 10 * len(target)):
+        if size <= 1e-28 * first_size:
+            break
+        image = np.bincount(rows, values * direction[columns]) + ridge * direction
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        size, last_size = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / last_size * direction
+    return solution

@@ -1,8 +1,8 @@
 """Segments of customers with like holdings and claim records, found by k-means.
 
 A customer is a point: the logarithms of four totals, standardized, so that a few fleets do not
-claim all the segments. Points are summed on a fine grid first, and k-means iterates over the
-weighted grid cells, whose number does not grow with the customers.
+claim all the segments. Equal points are counted first, and k-means iterates over the distinct
+ones with their weights.
 """
 
 from pyspark.ml.clustering import KMeans
@@ -23,7 +23,6 @@ CENTRES = Dataset(
 )
 
 _CENTRES_SCHEMA = "total string, mean double, scale double, centres array<double>"
-_CELLS_PER_DEVIATION = 10
 
 
 def segmented_customers(warehouse: Warehouse, summary: DataFrame, segments: int = 5) -> DataFrame:
@@ -34,22 +33,20 @@ def segmented_customers(warehouse: Warehouse, summary: DataFrame, segments: int
 
 
 def fit_centres(warehouse: Warehouse, customers: DataFrame, segments: int) -> None:
-    """Replace ``CENTRES``. There are fewer segments only if there are fewer occupied cells."""
+    """Replace ``CENTRES``. There are fewer segments only if there are fewer distinct points."""
     logs = [_log_total(name) for name in TOTALS]
     moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     means = [mean or 0.0 for mean, _ in moments]
     # A constant total leaves only floating-point noise, which must not be scaled up.
     scales = [deviation if (deviation or 0) > 1e-9 else 1.0 for _, deviation in moments]
     point = [(log - mean) / scale for log, mean, scale in zip(logs, means, scales)]
-    cells = materialize(
-        customers.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in point))
-        .agg(F.array(*map(F.avg, point)).alias("point"), F.count("*").alias("weight"))
-        .select("point", "weight")
+    points = materialize(
+        customers.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("weight"))
     )
-    centres = [cell.point for cell in cells.head(segments + 1)] or [[0.0] * len(TOTALS)]
+    centres = [row.point for row in points.head(segments + 1)] or [[0.0] * len(TOTALS)]
     if len(centres) > segments:
         learner = KMeans(k=segments, weightCol="weight", seed=1, maxIter=100, tol=0.01)
-        fitted = learner.fit(cells.withColumn("features", array_to_vector("point")))
+        fitted = learner.fit(points.withColumn("features", array_to_vector("point")))
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
     rows = list(zip(TOTALS, means, scales, map(list, zip(*sorted(centres)))))
     warehouse.table(CENTRES).replace(literal_table(warehouse.spark, rows, _CENTRES_SCHEMA))
