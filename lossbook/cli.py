@@ -10,25 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.analytics import queries as analytics_queries
 from lossbook.feeds import FEEDS
+from lossbook.functions.literals import literal_table
 from lossbook.history import queries as history_queries
 from lossbook.history.customers import update_customer_versions
 from lossbook.history.policies import update_policy_versions
 from lossbook.models import queries as model_queries
+from lossbook.models.referrals import learn_fraud, score_new_claims
 from lossbook.plans import queries as layer_queries
 from lossbook.plans import runs
 from lossbook.plans.bronze import run_bronze
+from lossbook.plans.erasure import erase_customers
 from lossbook.plans.gold import run_gold
 from lossbook.plans.layers import DATASETS, control_totals, run_layers
 from lossbook.plans.maintenance import expire_silver, repair_fact
+from lossbook.plans.privacy import MEMBERSHIPS, as_seen_by, set_memberships
+from lossbook.plans.rollback import withdraw_files
 from lossbook.plans.silver import run_silver
 from lossbook.plans.views import VIEWS
 from lossbook.quality import queries as quality_queries
+from lossbook.quality.arrivals import update_inventory
 from lossbook.quality.column_types import infer_feed_schemas
 from lossbook.quality.files import quarantine_malformed_lines
+from lossbook.quality.typed_load import run_typed_bronze
+from lossbook.reports import REPORTS
 from lossbook.session import build_session, run_together
 from lossbook.sources.catalog import publish
-from lossbook.sources.landing import LandingFolder
-from lossbook.sources.table import Table
+from lossbook.sources.landing import LandingError, LandingFolder
 from lossbook.sources.warehouse import Warehouse
 from lossbook.streaming import queries as stream_queries
 from lossbook.streaming.claim_quality import update_daily_claim_quality
@@ -76,95 +83,153 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     if options.command == "query":
         _output(QUERIES[options.name](spark, options.archive), options)
-    else:
-        _run_on_warehouse(Warehouse(spark, options.warehouse), options)
+        return
+    try:
+        options.handle(Warehouse(spark, options.warehouse, options.prefix), options)
+    except (FileNotFoundError, LandingError) as error:
+        raise SystemExit(str(error)) from error
 
 
-def _run_on_warehouse(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     match options.command:
         case "run":
             run_layers(warehouse, _landing(options), options.strict)
             control_totals(warehouse).show(len(DATASETS), truncate=False)
         case "bronze":
-            run_bronze(warehouse, _landing(options))
+            (run_typed_bronze if options.typed else run_bronze)(warehouse, _landing(options))
         case "silver":
             run_silver(warehouse, strict=options.strict)
         case "gold":
             run_gold(warehouse)
+
+
+def _examine(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    match options.command:
         case "check-files":
-            quarantine_malformed_lines(warehouse, _landing(options))
-            infer_feed_schemas(warehouse, _landing(options))
+            for check in (quarantine_malformed_lines, infer_feed_schemas, update_inventory):
+                check(warehouse, _landing(options))
         case "monitor":
             names = set(options.names or MONITORS)
             run_together(warehouse.spark, (partial(MONITORS[name], warehouse) for name in names))
+        case "learn-fraud":
+            learn_fraud(warehouse, warehouse.spark.read.parquet(options.audits))
+        case "score-fraud":
+            score_new_claims(warehouse)
+    publish(warehouse)
+
+
+def _maintain(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    spark = warehouse.spark
+    match options.command:
         case "repair":
             print(f"Repaired {repair_fact(warehouse).count()} claims.")
         case "expire":
             expire_silver(warehouse, _FEEDS[options.feed], options.before)
+        case "withdraw":
+            files = [(options.feed, path) for path in options.files]
+            files = literal_table(spark, files, "feed string, source_file string")
+            _output(withdraw_files(warehouse, files), options)
+        case "erase":
+            for folder in erase_customers(warehouse, spark.read.parquet(options.requests)):
+                print(f"Still to be deleted: {folder}")
+        case "members":
+            set_memberships(warehouse, spark.read.parquet(options.memberships))
         case "compact":
-            _table(warehouse, options.name).compact()
+            warehouse.named(options.name).compact()
+            publish(warehouse)
         case "superseded":
             for table in warehouse.tables().values():
                 for folder in table.superseded_folders():
                     print(f"{table.path}/{folder}")
         case "publish":
-            print(*publish(warehouse, options.prefix), sep="\n")
-        case "tables":
-            for name, table in warehouse.tables().items():
-                print(f"{table.dataset.layer}/{name}: {table.dataset.description}")
-        case "show":
-            table = _table(warehouse, options.name)
-            view = next((view for view in VIEWS if view.name == options.name), None)
-            _output(view.present(warehouse) if view else table.read(), options)
+            print(*publish(warehouse), sep="\n")
+
+
+def _read(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    if options.command == "tables":
+        for name, table in warehouse.tables().items():
+            print(f"{table.dataset.layer}/{name}: {table.dataset.description}")
+        return
+    if options.command == "report":
+        rows = REPORTS[options.name](warehouse)
+    else:
+        table = warehouse.named(options.name)
+        view = next((view for view in VIEWS if view.name == options.name), None)
+        rows = view.present(warehouse) if view else table.read()
+    if options.reader or warehouse.table(MEMBERSHIPS).version():
+        rows = as_seen_by(warehouse, rows, options.reader)
+    _output(rows, options)
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, landed, strict, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, landed, strict, output, reader = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    stored.add_argument("--prefix", default="lossbook", help="start of the SQL database names")
     landed.add_argument("--landing", required=True, help="folder of the delivered CSV files")
     landed.add_argument("--arrival-log", help="Parquet table of arrival times, for copied files")
+    landed.add_argument("--skip-hidden", action="store_true", help="ignore names led by _ or .")
     strict.add_argument("--strict", action="store_true", help="fail on an unreadable value")
     output.add_argument("--output", help="new folder to write as Parquet, in place of printing")
     output.add_argument("--rows", type=int, default=20, help="number of rows to print")
+    reader.add_argument("--reader", help="whose rights apply, by default the session's user's")
 
     parser = argparse.ArgumentParser(prog="lossbook", description="Motor insurance analytics.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, text: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        return commands.add_parser(name, help=text, description=text, parents=shared)
-
-    command("run", "take new files through all three layers", stored, landed, strict)
-    command("bronze", "load new files", stored, landed)
-    command("silver", "clean new bronze rows", stored, strict)
-    command("gold", "update the star model and refresh the indicators", stored)
-    command("check-files", "quarantine malformed lines and infer column types", stored, landed)
-    monitor = command("monitor", "update history and monitor tables, by default all", stored)
+    def command(
+        handle: Callable, name: str, text: str, *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=text, description=text, parents=(stored, *shared))
+        added.set_defaults(handle=handle)
+        return added
+
+    load = partial(command, _load)
+    load("run", "take new files through all three layers", landed, strict)
+    bronze = load("bronze", "load new files", landed)
+    bronze.add_argument("--typed", action="store_true", help="into tables with inferred types")
+    load("silver", "clean new bronze rows", strict)
+    load("gold", "update the star model and refresh the indicators")
+
+    examine = partial(command, _examine)
+    examine("check-files", "quarantine malformed lines, infer types and digest files", landed)
+    monitor = examine("monitor", "update history and monitor tables, by default all")
     monitor.add_argument("names", nargs="*", choices=MONITORS)
-    command("repair", "complete fact rows whose policy or customer came late", stored)
-    expire = command("expire", "delete a feed's old silver rows", stored)
+    learn = examine("learn-fraud", "fit the fraud model to the stored fact")
+    learn.add_argument("audits", help="Parquet table of claim_id and is_fraud")
+    examine("score-fraud", "score and refer the claims that came since")
+
+    maintain = partial(command, _maintain)
+    maintain("repair", "complete fact rows whose policy or customer came late")
+    expire = maintain("expire", "delete a feed's old silver rows")
     expire.add_argument("feed", choices=_FEEDS)
     expire.add_argument("before", type=_moment, help="time of arrival, UTC by default")
-    command("compact", "rewrite a table as one clustered set of files", stored).add_argument("name")
-    command("superseded", "list the folders that no table needs any more", stored)
-    catalog = command("publish", "register the tables in the catalog", stored)
-    catalog.add_argument("--prefix", default="lossbook", help="start of the database names")
-    command("tables", "list the stored tables", stored)
-    command("show", "print or export a stored table", stored, output).add_argument("name")
-    query = command("query", "run a query over the delivery archive", output)
+    withdraw = maintain("withdraw", "back faulty files out of all three layers", output)
+    withdraw.add_argument("feed", choices=_FEEDS)
+    withdraw.add_argument("files", nargs="+", help="paths below the landing folder")
+    erase = maintain("erase", "erase customers, and list the old folders that must then go")
+    erase.add_argument("requests", help="Parquet table with customer_id")
+    members = maintain("members", "set who may see names and cities")
+    members.add_argument("memberships", help="Parquet table of user_name and group_name")
+    maintain("compact", "rewrite a table as one clustered set of files").add_argument("name")
+    maintain("superseded", "list the folders that no table needs any more")
+    maintain("publish", "enter all stored tables in the catalog")
+
+    read = partial(command, _read)
+    read("tables", "list the stored tables")
+    read("show", "print or export a stored table", output, reader).add_argument("name")
+    report = read("report", "run a report or model over the stored tables", output, reader)
+    report.add_argument("name", choices=REPORTS)
+
+    query = commands.add_parser("query", help="run a query over the archive", parents=[output])
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("--archive", required=True, help="folder of the archived Parquet tables")
     return parser
 
 
 def _landing(options: argparse.Namespace) -> LandingFolder:
-    return LandingFolder(options.landing, options.arrival_log)
-
-
-def _table(warehouse: Warehouse, name: str) -> Table:
-    tables = warehouse.tables()
-    if name not in tables:
-        raise SystemExit(f"There is no table {name} in {warehouse.root}.")
-    return tables[name]
+    return LandingFolder(options.landing, options.arrival_log, skip_hidden=options.skip_hidden)
 
 
 def _moment(text: str) -> datetime:

@@ -22,6 +22,11 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
+def first_whole_day(moment: Column | str) -> Column:
+    """The first UTC day that starts at or after a timestamp."""
+    return F.date_add(utc_date(F.timestamp_micros(F.unix_micros(moment) - 1)), 1)
+
+
 def utc_days_between(start: Column | str, end: Column | str) -> Column:
     """The number of UTC midnights from one timestamp to another."""
     return F.datediff(utc_date(end), utc_date(start))

@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.feeds import SETTLED, arrival_order
-from lossbook.functions.dates import utc_days_between, utc_month
-from lossbook.functions.money import total
+from lossbook.functions.dates import utc_date, utc_days_between, utc_month
+from lossbook.functions.money import CLAIM_TOTAL, total
 from lossbook.operators.sequences import run_starts
+from lossbook.sources.scratch import materialize
+
+OPEN_STATUSES = ("OPEN", "IN_REVIEW")
+BACKLOG_AGES = (30, 90, 365)
 
 
 def status_transitions(deliveries: DataFrame) -> DataFrame:
@@ -68,3 +72,49 @@ def settlement_times(deliveries: DataFrame) -> DataFrame:
             percentile(90).alias("p90_days"),
         )
     )
+
+
+def open_backlog(deliveries: DataFrame) -> DataFrame:
+    """For each month's end, the claims whose latest status is open, and how old they are.
+
+    A claim is first reduced to its last state in each month, so its rows are bounded by the
+    calendar. Claims with the same dates are then counted together before months are filled in.
+    """
+    is_open = F.upper(F.trim("claim_status")).isin(*OPEN_STATUSES)
+    state = F.struct(*arrival_order(deliveries), is_open.alias("is_open"), "claim_amount_clean")
+    in_order = Window.partitionBy("claim_id").orderBy("since")
+    spells = materialize(
+        deliveries.groupBy("claim_id", utc_month("arrived_at").alias("since"))
+        .agg(F.max(state).alias("state"), F.min(utc_date("arrived_at")).alias("first_day"))
+        .select(
+            "since",
+            F.add_months(F.lead("since").over(in_order), -1).alias("until"),
+            F.min("first_day").over(in_order).alias("reported_on"),
+            F.lag("state.is_open", 1, False).over(in_order).alias("was_open"),
+            "state",
+        )
+        .groupBy("since", "until", "reported_on", "was_open", "state.is_open")
+        .agg(F.count("*").alias("claims"), F.sum("state.claim_amount_clean").alias("amount"))
+    )
+    # Every claim's spells reach to the last month, closed ones too, so no month is left out.
+    until = F.coalesce("until", spells.agg(F.max("since")).scalar())
+    steps = F.sequence(F.lit(0), F.months_between("until", "since").cast("int"))
+    is_open, changed = F.col("is_open"), (F.col("step") == 0) & F.expr("is_open != was_open")
+
+    def claims(condition: Column) -> Column:
+        return total(F.when(condition, F.col("claims")))
+
+    age = F.datediff("month_end", "reported_on")
+    return (
+        spells.withColumn("until", until)
+        .withColumn("step", F.explode(steps))
+        .withColumn("month_end", F.last_day(F.add_months("since", "step")))
+        .groupBy("month_end")
+        .agg(
+            claims(is_open).alias("open_claims"),
+            total(F.when(is_open, F.col("amount")), CLAIM_TOTAL).alias("open_amount"),
+            claims(changed & is_open).alias("entered"),
+            claims(changed & ~is_open).alias("exited"),
+            *(claims(is_open & (age > days)).alias(f"over_{days}_days") for days in BACKLOG_AGES),
+        )
+    )

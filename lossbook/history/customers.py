@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.feeds import CUSTOMERS, arrival_order
-from lossbook.functions.dates import utc_date, utc_midnight
+from lossbook.functions.dates import first_whole_day, utc_midnight
 from lossbook.operators.timelines import as_of_day
 from lossbook.operators.versions import Versioning, in_force_at
 from lossbook.plans.bronze import stream_bronze
+from lossbook.plans.silver import without_erased
 from lossbook.plans.star import CUSTOMER_ATTRIBUTES
 from lossbook.sources.table import Dataset
 from lossbook.sources.warehouse import Warehouse
@@ -21,7 +22,12 @@ CUSTOMER_VERSIONS = Dataset(
     "Every name, address and rating that a customer has had, by time of delivery.",
     key=("customer_id", "valid_from"),
 )
-_CHANGE_LOG = Dataset("operations", "customer_changes", "The changes behind customer_versions.")
+CHANGE_LOG = Dataset(
+    "operations",
+    "customer_changes",
+    "The changes behind customer_versions.",
+    cluster_by=("customer_id", "arrived_at"),
+)
 _VERSIONING = Versioning("customer_id", "arrived_at", CUSTOMER_ATTRIBUTES)
 
 
@@ -32,10 +38,11 @@ def customer_versions(deliveries: DataFrame) -> DataFrame:
 
 def update_customer_versions(warehouse: Warehouse) -> None:
     """Merge new bronze customers into ``CUSTOMER_VERSIONS``."""
-    log, history = warehouse.table(_CHANGE_LOG), warehouse.table(CUSTOMER_VERSIONS)
+    log, history = warehouse.table(CHANGE_LOG), warehouse.table(CUSTOMER_VERSIONS)
 
     def merge_batch(deliveries: DataFrame, batch: int) -> None:
-        history.merge(history_changes(deliveries, batch, _VERSIONING, log, history), batch)
+        allowed = without_erased(warehouse, deliveries)
+        history.merge(history_changes(allowed, batch, _VERSIONING, log, history), batch)
 
     deliveries = CUSTOMERS.clean(stream_bronze(warehouse, CUSTOMERS))
     drain(deliveries, warehouse.checkpoint(CUSTOMER_VERSIONS), merge_batch)
@@ -43,11 +50,9 @@ def update_customer_versions(warehouse: Warehouse) -> None:
 
 def customer_at_loss(fact: DataFrame, versions: DataFrame) -> DataFrame:
     """Each claim with the state and rating that its customer had as the day of the loss began."""
-    opened_on = utc_date("valid_from")
-    after_midnight = (F.col("valid_from") > utc_midnight(opened_on)).cast("int")
     # Only versions that last over a midnight can be found, and of those one starts per day at most.
     timeline = (
-        versions.withColumn("from_day", F.date_add(opened_on, after_midnight))
+        versions.withColumn("from_day", first_whole_day("valid_from"))
         .where(in_force_at(utc_midnight("from_day")))
         .select(
             "customer_id",

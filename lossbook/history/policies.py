@@ -23,7 +23,12 @@ UNDATED_CHANGES = Dataset(
     "history", "undated_policy_changes", "Raw policy rows without a readable update time."
 )
 _BEFORE_ALL_DATES = "-0001-01-01"
-_CHANGE_LOG = Dataset("operations", "policy_changes", "The changes behind policy_versions.")
+_CHANGE_LOG = Dataset(
+    "operations",
+    "policy_changes",
+    "The changes behind policy_versions.",
+    cluster_by=("policy_id", "last_updated_clean"),
+)
 _VERSIONING = Versioning(
     "policy_id", "last_updated_clean", ("customer_id", "premium_amount_clean", "status")
 )

@@ -3,9 +3,11 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossbook.feeds import CLAIMS, CUSTOMERS, POLICIES
-from lossbook.history import claims, customers, policies
+from lossbook.functions.dates import utc_date
+from lossbook.history import claims, customers, exposure, policies
 from lossbook.plans.backfill import replay_bronze
 from lossbook.plans.star import archived_fact
 from lossbook.sources.archive import CUTOVER, Archive
@@ -66,3 +68,17 @@ def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_settlement_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month's new claims, how many were settled and how many days that took."""
     return claims.settlement_times(Archive(spark, data_dir).deliveries(CLAIMS))
+
+
+def open_claims_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock of open claims at each month's end: its size, amount, flows and ages."""
+    return claims.open_backlog(Archive(spark, data_dir).deliveries(CLAIMS))
+
+
+def earned_premium_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly exposure and earned premium per rating, against the losses of the same days."""
+    archive = Archive(spark, data_dir)
+    last_day = archive.raw(POLICIES).agg(F.max(utc_date("arrived_at"))).scalar()
+    versions = policies.policy_versions(archive.deliveries(POLICIES))
+    spells = exposure.spells_on_risk(versions, archive.silver(CUSTOMERS), last_day)
+    return exposure.earned_premium(spells, archive.silver(CLAIMS))

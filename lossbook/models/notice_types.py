@@ -1,22 +1,38 @@
-"""The kind of a loss, learned from the words of its notice by naive Bayes in one pass."""
+"""The kind of a loss, learned from the words of its notice by naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+The model is two tables of counts, and scoring joins a notice's words to them. So every word takes
+part, however rare, and no vocabulary has to fit into one machine.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.feeds import UNKNOWN
 from lossbook.models.predictors import normalized
 from lossbook.models.regression import is_held_out
+from lossbook.operators.joins import lookup
 from lossbook.sources.scratch import materialize
+from lossbook.sources.table import Dataset
+from lossbook.sources.warehouse import Warehouse
+
+WORD_EVIDENCE = Dataset(
+    "models",
+    "notice_word_evidence",
+    "For each word, how much it adds to the log-likelihood of each kind of loss that has it.",
+    key=("word",),
+)
+TYPE_PRIORS = Dataset(
+    "models",
+    "notice_type_priors",
+    "For each kind of loss, its log prior and the log-likelihood of a word that it never had.",
+)
 
-# Words in a smaller share of the notices, mostly place names, add more noise than evidence.
-_MIN_SHARE = 0.002
+# Added to every count, so that nothing is impossible.
+_SMOOTHING = 1.0
 
 
-def predicted_types(notices: DataFrame, path: str) -> DataFrame:
-    """Every silver notice's known and predicted type. The model is stored in the new ``path``."""
+def predicted_types(warehouse: Warehouse, notices: DataFrame) -> DataFrame:
+    """Store a model, and return every silver notice's known and predicted type."""
     kind = normalized("event_type")
     typed = materialize(
         notices.select(
@@ -26,34 +42,54 @@ def predicted_types(notices: DataFrame, path: str) -> DataFrame:
             "description",
         )
     )
-    fit(typed.where(~F.col("held_out") & F.isnotnull("known_type")), path)
-    return score(typed, path).drop("description")
+    fit(warehouse, typed.where(~F.col("held_out") & F.isnotnull("known_type")))
+    return typed.drop("description").join(score(warehouse, typed), "event_id")
 
 
-def fit(examples: DataFrame, path: str) -> None:
-    """Learn ``known_type`` from ``description``. Without examples, the model predicts null."""
-    indexer = StringIndexer(inputCol="known_type", outputCol="label").fit(examples)
-    if indexer.labels:
-        stages = [
-            CountVectorizer(inputCol="words", outputCol="features", minDF=_MIN_SHARE, binary=True),
-            NaiveBayes(),
-            IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
-        ]
-    else:
-        statement = "SELECT *, CAST(NULL AS STRING) AS predicted_type FROM __THIS__"
-        stages = [SQLTransformer(statement=statement)]
-    Pipeline(stages=stages).fit(_with_words(indexer.transform(examples))).save(path)
+def fit(warehouse: Warehouse, examples: DataFrame) -> None:
+    """Learn ``known_type`` from ``description``, and replace the two stored tables."""
+    evidence = F.struct("known_type", F.log1p(F.col("count") / _SMOOTHING))
+    words = warehouse.table(WORD_EVIDENCE).replace(
+        examples.select("known_type", F.explode(_words()).alias("word"))
+        .groupBy("word", "known_type")
+        .count()
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(evidence)).alias("evidence"))
+    )
+    unseen = _SMOOTHING / (F.sum(F.size(_words())) + _SMOOTHING * words.count())
+    warehouse.table(TYPE_PRIORS).replace(
+        examples.groupBy("known_type").agg(
+            F.log(F.count("*") + _SMOOTHING).alias("prior"), F.log(unseen).alias("per_word")
+        )
+    )
 
 
-def score(notices: DataFrame, path: str) -> DataFrame:
-    """Add the ``predicted_type`` that the model in ``path`` gives each ``description``."""
-    scored = PipelineModel.load(path).transform(_with_words(notices))
-    return scored.select(*notices.columns, "predicted_type")
+def score(warehouse: Warehouse, notices: DataFrame) -> DataFrame:
+    """Each ``event_id`` with the stored model's ``predicted_type``; null if it is empty."""
+    words = notices.select("event_id", F.explode(_words()).alias("word"))
+    kinds = warehouse.read(TYPE_PRIORS).agg(F.collect_list(F.struct("*"))).scalar()
+
+    def likelihood(kind: Column) -> Column:
+        def add(so_far: Column, evidence: Column) -> Column:
+            return so_far + kind["per_word"] + F.zeroifnull(evidence[kind["known_type"]])
+
+        # Rounding keeps the order in which the words arrive from deciding a tie.
+        summed = F.round(F.aggregate("evidence", kind["prior"], add), 6)
+        return F.struct(summed.alias("likelihood"), kind["known_type"].alias("type"))
+
+    best = F.array_max(F.transform("kinds", likelihood))["type"]
+    return (
+        lookup(words, warehouse.read(WORD_EVIDENCE), ["word"], spread_by="event_id")
+        .groupBy("event_id")
+        .agg(F.collect_list("evidence").alias("evidence"))
+        .withColumn("kinds", kinds)
+        .select("event_id", best.alias("predicted_type"))
+    )
 
 
-def _with_words(notices: DataFrame) -> DataFrame:
+def _words() -> Column:
     # Going through both cases also unites letters that have two forms in one of them.
     text = F.upper(F.lower("description"))
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    # An end mark gives even blank descriptions a word, so the vocabulary is never empty.
-    return notices.withColumn("words", F.array_append(words, "."))
+    # An end mark gives even blank descriptions a word.
+    return F.array_append(F.array_distinct(words), ".")

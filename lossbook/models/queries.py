@@ -1,13 +1,18 @@
 """The models, fitted to and scoring the archive in ``data_dir``."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossbook.analytics.queries import customer_summary_masked
 from lossbook.feeds import CLAIMS, CUSTOMERS, FNOL, POLICIES
-from lossbook.models import anomalies, claims, notice_types, segments
-from lossbook.plans.star import archived_fact, policies_with_owners
-from lossbook.sources.archive import Archive
-from lossbook.sources.scratch import new_folder
+from lossbook.models import anomalies, claims, notice_types, referrals, segments, triage
+from lossbook.plans.backfill import replay_bronze, restore_landing
+from lossbook.plans.layers import run_layers
+from lossbook.plans.silver import run_silver
+from lossbook.plans.star import FACT_FEEDS, archived_fact, policies_with_owners, update_fact
+from lossbook.sources.archive import CUTOVER, Archive
 from lossbook.sources.warehouse import Warehouse
 
 
@@ -46,10 +51,32 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def fnol_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of loss that each notice's description suggests."""
     notices = Archive(spark, data_dir).silver(FNOL)
-    return notice_types.predicted_types(notices, new_folder(spark, "model"))
+    return notice_types.predicted_types(Warehouse.scratch(spark), notices)
 
 
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All claims ranked by how unusual their amount, timing, policy and customer are together."""
     fact = archived_fact(Archive(spark, data_dir), "arrived_at")
     return anomalies.anomaly_scores(Warehouse.scratch(spark), fact)
+
+
+def stream_fraud_scoring(
+    spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER
+) -> DataFrame:
+    """Learn from what was known at ``cutover``, then score and refer the claims that come later."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
+    audits = archive.table("claim_audits")
+    for run_no in replay_bronze(archive, warehouse, FACT_FEEDS, cutover):
+        run_silver(warehouse, FACT_FEEDS)
+        update_fact(warehouse)
+        if run_no == 1:
+            referrals.learn_fraud(warehouse, audits.where(F.col("audit_date") < cutover.date()))
+    referrals.score_new_claims(warehouse)
+    return warehouse.read(referrals.REFERRALS).join(claims.verdicts(audits), "claim_id", "left")
+
+
+def run_claim_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived files, and return the warning signs and scores of every stored claim."""
+    warehouse = Warehouse.scratch(spark)
+    run_layers(warehouse, restore_landing(Archive(spark, data_dir)))
+    return triage.refresh_triage(warehouse)

@@ -4,26 +4,30 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from lossbook.feeds import Feed
 from lossbook.plans.bronze import bronze_dataset
-from lossbook.plans.silver import clean_stream
-from lossbook.plans.star import FACT_CLAIMS, archived_fact
+from lossbook.plans.silver import SILVER_JOB, clean_stream
+from lossbook.plans.star import FACT_FEEDS, update_fact
 from lossbook.session import run_together
 from lossbook.sources.archive import Archive, new_landing_folder, periods_around, restore_files
-from lossbook.sources.landing import LandingFolder
+from lossbook.sources.landing import LandingFolder, feeds_taking
 from lossbook.sources.warehouse import Warehouse
 
 
-def restore_landing(archive: Archive) -> LandingFolder:
-    """A new landing folder with all archived files."""
-    landing = new_landing_folder(archive.spark)
-    restore_files(archive.table("landing_files"), landing)
+def restore_landing(archive: Archive, feed: Feed | None = None) -> LandingFolder:
+    """A new landing folder with all archived files, or only those that ``feed`` takes."""
+    landing, files = new_landing_folder(archive.spark), archive.files()
+    if feed:
+        files = files.where(F.array_contains(feeds_taking(F.col("file_path")), feed.name))
+    restore_files(files, landing)
     return landing
 
 
 def replay_landing(archive: Archive, landing: LandingFolder, cutover: datetime) -> Iterator[int]:
     """Restore the files from before ``cutover`` and then the rest, yielding 1 and 2 in turn."""
-    files = archive.table("landing_files")
+    files = archive.files()
     for number, period in enumerate(periods_around(cutover), start=1):
         restore_files(files.where(period), landing)
         yield number
@@ -41,13 +45,15 @@ def replay_bronze(
 
 def backfill_silver(archive: Archive, warehouse: Warehouse, feeds: Sequence[Feed]) -> None:
     """Stream the feeds' archived rows straight into silver."""
-    jobs = (partial(clean_stream, warehouse, feed, archive.stream(feed)) for feed in feeds)
-    run_together(warehouse.spark, jobs)
 
+    def clean_feed(feed: Feed, run_no: int) -> None:
+        clean_stream(warehouse, feed, archive.stream(feed), run_no)
 
-def backfill_fact(archive: Archive, warehouse: Warehouse) -> None:
-    """Store the complete fact in one batch job, without the layers below it.
+    with warehouse.run(SILVER_JOB) as run_no:
+        run_together(warehouse.spark, (partial(clean_feed, feed, run_no) for feed in feeds))
 
-    Refreshing the indicators reads all of it, so clustering is left to a later ``compact``.
-    """
-    warehouse.table(FACT_CLAIMS).replace(archived_fact(archive), cluster=False)
+
+def backfill_fact(archive: Archive, warehouse: Warehouse) -> None:
+    """Stream the archived claims, policies and customers through silver into the fact."""
+    backfill_silver(archive, warehouse, FACT_FEEDS)
+    update_fact(warehouse)

@@ -1,13 +1,15 @@
 """Bronze: every delivered line as text, loaded once, in tables whose columns can grow."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.feeds import FEEDS, Feed, arrival_order
+from lossbook.operators.joins import lookup
 from lossbook.session import run_together
+from lossbook.sources.catalog import publish
 from lossbook.sources.landing import LandingFolder
 from lossbook.sources.table import Dataset
 from lossbook.sources.warehouse import Warehouse
@@ -15,37 +17,75 @@ from lossbook.streaming.batches import drain
 
 
 def bronze_dataset(feed: Feed) -> Dataset:
-    """The table of a feed's delivered lines."""
+    """The table of a feed's delivered lines, which are added and withdrawn by whole files."""
     description = f"Lines of the {feed.name} files as delivered, repeats and keyless ones included."
-    return Dataset("bronze", f"bronze_{feed.name}", description)
+    return Dataset("bronze", f"bronze_{feed.name}", description, key=("source_file",))
 
 
 def header_log(feed: Feed) -> Dataset:
     """The table of the headers that a feed's files had."""
-    description = f"The header and arrival time of each loaded {feed.name} file."
+    description = f"The header, landing time and arrival time of each loaded {feed.name} file."
     return Dataset("operations", f"{feed.name}_headers", description)
 
 
-def run_bronze(warehouse: Warehouse, landing: LandingFolder, feeds: Iterable[Feed] = FEEDS) -> None:
+def withdrawn_files(feed: Feed) -> Dataset:
+    """The table of the files that were backed out of a feed."""
+    description = f"The files that were withdrawn from {feed.name}."
+    return Dataset("operations", f"{feed.name}_withdrawn_files", description)
+
+
+def run_bronze(warehouse: Warehouse, landing: LandingFolder, feeds: Sequence[Feed] = FEEDS) -> None:
     """Load the files that have landed since the last run."""
     run_together(warehouse.spark, (partial(load_files, warehouse, landing, feed) for feed in feeds))
+    publish(warehouse, map(bronze_dataset, feeds))
 
 
 def load_files(warehouse: Warehouse, landing: LandingFolder, feed: Feed) -> None:
-    """Append one feed's new files to its bronze table, which gains any new header name."""
-
-    def load_batch(lines: DataFrame, batch: int) -> None:
-        with landing.open_batch(lines) as files:
-            outputs = {bronze_dataset(feed): files.records(), header_log(feed): files.headers()}
+    """Append one feed's new files to its bronze table, which gains any new header name.
+
+    A file's time can lie before that of files which an earlier run has loaded, and which silver has
+    already taken for first deliveries. Such a file arrives just after them, so that loading step
+    by step and rebuilding from bronze agree. ``backdated_files`` lists these cases.
+    """
+    headers = warehouse.table(header_log(feed))
+
+    def after_earlier_runs(run_no: int) -> Column | None:
+        if run_no == 1:
+            return None
+        earlier = headers.read().where(F.col("run_no") < run_no)
+        latest = earlier.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+        return None if latest is None else F.timestamp_micros(F.lit(latest + 1))
+
+    def load_batch(run_no: int, lines: DataFrame, batch: int) -> None:
+        with landing.open_batch(lines, after_earlier_runs(run_no)) as files:
+            logged = files.headers().withColumn("run_no", F.lit(run_no))
+            outputs = {bronze_dataset(feed): files.records(), header_log(feed): logged}
             warehouse.append_together(outputs, batch)
 
     lines = landing.stream_lines(warehouse.spark, [feed])
-    drain(lines, warehouse.checkpoint(bronze_dataset(feed)), load_batch)
+    with warehouse.run(bronze_dataset(feed).name) as run_no:
+        drain(lines, warehouse.checkpoint(bronze_dataset(feed)), partial(load_batch, run_no))
+
+
+def backdated_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The files whose own time, ``landed_at``, was too early to be their ``arrived_at``."""
+    return warehouse.read(header_log(feed)).where("landed_at < arrived_at").drop("header")
+
+
+def read_bronze(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """A feed's stored bronze rows, with the columns that cleaning reads."""
+    return _cleanable(warehouse.read(bronze_dataset(feed)), feed)
 
 
 def stream_bronze(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """A feed's bronze rows as a stream of the columns that cleaning reads."""
-    rows = warehouse.table(bronze_dataset(feed)).read_stream()
+    """The rows of ``read_bronze`` as a stream."""
+    rows = _cleanable(warehouse.table(bronze_dataset(feed)).read_stream(), feed)
+    if (withdrawn := warehouse.table(withdrawn_files(feed))).version():
+        return lookup(rows, withdrawn.read(), ["source_file"], None, "left_anti")
+    return rows
+
+
+def _cleanable(rows: DataFrame, feed: Feed) -> DataFrame:
     return with_exactly(rows, [*feed.raw_columns, *arrival_order(rows)])
 
 

@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.feeds import Feed
+from lossbook.feeds import CLAIMS, CUSTOMERS, Feed
 from lossbook.functions.money import CLAIM_TOTAL
+from lossbook.operators.joins import lookup, narrowed, union_labelled
 from lossbook.plans.silver import silver_dataset
-from lossbook.plans.star import FACT_CLAIMS, enrich_from_silver
+from lossbook.plans.star import FACT_CLAIMS, OWNER_ATTRIBUTES, enrich_from_silver, owner_attributes
+from lossbook.sources.catalog import publish
 from lossbook.sources.scratch import materialize
 from lossbook.sources.table import DELETED
 from lossbook.sources.warehouse import Warehouse
@@ -18,27 +20,27 @@ def repair_fact(warehouse: Warehouse) -> DataFrame:
     """Upsert the fact rows whose policy or customer has arrived since they were stored.
 
     Returns the repaired rows, with ``was_missing`` saying which of the two it was. Only incomplete
-    rows are enriched again, and only those that gain something are written.
+    rows are looked up again, and only those that gain something are written. A row that knows its
+    customer's id no longer needs its policy, which silver may have expired.
     """
     # Silver fills both columns, so each is null only if its lookup found nothing.
     has_policy, has_customer = F.isnotnull("customer_id"), F.isnotnull("risk_category")
     fact = warehouse.table(FACT_CLAIMS)
-    incomplete = materialize(
-        fact.read()
-        .where(~has_customer)
-        .select(
-            "claim_id",
-            "policy_id",
-            F.col("claim_amount").alias("claim_amount_clean"),
-            "claim_status",
-            F.col("claim_date").alias("claim_date_clean"),
-            F.when(has_policy, "customer").otherwise("policy").alias("was_missing"),
-        )
-    )
-    gaps = incomplete.select("claim_id", "was_missing")
-    enriched = enrich_from_silver(warehouse, incomplete).join(gaps, "claim_id")
-    gained = has_customer | (has_policy & (F.col("was_missing") == "policy"))
-    return fact.merge(enriched.where(gained).drop("was_missing")).join(gaps, "claim_id")
+    incomplete = materialize(fact.read().where(~has_customer))
+    as_in_silver = {field.raw: field.name for field in CLAIMS.fields}
+    uncovered = incomplete.where(~has_policy).withColumnsRenamed(as_in_silver)
+    ownerless = incomplete.where(has_policy).drop(*OWNER_ATTRIBUTES)
+    customers = narrowed(warehouse.read(silver_dataset(CUSTOMERS)), ownerless, "customer_id")
+    found = {
+        "policy": enrich_from_silver(warehouse, uncovered.select(CLAIMS.clean_columns)),
+        "customer": lookup(
+            ownerless, owner_attributes(customers), ["customer_id"], "claim_id", "inner"
+        ),
+    }
+    repaired = materialize(union_labelled("was_missing", found).where(has_policy))
+    fact.merge(repaired.drop("was_missing"))
+    publish(warehouse, [FACT_CLAIMS])
+    return repaired
 
 
 def expire_silver(warehouse: Warehouse, feed: Feed, arrived_before: datetime) -> None:
@@ -46,6 +48,7 @@ def expire_silver(warehouse: Warehouse, feed: Feed, arrived_before: datetime) ->
     silver = warehouse.table(silver_dataset(feed))
     old = silver.read().where(F.col("arrived_at") < F.lit(arrived_before))
     silver.merge(old.select(feed.key, F.lit(True).alias(DELETED)))
+    publish(warehouse, [silver.dataset])
 
 
 def fact_layout(stored_fact: DataFrame) -> DataFrame:

@@ -94,8 +94,8 @@ def dim_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims fact, streamed from silver once all policies and customers are there."""
-    warehouse = _with_silver(spark, data_dir, *star.FACT_FEEDS)
-    star.update_fact(warehouse)
+    warehouse = Warehouse.scratch(spark)
+    backfill_fact(Archive(spark, data_dir), warehouse)
     return warehouse.read(star.FACT_CLAIMS)
 
 
@@ -181,7 +181,7 @@ def mask_by_group_membership(
 
 def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    load_files(warehouse, restore_landing(Archive(spark, data_dir)), feed)
+    load_files(warehouse, restore_landing(Archive(spark, data_dir), feed), feed)
     columns = [*feed.raw_columns, *feed.extra_columns, "source_file"]
     return with_exactly(warehouse.read(bronze_dataset(feed)), columns)
 

@@ -5,23 +5,36 @@ in executor state. Here the earliest row wins, and the keys live in a one-column
 which never forgets one, even when its silver row has been deleted.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.feeds import FEEDS, Feed
-from lossbook.operators.joins import without_keys
+from lossbook.feeds import CUSTOMERS, FEEDS, Feed
+from lossbook.functions.literals import literal_table
+from lossbook.operators.joins import lookup, union_labelled, without_keys
 from lossbook.plans.bronze import stream_bronze
 from lossbook.quality.rules import reject_unreadable, rule_counts
 from lossbook.session import run_together
+from lossbook.sources.catalog import publish
 from lossbook.sources.table import Dataset
 from lossbook.sources.warehouse import Warehouse
 from lossbook.streaming.batches import drain
 
 PROCESSED_AT = "ingestion_timestamp"
+SILVER_JOB = "silver"
+
+ERASED_CUSTOMERS = Dataset(
+    "operations",
+    "erased_customers",
+    "The ids of the customers who were erased, and how many rows that took.",
+    key=("customer_id",),
+)
+BLOCKED_DELIVERIES = Dataset(
+    "operations", "blocked_deliveries", "How many rows of each erased customer a batch held back."
+)
 
 
 def silver_dataset(feed: Feed) -> Dataset:
@@ -32,7 +45,8 @@ def silver_dataset(feed: Feed) -> Dataset:
 
 def key_ledger(feed: Feed) -> Dataset:
     """The table of the keys that silver has taken."""
-    return Dataset("operations", f"{feed.name}_keys", f"Every {feed.key} that silver has taken.")
+    description = f"Every {feed.key} that silver has taken."
+    return Dataset("operations", f"{feed.name}_keys", description, (feed.key,), (feed.key,))
 
 
 def cleaning_log(feed: Feed) -> Dataset:
@@ -48,19 +62,32 @@ def published(silver: DataFrame, feed: Feed) -> DataFrame:
 
 def stream_silver(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """A feed's silver rows as a stream."""
-    return warehouse.table(silver_dataset(feed)).read_stream()
+    return warehouse.table(silver_dataset(feed)).read_stream(files_may_expire=True)
+
 
+def without_erased(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+    """A batch of delivered customer rows without those of customers who were erased."""
+    erased = warehouse.table(ERASED_CUSTOMERS)
+    if not erased.version():
+        return customers
+    ids = erased.read().select("customer_id")
+    return lookup(customers, ids, ["customer_id"], "line_id", "left_anti")
 
-def run_silver(warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS, strict: bool = False) -> None:
+
+def run_silver(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, strict: bool = False) -> None:
     """Clean the bronze rows that are new since the last run."""
 
-    def clean_feed(feed: Feed) -> None:
-        clean_stream(warehouse, feed, stream_bronze(warehouse, feed), strict)
+    def clean_feed(feed: Feed, run_no: int) -> None:
+        clean_stream(warehouse, feed, stream_bronze(warehouse, feed), run_no, strict)
 
-    run_together(warehouse.spark, (partial(clean_feed, feed) for feed in feeds))
+    with warehouse.run(SILVER_JOB) as run_no:
+        run_together(warehouse.spark, (partial(clean_feed, feed, run_no) for feed in feeds))
+    publish(warehouse, map(silver_dataset, feeds))
 
 
-def clean_stream(warehouse: Warehouse, feed: Feed, raw: DataFrame, strict: bool = False) -> None:
+def clean_stream(
+    warehouse: Warehouse, feed: Feed, raw: DataFrame, run_no: int, strict: bool = False
+) -> None:
     """Append the new keys of a raw stream to the feed's silver table.
 
     Unreadable values become defaults. If ``strict``, they fail the batch before it is stored.
@@ -69,20 +96,48 @@ def clean_stream(warehouse: Warehouse, feed: Feed, raw: DataFrame, strict: bool
     def clean_batch(rows: DataFrame, batch: int) -> None:
         taken = warehouse.table(key_ledger(feed)).read_before(batch)
         admitted = without_keys(feed.first_deliveries(rows), taken, feed.key)
+        if feed is CUSTOMERS:
+            admitted = without_erased(warehouse, admitted)
+            _log_blocked(warehouse, rows, batch)
         if strict:
             reject_unreadable(feed, admitted)
         cleaned = feed.clean(admitted, F.current_timestamp().alias(PROCESSED_AT))
-        added = warehouse.table(silver_dataset(feed)).append(cleaned, batch)
+        by_key = cleaned.sortWithinPartitions(feed.key)
+        added = warehouse.table(silver_dataset(feed)).append(by_key, batch)
         outputs = {
             key_ledger(feed): added.select(feed.key),
-            cleaning_log(feed): _account(feed, rows, added, batch),
+            cleaning_log(feed): _account(feed, rows, added).withColumn("run_no", F.lit(run_no)),
         }
         warehouse.append_together(outputs, batch)
 
     drain(raw, warehouse.checkpoint(silver_dataset(feed)), clean_batch)
 
 
-def _account(feed: Feed, raw: DataFrame, added: DataFrame, batch: int) -> DataFrame:
+def rule_results_by_run(warehouse: Warehouse) -> DataFrame:
+    """Every rule's passes and failures among the rows that each run added; 0 if it added none."""
+    logs = {silver_dataset(feed).name: warehouse.read(cleaning_log(feed)) for feed in FEEDS}
+    logged = union_labelled("dataset", logs).select("dataset", "run_no", F.inline("rules"))
+    zeros = [
+        (silver_dataset(feed).name, run_no, rule.name, 0, 0)
+        for run_no in range(1, warehouse.finished_runs(SILVER_JOB) + 1)
+        for feed in FEEDS
+        for rule in feed.rules
+    ]
+    return (
+        logged.union(literal_table(warehouse.spark, zeros, logged.schema.toDDL()))
+        .groupBy("dataset", "run_no", "rule")
+        .agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
+    )
+
+
+def _log_blocked(warehouse: Warehouse, customers: DataFrame, batch: int) -> None:
+    if (erased := warehouse.table(ERASED_CUSTOMERS)).version():
+        counts = customers.groupBy("customer_id").agg(F.count("*").alias("deliveries_blocked"))
+        blocked = lookup(counts, erased.read(), ["customer_id"], None, "left_semi")
+        warehouse.table(BLOCKED_DELIVERIES).append(blocked, batch)
+
+
+def _account(feed: Feed, raw: DataFrame, added: DataFrame) -> DataFrame:
     """Count from the data itself: observed metrics count twice when a lost stage is run again."""
     all_pass = reduce(and_, (rule.passes() for rule in feed.rules))
     read = raw.agg(
@@ -96,5 +151,5 @@ def _account(feed: Feed, raw: DataFrame, added: DataFrame, batch: int) -> DataFr
     halves = read.unionByName(stored, allowMissingColumns=True)
     repeated = F.col("rows_read") - F.col("rows_keyless") - F.col("rows_added")
     return halves.agg(*(F.max(name).alias(name) for name in halves.columns)).withColumns(
-        {"rows_repeated": repeated, "batch": F.lit(batch), "logged_at": F.current_timestamp()}
+        {"rows_repeated": repeated, "logged_at": F.current_timestamp()}
     )

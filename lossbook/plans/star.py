@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.feeds import CLAIMS, CUSTOMERS, POLICIES, VEHICLES, Feed
+from lossbook.feeds import CLAIMS, CUSTOMERS, POLICIES, VEHICLES, Feed, arrival_order
 from lossbook.operators.joins import lookup, narrowed
+from lossbook.operators.skew import is_small
 from lossbook.operators.versions import Versioning
 from lossbook.plans.silver import PROCESSED_AT, published, silver_dataset, stream_silver
 from lossbook.sources.archive import Archive
+from lossbook.sources.scratch import materialize
 from lossbook.sources.table import Dataset
 from lossbook.sources.warehouse import Warehouse
 from lossbook.streaming.batches import drain, history_changes
@@ -25,15 +27,9 @@ DIMENSIONS = {
 }
 
 FACT_FEEDS = (CLAIMS, POLICIES, CUSTOMERS)
-# The columns that a fact row takes from its policy and customer.
-COVER_ATTRIBUTES = (
-    "premium_amount",
-    "policy_status",
-    "risk_category",
-    "customer_name",
-    "city",
-    "customer_state",
-)
+# The columns that a fact row takes from its customer, and from its policy and customer together.
+OWNER_ATTRIBUTES = ("risk_category", "customer_name", "city", "customer_state")
+COVER_ATTRIBUTES = ("premium_amount", "policy_status", *OWNER_ATTRIBUTES)
 FACT_CLAIMS = Dataset(
     "gold",
     "fact_claims",
@@ -49,24 +45,32 @@ CUSTOMER_HISTORY = Dataset(
     "Versions of each silver customer's name, address and rating, by processing time.",
     key=("customer_id", "valid_from"),
 )
-_CUSTOMER_CHANGES = Dataset(
-    "operations", "silver_customer_changes", "The changes behind gold_customer_history_scd2."
+CUSTOMER_CHANGES = Dataset(
+    "operations",
+    "silver_customer_changes",
+    "The changes behind gold_customer_history_scd2.",
+    key=("customer_id",),
 )
+_VERSIONING = Versioning("customer_id", PROCESSED_AT, CUSTOMER_ATTRIBUTES)
 
 
-def policies_with_owners(policies: DataFrame, customers: DataFrame) -> DataFrame:
-    """Silver policies with their owners' attributes, under the names that the fact gives them."""
-    owners = customers.select(
+def owner_attributes(customers: DataFrame) -> DataFrame:
+    """Silver customers under the column names that the fact gives them."""
+    return customers.select(
         "customer_id",
         "risk_category",
         F.col("name_clean").alias("customer_name"),
         F.col("city_clean").alias("city"),
         F.col("state_clean").alias("customer_state"),
     )
+
+
+def policies_with_owners(policies: DataFrame, customers: DataFrame) -> DataFrame:
+    """Silver policies with their owners' attributes, under the names that the fact gives them."""
     terms = policies.select(POLICIES.clean_columns).withColumnsRenamed(
         {"premium_amount_clean": "premium_amount", "status": "policy_status"}
     )
-    return lookup(terms, owners, ["customer_id"], spread_by="policy_id")
+    return lookup(terms, owner_attributes(customers), ["customer_id"], spread_by="policy_id")
 
 
 def enrich_claims(
@@ -104,34 +108,51 @@ def enrich_from_silver(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
     return enrich_claims(claims, policies, customers)
 
 
+def with_arrival(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """Stored fact rows with their claims' ``arrived_at``, null where silver has expired it."""
+    claims = warehouse.read(silver_dataset(CLAIMS)).select("claim_id", "arrived_at")
+    return fact.join(narrowed(claims, fact, "claim_id"), "claim_id", "left")
+
+
 def update_dimension(warehouse: Warehouse, feed: Feed) -> None:
     """Append a feed's new silver rows to its dimension."""
     dimension = DIMENSIONS[feed]
-    rows = published(stream_silver(warehouse, feed), feed)
-    drain(rows, warehouse.checkpoint(dimension), warehouse.table(dimension).append)
+
+    def append_batch(rows: DataFrame, batch: int) -> None:
+        warehouse.table(dimension).append(published(rows, feed), batch)
+
+    drain(stream_silver(warehouse, feed), warehouse.checkpoint(dimension), append_batch)
 
 
 def update_fact(warehouse: Warehouse) -> None:
     """Enrich each new silver claim once and append it to the fact."""
 
     def enrich_batch(claims: DataFrame, batch: int) -> None:
-        warehouse.table(FACT_CLAIMS).append(enrich_from_silver(warehouse, claims), batch)
+        enriched = enrich_from_silver(warehouse, claims)
+        # Clustering samples its input before it sorts it, which would run a large join twice.
+        rows = enriched if is_small(enriched) else materialize(enriched)
+        warehouse.table(FACT_CLAIMS).append(rows, batch)
 
-    claims = stream_silver(warehouse, CLAIMS).select(CLAIMS.clean_columns)
+    claims = stream_silver(warehouse, CLAIMS).select(*CLAIMS.clean_columns, "arrived_at")
     drain(claims, warehouse.checkpoint(FACT_CLAIMS), enrich_batch)
 
 
+def first_versions(customers: DataFrame) -> DataFrame:
+    """The history rows of silver customers who have no earlier version."""
+    versions = _VERSIONING.versions(customers, arrival_order(customers))
+    return versions.withColumn(PROCESSED_AT, F.col("valid_from"))
+
+
 def update_customer_history(warehouse: Warehouse) -> None:
     """Merge new silver customers into the type 2 history.
 
     Silver passes on only first deliveries, so each customer gets one version here. For versions
     from all deliveries, see ``lossbook.history.customers``.
     """
-    versioning = Versioning("customer_id", PROCESSED_AT, CUSTOMER_ATTRIBUTES)
-    log, history = warehouse.table(_CUSTOMER_CHANGES), warehouse.table(CUSTOMER_HISTORY)
+    log, history = warehouse.table(CUSTOMER_CHANGES), warehouse.table(CUSTOMER_HISTORY)
 
     def merge_batch(customers: DataFrame, batch: int) -> None:
-        changes = history_changes(customers, batch, versioning, log, history)
+        changes = history_changes(customers, batch, _VERSIONING, log, history)
         period = (name for name in changes.columns if name not in CUSTOMERS.clean_columns)
         processed_at = F.col("valid_from").alias(PROCESSED_AT)
         history.merge(changes.select(*CUSTOMERS.clean_columns, processed_at, *period), batch)

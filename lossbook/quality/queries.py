@@ -9,9 +9,9 @@ from lossbook.feeds import CLAIMS, CUSTOMERS, FEEDS, PAYMENTS, POLICIES
 from lossbook.operators.joins import union_labelled
 from lossbook.plans.backfill import replay_bronze, replay_landing, restore_landing
 from lossbook.plans.bronze import run_bronze
-from lossbook.plans.silver import cleaning_log, run_silver, silver_dataset
+from lossbook.plans.silver import rule_results_by_run, run_silver, silver_dataset
 from lossbook.plans.star import FACT_FEEDS
-from lossbook.quality import column_types, deliveries, files, rules
+from lossbook.quality import arrivals, column_types, deliveries, files, rules, typed_load
 from lossbook.sources.archive import CUTOVER, Archive, new_landing_folder
 from lossbook.sources.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ _TYPED_FEEDS = [feed for feed in FEEDS if feed is not CUSTOMERS]
 
 def file_routing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feeds take each landed file, and which files no feed takes."""
-    return files.routing(Archive(spark, data_dir).table("landing_files"))
+    return files.routing(Archive(spark, data_dir).files())
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,29 @@ def feed_schema_evolution(
     return union_labelled("feed", histories)
 
 
+def bronze_typed_load(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
+    """Load typed bronze before and after ``cutover``, and profile every stored column."""
+    warehouse, landing = Warehouse.scratch(spark), new_landing_folder(spark)
+    for _ in replay_landing(Archive(spark, data_dir), landing, cutover):
+        typed_load.run_typed_bronze(warehouse, landing)
+    profiles = {feed.name: typed_load.column_profile(warehouse, feed) for feed in FEEDS}
+    return union_labelled("feed", profiles)
+
+
+def duplicate_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an earlier one. The bronze rows that they add are stored for review."""
+    warehouse, landing = Warehouse.scratch(spark), restore_landing(Archive(spark, data_dir))
+    run_bronze(warehouse, landing)
+    arrivals.update_inventory(warehouse, landing)
+    return arrivals.review_duplicate_files(warehouse)
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feed and day, whether its delivery was missing, small, large or normal."""
+    landed = Archive(spark, data_dir).files()
+    return arrivals.freshness(landed.withColumn("data_lines", arrivals.data_lines_in("content")))
+
+
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passes and failures of the fourteen quality rules on the six cleaned feeds."""
     archive = Archive(spark, data_dir)
@@ -66,9 +89,7 @@ def quality_rules_by_run(
     warehouse = Warehouse.scratch(spark)
     for _ in replay_bronze(Archive(spark, data_dir), warehouse, FEEDS, cutover):
         run_silver(warehouse)
-    logs = {silver_dataset(feed).name: warehouse.read(cleaning_log(feed)) for feed in FEEDS}
-    judged = union_labelled("dataset", logs).where("rows_added > 0")
-    return judged.select("dataset", F.col("batch").alias("run_no"), F.inline("rules"))
+    return rule_results_by_run(warehouse)
 
 
 def quality_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

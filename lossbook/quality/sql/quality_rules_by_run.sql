@@ -7,5 +7,5 @@ WITH failures AS (
 SELECT dataset, run_no, rule, rows_added - count(record_id) AS passed, count(record_id) AS failed
 FROM run_silver_layer JOIN quality_rule_report USING (dataset)
 LEFT JOIN failures USING (dataset, rule, run_no)
-WHERE rows_added > 0
+WHERE run_no <= 2
 GROUP BY dataset, run_no, rule, rows_added

@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(
@@ -25,10 +26,14 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    # Unless told otherwise, Spark starts one task per file just to learn a batch's file sizes.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
+    return spark
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
+def run_together[Result](spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once, so that small ones do not leave the cluster idle.
 
     Every job runs to its end, in the caller's job group; the first failure is then raised.
@@ -36,5 +41,4 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> N
     jobs = list(jobs)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

@@ -1,7 +1,8 @@
 """The delivery archive: a folder of Parquet tables with everything that has been received.
 
 ``raw_<feed>`` holds a feed's delivered lines, ``landing_files`` whole files that are not loaded
-yet, ``claim_audits`` fraud verdicts and ``group_members`` the reader groups.
+yet, ``claim_audits`` fraud verdicts, ``group_members`` the reader groups and ``erasure_requests``
+the customers who asked to be forgotten.
 """
 
 import re
@@ -31,14 +32,18 @@ class Archive:
     spark: SparkSession
     folder: str
 
-    def table(self, name: str) -> DataFrame:
-        """Any archived table."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+    def table(self, name: str, schema: str | None = None) -> DataFrame:
+        """Any archived table. Times that the ``schema`` calls timestamps are read as UTC."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def raw(self, feed: Feed) -> DataFrame:
         """All delivered rows of a feed."""
-        reader = self.spark.read.schema(_raw_schema(feed))
-        return reader.parquet(f"{self.folder}/{feed.raw_table}.parquet")
+        return self.table(feed.raw_table, _raw_schema(feed))
+
+    def files(self) -> DataFrame:
+        """The whole files that are not loaded yet."""
+        return self.table("landing_files", "file_path string, arrived_at timestamp, content string")
 
     def stream(self, feed: Feed) -> DataFrame:
         """The delivered rows of a feed as a stream."""

@@ -1,35 +1,106 @@
-"""Making the stored tables known to the session's catalog, for SQL users and dashboards."""
+"""Making the stored tables known to the catalog, for SQL users and dashboards.
 
+A dataset's name is a view, ``<prefix>_<layer>.<name>``. Behind it stands an external table over
+the files of the latest write, under a name of its own in ``<prefix>_files``. Sessions remember the
+files of a table that they have read, but resolve a view afresh, so every reader sees a new load.
+"""
+
+import hashlib
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossbook.session import run_together
+from lossbook.sources.table import DELETED, VERSION, Dataset, Table
 from lossbook.sources.warehouse import Warehouse
 
+_CLUSTERED_BY = "clustered_by"
+
 
-def publish(warehouse: Warehouse, prefix: str = "lossbook") -> list[str]:
-    """Register each table as ``<prefix>_<layer>.<name>``, with its description; return the names.
+def sql_name(prefix: str, dataset: Dataset) -> str:
+    """The name by which SQL reads a dataset."""
+    return f"{prefix}_{dataset.layer}.{dataset.name}"
 
-    The entries are external Parquet tables over the files as they are now, so tables with pending
-    merges are compacted first. Publish again after a load to show its rows.
+
+def publish(warehouse: Warehouse, datasets: Iterable[Dataset] | None = None) -> list[str]:
+    """Point the names of the datasets at their current rows, and return those names.
+
+    Without ``datasets``, all stored tables but the jobs' own records are entered, as a new session
+    without a lasting catalog needs. A warehouse without a catalog prefix publishes nothing.
     """
-    spark = warehouse.spark
-    names = []
-    for table in warehouse.tables().values():
-        if table.dataset.layer == "operations":
-            continue
-        if table.pending_merges():
-            table.compact()
-        database = f"{prefix}_{table.dataset.layer}"
-        name = f"{database}.{table.dataset.name}"
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        if spark.catalog.tableExists(name):
-            # Dropping a managed table would delete its files.
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise RuntimeError(f"{name} exists and was not published from a warehouse.")
-            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-        spark.catalog.createTable(
-            name,
-            path=f"{table.path}/{{{','.join(table.current_folders())}}}",
-            source="parquet",
-            schema=table.read().schema,
-            description=table.dataset.description,
+    spark, prefix = warehouse.spark, warehouse.catalog_prefix
+    if not prefix:
+        return []
+    if not prefix.isidentifier():
+        raise ValueError(f"{prefix!r} cannot be the start of a database name.")
+    if datasets is None:
+        stored = (table.dataset for table in warehouse.tables().values())
+        datasets = (dataset for dataset in stored if dataset.layer != "operations")
+    tables = [warehouse.table(dataset) for dataset in datasets]
+    for layer in {"files", *(table.dataset.layer for table in tables)}:
+        location = _quoted(f"{warehouse.root}/catalog/{layer}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}_{layer} LOCATION {location}")
+    run_together(spark, (partial(_enter, table, prefix) for table in tables))
+    return [sql_name(prefix, table.dataset) for table in tables]
+
+
+def with_catalog_entry(rows: DataFrame, name: str) -> DataFrame:
+    """Add the catalog's ``table_name``, ``description`` and ``clustered_by`` for a name."""
+    entry = rows.sparkSession.catalog.getTable(name)
+    properties = dict(rows.sparkSession.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    found = {
+        "table_name": f"{entry.database}.{entry.name}",
+        "description": entry.description,
+        "clustered_by": properties.get(_CLUSTERED_BY) or None,
+    }
+    return rows.withColumns({column: F.lit(text).cast("string") for column, text in found.items()})
+
+
+def _enter(table: Table, prefix: str) -> None:
+    spark, dataset = table.spark, table.dataset
+    path = f"{table.path}/{{{','.join(table.current_folders())}}}"
+    files = f"{prefix}_files.{dataset.name}_at_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    schema = table.read().schema
+    query = f"SELECT * FROM {files}"
+    if table.pending_merges():
+        query = _merged(files, ", ".join(dataset.key))
+        schema = schema.add(DELETED, "boolean").add(VERSION, "integer")
+    earlier = _file_tables(spark, prefix, dataset)
+    if files not in earlier:
+        spark.catalog.createTable(files, path=path, source="parquet", schema=schema)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {sql_name(prefix, dataset)} "
+        f"COMMENT {_quoted(dataset.description)} "
+        f"TBLPROPERTIES ({_CLUSTERED_BY} = {_quoted(','.join(dataset.cluster_by))}) AS {query}"
+    )
+    for name in earlier - {files}:
+        # Dropping any other kind of table would delete its files.
+        if spark.catalog.getTable(name).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
+
+
+def _merged(files: str, key: str) -> str:
+    """What ``Table.read`` gives, in SQL. Only merged rows say whether they are deleted."""
+    return f"""
+        SELECT * EXCEPT ({DELETED}, {VERSION})
+        FROM (SELECT * FROM {files} WHERE {DELETED} IS NULL) LEFT ANTI JOIN (
+            SELECT struct({key}) AS _key, {VERSION} AS _merged_in
+            FROM {files} WHERE {DELETED} IS NOT NULL
+        ) ON _key = struct({key}) AND zeroifnull({VERSION}) < _merged_in
+        UNION ALL
+        SELECT * EXCEPT ({DELETED}, {VERSION}, _latest) FROM (
+            SELECT *, max({VERSION}) OVER (PARTITION BY {key}) AS _latest
+            FROM {files} WHERE {DELETED} IS NOT NULL
         )
-        names.append(name)
-    return names
+        WHERE {VERSION} = _latest AND NOT {DELETED}"""
+
+
+def _file_tables(spark: SparkSession, prefix: str, dataset: Dataset) -> set[str]:
+    found = spark.sql(f"SHOW TABLES IN {prefix}_files LIKE '{dataset.name}_at_*'").collect()
+    return {f"{prefix}_files.{row.tableName}" for row in found}
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -15,6 +15,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    files, location = _resolve(spark, pattern)
+    return bool(files.globStatus(location))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job has made, with all that is in it."""
+    files, location = _resolve(spark, path)
+    if not files.delete(location, True):
+        raise OSError(f"{path} could not be removed.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, failing if it exists."""
     files, location = _resolve(spark, path)

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, takewhile
 from operator import or_
 from urllib.parse import unquote, urlparse
 
@@ -27,6 +28,14 @@ EXTENSION = ".csv"
 ARRIVAL_LOG_SCHEMA = "file_path string, arrived_at timestamp, landed_path string"
 
 _BYTES_PER_TASK = 64 * 2**20
+# The block table of a batch is broadcast up to this many rows, which describe some 100 TB.
+_MOST_BROADCAST_BLOCKS = 1_000_000
+# More names than this in one batch mean that files lack their header.
+_MOST_HEADER_NAMES = 2_000
+
+
+class LandingError(RuntimeError):
+    """Files in the landing folder cannot be loaded as they are."""
 
 
 @dataclass(frozen=True)
@@ -36,42 +45,57 @@ class LandingFolder:
     A file arrives at its modification time. Copied or restored files have lost that, so an
     ``arrival_log`` may stand in: a Parquet table of ``landed_path`` below the folder, original
     ``file_path`` and ``arrived_at``.
+
+    Spark does not read files or folders whose names start with ``_`` or ``.``. A load stops and
+    names any such file that a feed would take, unless it is told to ``skip_hidden`` ones.
     """
 
     path: str
     arrival_log: str | None = None
     files_per_batch: int = 10_000
-
-    def stream_lines(self, spark: SparkSession, feeds: Iterable[Feed]) -> DataFrame:
-        """The lines of all files that any of the feeds takes. Other files are never opened."""
-        _limit_listing_tasks(spark)
-        patterns = ",".join(pattern for feed in feeds for pattern in feed.file_patterns)
+    skip_hidden: bool = False
+
+    def stream_lines(self, spark: SparkSession, feeds: Iterable[Feed] | None) -> DataFrame:
+        """The lines of the files that any of the feeds takes, or without feeds of all files."""
+        names = "*"
+        if feeds is not None:
+            patterns = ",".join(pattern for feed in feeds for pattern in feed.file_patterns)
+            names = f"*{{{patterns}}}*{EXTENSION}"
+            if not self.skip_hidden and (hidden := self._hidden_files(spark, names)):
+                raise LandingError(f"Rename these files, which Spark cannot see: {hidden[:20]}")
         lines = spark.readStream.options(
-            pathGlobFilter=f"*{{{patterns}}}*{EXTENSION}",
+            pathGlobFilter=names,
             recursiveFileLookup=True,
             maxFilesPerTrigger=self.files_per_batch,
             maxFileAge="36500d",
         ).text(self.path, lineSep="\n")
-        text = F.col("value")
-        line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+        text, ends_in_cr = F.col("value"), F.col("value").endswith("\r")
         return lines.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
-            line.alias("line"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.when(ends_in_cr, F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+            ends_in_cr.alias("ends_in_cr"),
         )
 
     @contextmanager
-    def open_batch(self, lines: DataFrame) -> Iterator["CsvBatch"]:
-        """Read one micro-batch of ``stream_lines`` as CSV files."""
+    def open_batch(self, lines: DataFrame, earliest: Column | None = None) -> Iterator["CsvBatch"]:
+        """Read one micro-batch of ``stream_lines`` as CSV files.
+
+        A file that landed before the moment ``earliest`` counts as having arrived then.
+        """
         # A micro-batch has a fixed split into tasks, so these ids are equal in every scan of it.
         lines = _packed(lines.withColumn("row_id", F.monotonically_increasing_id()))
         # One short row per block of at most `files_per_batch` files.
-        blocks = self._with_origin(_summarize_blocks(lines)).coalesce(1).persist()
+        summaries = _summarize_blocks(lines).coalesce(1).persist()
+        arrived_at = F.col("landed_at") if earliest is None else F.greatest("landed_at", earliest)
+        blocks = self._with_origin(summaries).withColumn("arrived_at", arrived_at).persist()
         try:
             yield CsvBatch(lines, blocks)
         finally:
             blocks.unpersist()
+            summaries.unpersist()
 
     def _with_origin(self, blocks: DataFrame) -> DataFrame:
         spark = blocks.sparkSession
@@ -79,44 +103,72 @@ class LandingFolder:
         encoded = F.regexp_replace("uri", r"\A[^/]*(//[^/]*)?", "")
         absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         blocks = blocks.withColumn("landed_path", F.substr(absolute, F.lit(len(root) + 2)))
-        source_file, arrived_at = F.col("landed_path"), F.col("modified_at")
+        source_file, landed_at = F.col("landed_path"), F.col("modified_at")
         if self.arrival_log:
-            arrivals = spark.read.schema(ARRIVAL_LOG_SCHEMA).parquet(self.arrival_log)
+            # Both broadcasts have a row for each of the batch's files, and the log stays put.
+            paths = F.broadcast(blocks.where("is_first").select("landed_path"))
+            log = spark.read.schema(ARRIVAL_LOG_SCHEMA).parquet(self.arrival_log)
+            arrivals = F.broadcast(log.join(paths, "landed_path", "left_semi"))
             blocks = blocks.join(arrivals, "landed_path", "left")
             source_file = F.coalesce("file_path", source_file)
-            arrived_at = F.coalesce("arrived_at", arrived_at)
-        return blocks.withColumns({"source_file": source_file, "arrived_at": arrived_at}).drop(
+            landed_at = F.coalesce("arrived_at", landed_at)
+        return blocks.withColumns({"source_file": source_file, "landed_at": landed_at}).drop(
             "landed_path", "file_path", "modified_at"
         )
 
+    def _hidden_files(self, spark: SparkSession, names: str) -> list[str]:
+        """The files called ``names`` that are hidden or lie below a hidden folder."""
+
+        def levels(top: str) -> Iterator[str]:
+            deeper = (top + "/*" * depth for depth in count())
+            return takewhile(lambda level: filesystem.has_match(spark, f"{level}/*"), deeper)
+
+        found = set()
+        for level in levels(self.path):
+            found.update(filesystem.glob(spark, f"{level}/[_.]{names}"))
+            for inner in levels(f"{level}/[_.]*"):
+                found.update(filesystem.glob(spark, f"{inner}/{names}"))
+        return sorted(found)
+
 
 class CsvBatch:
     """The files of one micro-batch. ``header_names`` lists every name in their headers."""
 
     def __init__(self, lines: DataFrame, blocks: DataFrame):
-        self._lines = lines
-        self._blocks = blocks
-        names = blocks.select(F.posexplode("header").alias("position", "name"))
-        ordered = sorted(names.distinct().collect())
-        self.header_names = list(dict.fromkeys(row.name for row in ordered))
+        names = blocks.select(F.posexplode_outer("header").alias("position", "name"))
+        names = names.groupBy("name").agg(F.min("position").alias("position"), F.count("*"))
+        found = names.head(_MOST_HEADER_NAMES + 1)
+        if len(found) > _MOST_HEADER_NAMES:
+            raise LandingError(f"Over {_MOST_HEADER_NAMES} column names; do files lack a header?")
+        ordered = sorted((position, name) for name, position, _ in found if name is not None)
+        self.header_names = [name for _, name in ordered]
+        self._lines, self._blocks = lines, blocks
+        # Every block has been counted at least once, which mostly spares counting them exactly.
+        uses = sum(times for _, _, times in found)
+        self._is_small = uses <= _MOST_BROADCAST_BLOCKS or blocks.count() <= _MOST_BROADCAST_BLOCKS
 
     def headers(self) -> DataFrame:
-        """``source_file``, ``arrived_at`` and the ``header`` array of each file that has one."""
+        """The ``header`` array of each file that has one, with the file's name and times."""
         first_blocks = self._blocks.where(F.col("is_first") & F.col("header").isNotNull())
-        return first_blocks.select("source_file", "arrived_at", "header")
+        return first_blocks.select("source_file", "landed_at", "arrived_at", "header")
+
+    def numbered_lines(self, **per_file: Column) -> DataFrame:
+        """Every line with its ``line_id``, from 1 in each file, and whether it ``is_data``."""
+        blocks = self._blocks.withColumns(per_file)
+        is_data = (F.col("line_id") > F.col("header_line")) & ~is_blank(F.col("line"))
+        return (
+            self._lines.join(F.broadcast(blocks) if self._is_small else blocks, ["uri", "block"])
+            .withColumn("line_id", F.col("row_id") + F.col("shift"))
+            .withColumn("is_data", is_data)
+        )
 
     def data_lines(self, **per_file: Column) -> DataFrame:
         """Every ``line`` below a header that is not blank, with its lineage and ``fields``.
 
-        ``line_id`` counts a file's lines from 1. ``per_file`` are further columns, computed once
-        per file from its ``header``.
+        ``per_file`` are further columns, computed once per file from its ``header``.
         """
-        return (
-            self._lines.join(self._blocks.withColumns(per_file), ["uri", "block"])
-            .withColumn("line_id", F.col("row_id") + F.col("shift"))
-            .where((F.col("line_id") > F.col("header_line")) & ~is_blank(F.col("line")))
-            .select(*LINEAGE, *per_file, "line", split_fields(F.col("line")).alias("fields"))
-        )
+        lines = self.numbered_lines(**per_file).where("is_data")
+        return lines.select(*LINEAGE, *per_file, "line", split_fields(lines.line).alias("fields"))
 
     def records(self) -> DataFrame:
         """One text column per header name, null for an empty or missing field, and the lineage."""
@@ -155,13 +207,6 @@ def feeds_taking(file_path: Column) -> Column:
     return F.array_compact(F.array(*takers))
 
 
-def _limit_listing_tasks(spark: SparkSession) -> None:
-    """Unless told otherwise, Spark starts one task per file just to learn a batch's file sizes."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, max(spark.sparkContext.defaultParallelism, 8))
-
-
 def _packed(lines: DataFrame) -> DataFrame:
     """Give each task enough text, so that many small files do not make many small Parquet files."""
     cores = lines.sparkSession.sparkContext.defaultParallelism

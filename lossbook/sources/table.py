@@ -23,11 +23,10 @@ from lossbook.operators.dedup import last_per_key
 from lossbook.sources import filesystem
 
 APPEND, MERGE, REPLACE = "append", "merge", "replace"
-DELETED = "_deleted"
+DELETED, VERSION = "_deleted", "_version"
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 
-_VERSION = "_version"
 _MOST_PENDING_MERGES = 20
 _DEFINITION_FILE = "_definition.json"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -60,14 +59,16 @@ class Table:
     returns a scan of what it stored, which spares later steps from computing the rows again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dataset: Dataset):
+    def __init__(self, spark: SparkSession, path: str, dataset: Dataset, written: set[str]):
         self.spark = spark
         self.path = path
         self.dataset = dataset
+        self._written = written
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows with new keys. New columns widen the table and are null in older rows."""
-        return self._write(self._clustered(rows), APPEND, batch)
+        rows = self._clustered(rows) if self.dataset.cluster_by else rows
+        return self._write(rows, APPEND, batch)
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or update rows by key. A true ``DELETED`` column deletes the key instead."""
@@ -80,9 +81,9 @@ class Table:
             self.compact()
         return merged
 
-    def replace(self, rows: DataFrame, batch: int | None = None, cluster: bool = True) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content. Readers see the old content until the write is done."""
-        return self._write(self._clustered(rows) if cluster else rows, REPLACE, batch)
+        return self._write(self._clustered(rows), REPLACE, batch)
 
     def compact(self) -> None:
         """Rewrite all batches and merges as one set of files, clustered as a whole."""
@@ -110,14 +111,20 @@ class Table:
         new = [write for write in writes if write.kind == APPEND and write.version > after_version]
         return self._scan(new, self._schema(writes[-1]))
 
-    def read_stream(self) -> DataFrame:
-        """The appended rows as a stream, which updates and deletes neither stop nor reach."""
+    def read_stream(self, after_version: int = 0, files_may_expire: bool = False) -> DataFrame:
+        """The appended rows as a stream, which updates and deletes neither stop nor reach.
+
+        A file that vanishes before it is read is an error, unless ``files_may_expire``.
+        """
         writes = self._existing_writes()
         rows = (
             self.spark.readStream.schema(self._schema(writes[-1]))
-            .options(ignoreMissingFiles=True, maxFileAge="36500d")
+            .options(ignoreMissingFiles=files_may_expire, maxFileAge="36500d")
             .parquet(f"{self.path}/*-{APPEND}-*")
         )
+        if after_version:
+            folder = F.substring_index("_metadata.file_path", "/", -2)
+            rows = rows.where(folder >= f"{after_version + 1:08d}")
         for abandoned in set(self._find(f"*-{APPEND}-*")) - set(writes):
             if abandoned.version > writes[-1].version:
                 raise RuntimeError(f"Finish loading {self.dataset.name} before streaming from it.")
@@ -171,33 +178,41 @@ class Table:
         origin = "manual" if batch is None else f"batch{batch}"
         name = f"{version:08d}-{kind}-{origin}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.path}/{name}"
-        if kind == MERGE:
-            rows = rows.withColumn(_VERSION, F.lit(version))
+        # A merge overrides only older rows, so a key that it deleted can be appended again.
+        if kind == MERGE or (kind == APPEND and any(write.kind == MERGE for write in writes)):
+            rows = rows.withColumn(VERSION, F.lit(version))
         filesystem.write_text(self.spark, f"{folder}/{_DEFINITION_FILE}", json.dumps(definition))
+        self._written.add(folder)
         rows.write.option(_MARK_SUCCESS, True).mode("append").parquet(folder)
         return self._scan([_Write(name, version, kind, batch)], schema)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Give each file one range of the clustering columns; the key splits a large group."""
-        if not self.dataset.cluster_by:
-            return rows
-        columns = dict.fromkeys(self.dataset.cluster_by + self.dataset.key)
-        return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+        """Give each file one range of the clustering columns; the key splits a large group.
+
+        Without such columns, files are only sorted, so that a range of keys skips row groups.
+        """
+        key = (name for name in self.dataset.key if name in rows.columns)
+        columns = dict.fromkeys([*self.dataset.cluster_by, *key])
+        if self.dataset.cluster_by:
+            rows = rows.repartitionByRange(*columns)
+        return rows.sortWithinPartitions(*columns) if columns else rows
 
     def _content(self, writes: list[_Write], keep: KeyFilter | None = None) -> DataFrame:
         keep = keep or (lambda rows: rows)
         schema = self._schema(writes[-1])
         writes = _since_last_replace(writes)
-        rows = keep(self._scan([write for write in writes if write.kind != MERGE], schema))
+        others = [write for write in writes if write.kind != MERGE]
         merges = [write for write in writes if write.kind == MERGE]
         if not merges:
-            return rows
+            return keep(self._scan(others, schema))
         key = list(self.dataset.key)
-        marked = StructType(list(schema)).add(DELETED, "boolean").add(_VERSION, "integer")
-        changes = keep(self._scan(merges, marked))
-        latest = last_per_key(changes, key, [_VERSION]) if len(merges) > 1 else changes
-        untouched = rows.join(changes.select(key), key, "left_anti").select(schema.names)
-        return untouched.union(latest.where(~F.col(DELETED)).select(schema.names))
+        marked = StructType(list(schema)).add(DELETED, "boolean").add(VERSION, "integer")
+        rows, changes = (keep(self._scan(own, marked)) for own in (others, merges))
+        latest = last_per_key(changes, key, [VERSION]) if len(merges) > 1 else changes
+        overridden = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in key]
+        overridden.append(F.zeroifnull(f"old.{VERSION}") < F.col(f"new.{VERSION}"))
+        untouched = rows.alias("old").join(changes.alias("new"), overridden, "left_anti")
+        return untouched.unionByName(latest.where(~F.col(DELETED))).select(schema.names)
 
     def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
         folders = [f"{self.path}/{write.folder}" for write in writes]

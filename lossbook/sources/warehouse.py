@@ -1,7 +1,8 @@
 """The output location: one folder per layer, one subfolder per dataset, and stream progress."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +15,35 @@ from lossbook.sources.table import Dataset, Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """All stored tables and checkpoints below ``root``, which may be any Hadoop URI."""
+    """All stored tables and checkpoints below ``root``, which may be any Hadoop URI.
+
+    With a ``catalog_prefix``, every load keeps its tables readable in SQL by name.
+    """
 
     spark: SparkSession
     root: str
+    catalog_prefix: str | None = None
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, catalog_prefix: str | None = None) -> "Warehouse":
         """An empty warehouse in the cluster's shared working storage."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        return cls(spark, new_folder(spark, "warehouse"), catalog_prefix)
 
     def table(self, dataset: Dataset) -> Table:
         """The table that holds ``dataset``, whether or not it has been built."""
-        return Table(self.spark, f"{self.root}/{dataset.layer}/{dataset.name}", dataset)
+        path = f"{self.root}/{dataset.layer}/{dataset.name}"
+        return Table(self.spark, path, dataset, self._written)
+
+    def named(self, name: str) -> Table:
+        """The table that has been built under ``name``."""
+        if name not in (found := self.tables(name)):
+            raise FileNotFoundError(f"There is no table {name} in {self.root}.")
+        return found[name]
 
-    def tables(self) -> dict[str, Table]:
-        """Every table that has been built, by name, as its stored definition describes it."""
-        markers = filesystem.glob(self.spark, f"{self.root}/*/*/*/_SUCCESS")
+    def tables(self, names: str = "*") -> dict[str, Table]:
+        """The built tables whose names match a glob, as their stored definitions describe them."""
+        markers = filesystem.glob(self.spark, f"{self.root}/*/{names}/*/_SUCCESS")
         places = sorted({tuple(marker.split("/")[-4:-2]) for marker in markers})
         found = (self.table(Dataset(layer, name, description="")) for layer, name in places)
         return {table.dataset.name: self.table(table.stored_dataset()) for table in found}
@@ -47,3 +60,25 @@ class Warehouse:
     def checkpoint(self, dataset: Dataset) -> str:
         """Where the stream that fills ``dataset`` keeps its progress."""
         return f"{self.root}/checkpoints/{dataset.name}"
+
+    @contextmanager
+    def run(self, job: str) -> Iterator[int]:
+        """The number, from 1, of this run of ``job``. A failed run is resumed under its number."""
+        number = self.finished_runs(job) + 1
+        yield number
+        filesystem.write_text(self.spark, f"{self.root}/runs/{job}/{number}", "")
+
+    def finished_runs(self, job: str) -> int:
+        """How many runs of ``job`` have come to their end."""
+        return len(filesystem.glob(self.spark, f"{self.root}/runs/{job}/[0-9]*"))
+
+    def purge(self, dataset: Dataset) -> list[str]:
+        """Remove the superseded folders that this object itself wrote, and return all the others.
+
+        What earlier jobs wrote is never removed here; that is left to the storage's owner.
+        """
+        table = self.table(dataset)
+        folders = {f"{table.path}/{name}" for name in table.superseded_folders()}
+        for folder in folders & self._written:
+            filesystem.remove_folder(self.spark, folder)
+        return sorted(folders - self._written)

@@ -3,6 +3,7 @@
 Each package keeps a ``sql`` folder with one file per result. The statements favour clarity over
 speed and share no logic with the Spark jobs, so the tests use them as an independent check. A file
 names the results that it reads in lines like ``-- uses: silver_claims, landed_fnol as raw_fnol``.
+Such a name holds for the whole statement; a result after ``-- nests:`` keeps its names to itself.
 """
 
 import re
@@ -21,16 +22,22 @@ def statement(name: str) -> str:
 
     def add(result: str, alias: str) -> None:
         text = _files()[result].read_text(encoding="utf-8")
-        uses = ",".join(re.findall(r"^-- uses:(.*)$", text, re.MULTILINE))
-        for used, used_as in re.findall(r"(\w+)(?: as (\w+))?", uses):
-            if (used_as or used) not in parts:
-                add(used, used_as or used)
+        for used, used_as in _named(text, "uses"):
+            if used_as not in parts:
+                add(used, used_as)
+        for nested, nested_as in _named(text, "nests"):
+            parts[nested_as] = f"{nested_as} AS MATERIALIZED (\n{statement(nested)})"
         parts[alias] = f"{alias} AS MATERIALIZED (\n{text})"
 
     add(name, name)
     return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"
 
 
+def _named(text: str, keyword: str) -> list[tuple[str, str]]:
+    listed = ",".join(re.findall(rf"^-- {keyword}:(.*)$", text, re.MULTILINE))
+    return [(name, alias or name) for name, alias in re.findall(r"(\w+)(?: as (\w+))?", listed)]
+
+
 @cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

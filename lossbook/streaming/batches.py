@@ -4,18 +4,27 @@ Spark hands a batch over again if a job stops before its progress is saved. Hand
 read stored state with ``Table.read_before(batch)`` and pass ``batch`` to every write.
 """
 
+import json
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.feeds import arrival_order
+from lossbook.functions.dates import SECONDS_PER_HOUR
 from lossbook.operators.joins import having_keys_of
+from lossbook.operators.skew import input_bytes
 from lossbook.operators.versions import Versioning
 from lossbook.sources import filesystem
 from lossbook.sources.scratch import materialize
 from lossbook.sources.table import Table, differences
 
+# The session setting for the number of rows above which a backlog is taken in several batches.
+BATCH_ROWS = "spark.lossbook.batchRows"
+_DEFAULT_BATCH_ROWS = "1000000000"
+_BATCHES_PER_TRIGGER = 1_000_000
+
 
 def drain(
     stream: DataFrame,
@@ -25,12 +34,27 @@ def drain(
 ) -> None:
     """Pass everything new in ``stream`` to ``handle(rows, batch)``, and return when done.
 
-    Batches count from 1. Until there has been one, ``handle`` gets an empty batch 0, so that its
-    tables exist for the jobs that read them.
+    Batch numbers rise. Until there has been a batch, ``handle`` gets an empty one with number 0, so
+    that its tables exist for the jobs that read them.
+
+    A large backlog is cut into periods of arrival, each a batch that is kept if a later one fails.
+    Spark's own trigger limits cut by file, which would hand over a key's deliveries out of order.
     """
     spark = stream.sparkSession
+
+    def handle_in_periods(rows: DataFrame, trigger: int) -> None:
+        first, progress = (trigger + 1) * _BATCHES_PER_TRIGGER, f"{checkpoint}/periods/{trigger}"
+        if not (cuts := _period_cuts(rows, f"{progress}/cuts.json")):
+            handle(rows, first)
+            return
+        for batch, (start, end) in enumerate(pairwise(cuts), first):
+            if not filesystem.has_match(spark, f"{progress}/{batch}"):
+                start, end = (F.timestamp_seconds(F.lit(second)) for second in (start, end))
+                handle(rows.where((rows.arrived_at >= start) & (rows.arrived_at < end)), batch)
+                filesystem.write_text(spark, f"{progress}/{batch}", "")
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
+        stream.writeStream.foreachBatch(handle_in_periods)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -41,10 +65,37 @@ def drain(
     finally:
         if query.isActive:
             query.stop()
-    if not filesystem.glob(spark, f"{checkpoint}/commits/[0-9]*"):
+    if not filesystem.has_match(spark, f"{checkpoint}/commits/[0-9]*"):
         handle(spark.createDataFrame([], stream.schema).limit(0), 0)
 
 
+def _period_cuts(rows: DataFrame, path: str) -> list[int]:
+    """The bounds, in seconds, of a backlog's batches; none if one batch will do.
+
+    They fall on whole hours, and are stored in ``path`` so that a restart finds the same ones.
+    """
+    spark = rows.sparkSession
+    if filesystem.has_match(spark, path):
+        return json.loads(filesystem.read_text(spark, path))
+    most_rows = int(spark.conf.get(BATCH_ROWS, _DEFAULT_BATCH_ROWS))
+    # A stored row takes more than a byte, so ordinary batches need no counting.
+    if "arrived_at" not in rows.columns or input_bytes(rows) <= most_rows:
+        return []
+    hour = F.floor(F.unix_seconds("arrived_at") / SECONDS_PER_HOUR) * SECONDS_PER_HOUR
+    hours = sorted(rows.groupBy(hour).count().collect())
+    cuts, filled = [], most_rows
+    for start, count in hours:
+        if filled + count > most_rows:
+            cuts.append(start)
+            filled = 0
+        filled += count
+    if len(cuts) < 2:
+        return []
+    cuts.append(hours[-1][0] + SECONDS_PER_HOUR)
+    filesystem.write_text(spark, path, json.dumps(cuts))
+    return cuts
+
+
 def accumulate(table: Table, rows: DataFrame, batch: int, *totals: Column) -> None:
     """Fold rows into a summary table, by taking ``totals`` over its old and the new rows."""
     stored = table.read_before(batch)
@@ -66,8 +117,13 @@ def history_changes(
     stored = history.read_before(batch, having_keys_of(logged, key, spread_by="valid_from"))
     if stored is None:
         return versioning.versions(logged, tie_break)
-    # Copies of a row agree in every column, so only their place in the log can spread them.
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    known = log.read().withColumn("_place", place).transform(having_keys_of(logged, key, "_place"))
-    wanted = versioning.versions(materialize(known.drop("_place")), tie_break)
+    has_logged_key = having_keys_of(logged, key, "_place")
+
+    def of_logged_keys(files: DataFrame) -> DataFrame:
+        # Copies of a row agree in every column, so only their place in the log can spread them.
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        return has_logged_key(files.withColumn("_place", place)).drop("_place")
+
+    known = log.read_before(batch, of_logged_keys).unionByName(logged)
+    wanted = versioning.versions(materialize(known), tie_break)
     return differences(wanted, stored, history.dataset.key)

@@ -18,7 +18,9 @@ DAILY_CLAIM_QUALITY = Dataset(
     "Claim rows read, dropped and kept, and the defects of those kept, per day of arrival.",
     key=("arrival_date",),
 )
-_DEFECTS = Dataset("operations", "claim_defects", "Each kept claim, and what was wrong with it.")
+_DEFECTS = Dataset(
+    "operations", "claim_defects", "Each kept claim, and what was wrong with it.", key=("claim_id",)
+)
 
 
 def update_daily_claim_quality(warehouse: Warehouse) -> None:

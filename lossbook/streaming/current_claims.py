@@ -24,7 +24,12 @@ STATUS_TOTALS = Dataset(
     "Number and amount of claims by their latest status; 0 for a status that all have left.",
     key=("claim_status",),
 )
-_LINES = Dataset("operations", "claim_lines", "Every line that current_claims has counted.")
+_LINES = Dataset(
+    "operations",
+    "claim_lines",
+    "Every line that current_claims has counted.",
+    cluster_by=("claim_id", "line_id"),
+)
 _COUNTED = Dataset(
     "operations",
     "counted_claims",

@@ -1,8 +1,8 @@
 """Claims matched with their policies, where a claim may wait 30 days for a late one.
 
 A stream-stream join would keep every policy in executor state for ever, send a fleet's claims to
-one task, and hold back unmatched claims until a watermark passes. Here the stored outcomes are the
-state: a claim is ``unmatched`` until a policy turns up in time for it.
+one task, and hold back unmatched claims until a watermark passes. Here a claim is stored as
+``unmatched`` at once, and waits in a separate table until its policy turns up or its time is over.
 """
 
 from pyspark.sql import DataFrame
@@ -24,24 +24,31 @@ MATCHES = Dataset(
     "Whether each claim found its policy at once, after waiting, or not so far.",
     key=("claim_id",),
 )
+WAITING = Dataset("operations", "waiting_claims", "The claims that a policy could still match.")
 
 
 def update_policy_matches(warehouse: Warehouse) -> None:
     """Match new silver claims, and the waiting claims of new silver policies."""
-    matches = warehouse.table(MATCHES)
+    matches, waiting = warehouse.table(MATCHES), warehouse.table(WAITING)
 
     def match_batch(arrivals: DataFrame, batch: int) -> None:
         claims = arrivals.where(F.col("claim_id").isNotNull())
-        if (stored := matches.read_before(batch)) is not None:
-            waiting = stored.where(F.col("outcome") == "unmatched").select(claims.columns)
-            new_policies = arrivals.where(F.col("claim_id").isNull())
-            released = waiting.transform(having_keys_of(new_policies, "policy_id", "claim_id"))
-            claims = claims.unionByName(released)
+        new_policies = arrivals.where(F.col("claim_id").isNull())
+        held = waiting.read_before(batch)
+        held = claims.limit(0) if held is None else held
+        released = held.transform(having_keys_of(new_policies, "policy_id", "claim_id"))
         policies = narrowed(warehouse.read(silver_dataset(POLICIES)), arrivals, "policy_id")
-        matches.merge(match_outcomes(claims, policies), batch)
+        judged = matches.merge(match_outcomes(claims.unionByName(released), policies), batch)
+
+        # Policies come in order of arrival, so none can be in time once a later one is here.
+        newest_policy = new_policies.agg(F.max("arrived_at")).scalar()
+        is_over = hours_after("arrived_at", LONGEST_WAIT_HOURS) < newest_policy
+        unmatched = judged.where(F.col("outcome") == "unmatched").select(claims.columns)
+        still_held = held.join(judged, "claim_id", "left_anti").unionByName(unmatched)
+        waiting.replace(still_held.where(~is_over.eqNullSafe(True)), batch)
 
     claims = stream_silver(warehouse, CLAIMS).select("claim_id", "policy_id", "arrived_at")
-    policies = stream_silver(warehouse, POLICIES).select("policy_id")
+    policies = stream_silver(warehouse, POLICIES).select("policy_id", "arrived_at")
     arrivals = claims.unionByName(policies, allowMissingColumns=True)
     drain(arrivals, warehouse.checkpoint(MATCHES), match_batch)
 
