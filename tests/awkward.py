@@ -100,13 +100,22 @@ def write_awkward_archive(folder: Path, seed: int = 1) -> str:
         ("blank_fnol.csv", _MOMENTS[0], "\ufeff\r\n \n"),
         ("bare_vehicles.csv", _MOMENTS[1], "vehicle_id,doors"),
         ("neat_fnol.csv", _MOMENTS[2], "a,b,c,d,e\n1,2024-02-29,TRUE,2024-03-05T09:05Z,3000000000"),
+        ("later_fnol.csv", _MOMENTS[30], "a,b,c,d,e,f\n1.5,2024-2-9,true,2024-03-06,7,-0\n 2,,no"),
     ]
+    copied = "payment_id,amount\n1,2\n3,4"
+    names = ["copy.txt", "copy_payments.csv", "copy_claims_payments.csv", "copy_claims.csv"]
+    files += [(name, _MOMENTS[22 + n // 2 * 2], copied) for n, name in enumerate(names)]
+    near_copies = [f"\ufeff{copied}", f"{copied}\n", f"{copied}\r", copied.replace("t\n", "t\r\n")]
+    files += [(f"near_{n}_payments.csv", _MOMENTS[25], text) for n, text in enumerate(near_copies)]
     return write_archive(
         folder,
         **{feed.raw_table: _raw_rows(chance, feed) for feed in FEEDS},
         landing_files=files,
         claim_audits=[(chance.randrange(300), None, chance.random() < 0.3) for _ in range(150)],
         group_members=[("user_001", "account_users")] * 2 + [("user_002", "account_users ")],
+        erasure_requests=[
+            (asker, chance.choice(_MOMENTS[22:27])) for asker in [None, 2, 2, 99, *range(20, 40)]
+        ],
     )
 
 

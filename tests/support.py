@@ -40,6 +40,7 @@ SCHEMAS = {
         {"claim_id": pa.int64(), "audit_date": pa.date32(), "is_fraud": pa.bool_()}
     ),
     "group_members": pa.schema({"user_name": pa.string(), "group_name": pa.string()}),
+    "erasure_requests": pa.schema({"customer_id": pa.int64(), "requested_at": _MOMENT}),
 }
 
 
@@ -119,14 +120,17 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -1,18 +1,23 @@
 """Loading real folders of CSV files."""
 
 import os
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from lossbook.cli import main
 from lossbook.feeds import PAYMENTS
-from lossbook.plans.bronze import bronze_dataset, load_files
-from lossbook.plans.silver import run_silver, silver_dataset
-from lossbook.quality.column_types import FEED_SCHEMAS, infer_feed_schemas, typed_bronze
+from lossbook.plans.bronze import backdated_files, bronze_dataset, load_files, stream_bronze
+from lossbook.plans.silver import clean_stream, run_silver, silver_dataset
+from lossbook.quality.column_types import FEED_SCHEMAS, infer_feed_schemas
+from lossbook.quality.typed_load import RESCUED, typed_dataset
 from lossbook.sources.archive import Archive, new_landing_folder, restore_files
-from lossbook.sources.landing import LandingFolder
-from tests.support import at, land, rows_of, settings, write_archive
+from lossbook.sources.landing import LandingError, LandingFolder
+from lossbook.sources.warehouse import Warehouse
+from lossbook.streaming.batches import drain
+from tests.support import LIKE_A_CLUSTER, at, land, rows_of, settings, write_archive
 
 BRONZE = bronze_dataset(PAYMENTS)
 
@@ -41,7 +46,55 @@ def test_later_files_may_reorder_drop_and_add_columns(warehouse, landing):
     rows = warehouse.read(BRONZE)
     expected = [("1", "10", None), ("2", None, "a\rb")]
     assert rows_of(rows, "payment_id", "amount", "paid_at") == expected
-    assert rows_of(rows, "arrived_at")[0] == (at("2001-01-01"),)
+    backdated = backdated_files(warehouse, PAYMENTS)
+    assert rows_of(backdated, "source_file", "landed_at") == [("payments_2.csv", at("2001-01-01"))]
+
+
+def test_a_late_file_with_an_older_time_gives_what_a_rebuild_gives(spark, warehouse, landing):
+    deliveries = ("payments_b.csv", 10, "2024-05-05"), ("payments_a.csv", 99, "2024-01-01")
+    for name, amount, day in deliveries:
+        land(landing, {name: f"payment_id,amount\n1,{amount}\n"})
+        os.utime(Path(landing.path, name), (0, at(day).timestamp()))
+        load_files(warehouse, landing, PAYMENTS)
+        run_silver(warehouse, [PAYMENTS])
+    rebuilt = Warehouse.scratch(spark)
+    clean_stream(rebuilt, PAYMENTS, stream_bronze(warehouse, PAYMENTS), run_no=1)
+    for built in (warehouse, rebuilt):
+        kept = rows_of(built.read(silver_dataset(PAYMENTS)), "amount_clean", "arrived_at")
+        assert kept == [(10, at("2024-05-05"))]
+
+
+@pytest.mark.parametrize("name", ["_payments.csv", "a/.payments.csv", "a/_inbox/b/payments.csv"])
+def test_a_file_that_spark_would_skip_stops_the_load_by_name(warehouse, landing, name):
+    land(landing, dict.fromkeys([name, "payments.csv", "_tmp/other.csv"], "payment_id\n1\n"))
+    with pytest.raises(LandingError, match=re.escape(name)):
+        load_files(warehouse, landing, PAYMENTS)
+    load_files(warehouse, LandingFolder(landing.path, skip_hidden=True), PAYMENTS)
+    assert rows_of(warehouse.read(BRONZE), "source_file") == [("payments.csv",)]
+
+
+def test_lines_are_not_shuffled_and_the_arrival_log_is_read_in_parallel(spark, tmp_path):
+    files = [(f"payments_{n}.csv", at("2024-01-01"), "payment_id\n1\n") for n in range(5)]
+    landing, plans = new_landing_folder(spark), []
+    restore_files(Archive(spark, write_archive(tmp_path, landing_files=files)).files(), landing)
+
+    def plan_batch(lines, batch):
+        with landing.open_batch(lines) as opened:
+            plans.append(opened.records()._jdf.queryExecution().executedPlan().toString())
+
+    def steps_above(source):
+        lines = plans[0].splitlines()
+        depth, steps = len(plans[0]), []
+        for line in reversed(lines[: next(n for n, own in enumerate(lines) if source in own) + 1]):
+            if (step := re.search(r"(?:\*\S+ )?(\w+)", line)) and step.start() < depth:
+                depth, steps = step.start(), [*steps, step[1]]
+        return steps
+
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.adaptive.enabled": "false"}):
+        drain(landing.stream_lines(spark, [PAYMENTS]), str(tmp_path / "progress"), plan_batch)
+    assert "BroadcastHashJoin" in steps_above("ExistingRDD")
+    assert not {"Exchange", "BroadcastExchange"} & set(steps_above("ExistingRDD"))
+    assert not {"Exchange", "Coalesce"} & set(steps_above("FileScan parquet"))
 
 
 def test_a_large_file_is_read_by_many_tasks_with_exact_line_numbers(spark, warehouse, landing):
@@ -77,9 +130,16 @@ def test_inferred_types_widen_with_new_files_and_type_bronze(warehouse, landing)
         ("paid_at", "date", 1),
         ("payment_id", "bigint", 2),
     ]
-    load_files(warehouse, landing, PAYMENTS)
-    typed = rows_of(typed_bronze(warehouse, PAYMENTS), "payment_id", "amount", "paid_at")
-    assert typed == [(1, 10.0, date(2024, 3, 5)), (3_000_000_000, 0.5, None)]
+    load_typed = ["bronze", "--typed", "--landing", landing.path, "--warehouse", warehouse.root]
+    main(load_typed)
+    land(landing, {"payments_3.csv": "payment_id,amount\n2,N/A\n"})
+    main(load_typed)
+    typed = warehouse.read(typed_dataset(PAYMENTS))
+    assert rows_of(typed, "payment_id", "amount", "paid_at", RESCUED) == [
+        (1, 10.0, date(2024, 3, 5), []),
+        (2, None, None, [("amount", "N/A")]),
+        (3_000_000_000, 0.5, None, []),
+    ]
 
 
 def test_restored_files_have_their_bytes_and_stay_inside_the_folder(spark, tmp_path):

@@ -1,18 +1,22 @@
 """All three layers on a book small enough to work out by hand. Its people are made up."""
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lossbook.cli import main
-from lossbook.feeds import CUSTOMERS, FEEDS, PAYMENTS
+from lossbook.feeds import CUSTOMERS, FEEDS, PAYMENTS, POLICIES
 from lossbook.plans import star, views
 from lossbook.plans.bronze import run_bronze
 from lossbook.plans.layers import DATASETS, control_totals, run_layers
-from lossbook.plans.maintenance import repair_fact
+from lossbook.plans.maintenance import expire_silver, repair_fact
+from lossbook.plans.privacy import withdraw_memberships
 from lossbook.plans.silver import cleaning_log, run_silver, silver_dataset
+from lossbook.reports import REPORTS
+from lossbook.session import run_together
 from lossbook.sources.landing import LandingFolder
 from lossbook.sources.warehouse import Warehouse
 from tests.support import land, rows_of
@@ -181,6 +185,35 @@ def test_monitors_run_on_loaded_files(loaded, capsys):
     assert "290.51" in capsys.readouterr().out
 
 
+def test_every_report_and_model_runs_on_the_stored_tables(loaded, landing):
+    main(["check-files", "--landing", landing.path, "--warehouse", loaded.root])
+    jobs = (partial(lambda report: report(loaded).collect(), one) for one in REPORTS.values())
+    results = dict(zip(REPORTS, run_together(loaded.spark, jobs), strict=True))
+    assert {name for name, rows in results.items() if not rows} == {
+        "backdated-files",
+        "duplicate-files",
+        "incomplete-files",
+        "peer-outliers",
+        "reserves",
+        "status-transitions",
+    }
+    assert len(results["triage"]) == len(results["anomalies"]) == 7
+
+
+def test_shown_tables_are_masked_unless_the_reader_is_a_member(spark, loaded, tmp_path, capsys):
+    def shows_names(*reader):
+        main(["show", "fact_claims", "--warehouse", loaded.root, *reader])
+        return "Ann Vale" in capsys.readouterr().out
+
+    assert shows_names() and not shows_names("--reader", "guest")
+    members = spark.sql("SELECT current_user() AS user_name, 'account_users' AS group_name")
+    members.write.parquet(str(tmp_path / "members"))
+    main(["members", str(tmp_path / "members"), "--warehouse", loaded.root])
+    assert shows_names() and not shows_names("--reader", "guest")
+    withdraw_memberships(loaded, members.first().user_name)
+    assert not shows_names()
+
+
 def test_late_policies_and_customers_reach_old_claims_only_by_repair(warehouse, tmp_path):
     landing = LandingFolder(str(tmp_path / "landing"))
     for delivery in (FIRST_DELIVERY, SECOND_DELIVERY):
@@ -196,6 +229,9 @@ def test_late_policies_and_customers_reach_old_claims_only_by_repair(warehouse,
     before = stored()
     assert before["CL2"] == ("OPEN", "Austin")
     assert (before["CL7"], before["CL9"]) == (("OPEN", None), ("OPEN", "Reno"))
+    second_load = warehouse.read(silver_dataset(POLICIES)).agg(F.max("arrived_at"))
+    expire_silver(warehouse, POLICIES, rows_of(second_load)[0][0])
+    assert rows_of(warehouse.read(silver_dataset(POLICIES)), "policy_id") == [("PO9",)]
     repaired = rows_of(repair_fact(warehouse), "claim_id", "was_missing")
     assert repaired == [("CL5", "customer"), ("CL7", "policy")]
     assert repair_fact(warehouse).isEmpty()

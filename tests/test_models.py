@@ -7,8 +7,13 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lossbook.models import queries
+from lossbook.models.anomalies import anomaly_scores
+from lossbook.models.claims import SEVERITY
+from lossbook.models.notice_types import predicted_types
+from lossbook.models.regression import Predictors, Regression
 from tests.awkward import write_awkward_archive
 from tests.support import SCHEMAS, at, run_sql, sql_rows, write_archive
 
@@ -54,6 +59,17 @@ def test_fraud_scores_separate_and_are_calibrated(fitted):
     assert abs(judged.fraud_score.mean() - judged.is_fraud.mean()) <= 0.06
 
 
+def test_streamed_fraud_scores_hold_on_later_claims(fitted, medium_archive):
+    scored = fitted(queries.stream_fraud_scoring)
+    fact = sql_rows("fact_claims_incremental", medium_archive)
+    assert list(scored.index) == sorted(row["claim_id"] for row in fact if row["run_no"] == 2)
+    assert scored.referred.equals(scored.fraud_score > scored.threshold)
+    assert 0.05 < scored.referred.mean() < 0.2
+    judged = scored.dropna(subset="is_fraud")
+    assert area_under_roc(judged.is_fraud, judged.fraud_score) >= 0.68
+    assert abs(judged.fraud_score.mean() - judged.is_fraud.mean()) <= 0.06
+
+
 def test_settlement_scores_separate_and_are_calibrated(fitted):
     judged = fitted(queries.claim_settlement_model).query("held_out")
     assert area_under_roc(judged.is_settled, judged.settle_score) >= 0.68
@@ -185,3 +201,43 @@ def test_notice_types_ignore_case_and_read_the_whole_text(spark, tmp_path):
     rows = [(number, None, *notice, ARRIVED, number) for number, notice in notices.items()]
     found = scores(spark, queries.fnol_type_classifier, write_archive(tmp_path, raw_fnol=rows))
     assert list(found.predicted_type) == ["GLASS"] * 2 + ["FIRE"] * 4
+
+
+def test_a_type_of_under_one_in_five_hundred_notices_is_predicted(spark, warehouse):
+    # Descriptions made up for the test.
+    notices = spark.range(20_035).selectExpr(
+        "id AS event_id",
+        "if(id < 35, 'FIRE', 'GLASS') AS event_type",
+        "if(id < 35, 'engine in flames', 'cracked screen') || ' town' || id % 900 AS description",
+    )
+    found = predicted_types(warehouse, notices)
+    assert found.where("predicted_type = known_type").count() == 20_035
+
+
+@pytest.mark.parametrize("family", ["binomial", "gaussian", "poisson"])
+def test_every_one_of_thousands_of_levels_gets_its_own_effect(spark, warehouse, family):
+    rows = spark.range(5_000 * 200).selectExpr("id % 5000 AS level", "int(id % 2) AS odd")
+    model = Regression(family, Predictors({}, {"kind": F.col("level")}), warehouse.table(SEVERITY))
+    model.fit(rows, F.col("odd"))
+    assert warehouse.read(SEVERITY).count() == 5_001
+    assert rows.limit(5_000).where(F.abs(model.prediction() - F.col("odd")) > 0.15).isEmpty()
+
+
+def test_a_rare_combination_outranks_missing_and_defaulted_values(spark, warehouse):
+    # Made up for the test: cheap policies claim little, dear ones much, but claim 0 mixes the two.
+    fact = spark.range(4_000).selectExpr(
+        "id AS claim_id",
+        "id AS policy_id",
+        "if(id = 3, NULL, id) AS customer_id",
+        "decimal(if(id = 1, 0, if(id % 2 = 1 OR id = 0, 9001, 301))) AS claim_amount",
+        "decimal(if(id = 2, 0, if(id = 3, NULL, 200 + 3000 * (id % 2)))) AS premium_amount",
+        "CASE WHEN id = 6 THEN 'UNKNOWN' WHEN id != 3 THEN 'ACTIVE' END AS policy_status",
+        "if(id = 3, NULL, 'LOW') AS risk_category",
+        "if(id = 4, DATE '1900-01-01', if(id = 5, NULL, DATE '2024-03-01')) AS claim_date",
+        "TIMESTAMP '2024-03-05' AS arrived_at",
+    )
+    found = anomaly_scores(warehouse, fact).toArrow().to_pandas().set_index("claim_id").sort_index()
+    assert (found.anomaly_rank[0], found.main_reason[0]) == (1, "amount")
+    assert found.anomaly_score[1:7].max() < found.anomaly_score.median() + 1.5
+    unknown = list(found.unknown_aspects[1:6])
+    assert unknown == ["amount", "policy", "policy,customer", "timing", "timing"]

@@ -6,17 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossbook.analytics import queries as analytics
-from lossbook.feeds import CLAIMS
+from lossbook.feeds import CLAIMS, POLICIES
 from lossbook.history import queries as history
+from lossbook.history.policies import POLICY_VERSIONS, update_policy_versions
 from lossbook.operators.joins import having_keys_of, lookup, narrowed, without_keys
-from lossbook.operators.skew import per_key
+from lossbook.operators.skew import per_key, salted
 from lossbook.plans import runs
+from lossbook.plans.bronze import bronze_dataset
+from lossbook.plans.silver import run_silver
 from lossbook.plans.star import archived_fact
 from lossbook.sources.archive import Archive
 from lossbook.sources.scratch import materialize, new_folder
+from lossbook.sources.warehouse import Warehouse
 from tests.support import LIKE_A_CLUSTER, plan_of, rows_of, settings
 
 ROWS = 120_000
+TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": 1}
+COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
 
 
 @pytest.fixture
@@ -59,12 +65,61 @@ def test_lookup_matches_hot_keys_between_ids_of_different_width(cluster):
     assert lookup(with_hot_keys(cluster), table, ["key"], "id", "inner").count() == ROWS / 3 + 1
 
 
-def test_a_batch_is_joined_to_little_more_than_its_own_part_of_a_large_table(cluster):
-    stored = materialize(cluster.range(ROWS))
-    batch = materialize(cluster.range(ROWS - 5_000, ROWS + 2))
-    assert 5_000 <= narrowed(stored, batch, "id").count() < 5_100
-    assert rows_of(without_keys(batch, stored, "id")) == [(ROWS,), (ROWS + 1,)]
-    assert rows_of(stored.transform(having_keys_of(batch, "id"))) == rows_of(batch)[:-2]
+def test_a_batch_is_joined_only_to_its_own_part_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr("lossbook.operators.joins._KEY_RANGE_BYTES", 8_000)
+    stored = materialize(spark.range(ROWS))
+    batch = materialize(spark.range(ROWS - 5_000, ROWS + 2))
+    with settings(spark, TINY_BROADCASTS):
+        assert narrowed(stored, batch, "id").count() == 5_000
+        assert narrowed(stored, batch.where("id < 0"), "id").isEmpty()
+        assert rows_of(without_keys(batch, stored, "id")) == [(ROWS,), (ROWS + 1,)]
+        assert rows_of(stored.transform(having_keys_of(batch, "id"))) == rows_of(batch)[:-2]
+
+
+def rows_shuffled(spark):
+    """The rows that the session's finished stages have written to shuffles, by stage."""
+    context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    context.listenerBus().waitUntilEmpty()
+    any_state, no_quantiles = java.jvm.java.util.ArrayList(), java.new_array(java.jvm.double, 0)
+    listed = context.statusStore().stageList(any_state, False, False, no_quantiles, any_state)
+    stages = map(listed.apply, range(listed.size()))
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
+
+
+def test_a_batch_shuffles_no_more_against_twenty_times_the_state(spark):
+    def deliver(warehouse, ids, day):
+        lines = ids.selectExpr(
+            "id AS policy_id",
+            "id AS customer_id",
+            f"'{day[-1]}00' AS premium_amount",
+            "'ACTIVE' AS status",
+            f"'{day}' AS last_updated",
+            f"TIMESTAMP '{day}' AS arrived_at",
+            "id AS line_id",
+        )
+        warehouse.table(bronze_dataset(POLICIES)).append(lines)
+        run_silver(warehouse, [POLICIES])
+        update_policy_versions(warehouse)
+
+    def shuffled_against(stored):
+        warehouse = Warehouse.scratch(spark)
+        deliver(warehouse, spark.range(stored), "2024-01-01")
+        last_stage = max(rows_shuffled(spark))
+        deliver(warehouse, spark.range(-100, 200, 1, 1), "2024-01-02")
+        shuffled = sum(rows for stage, rows in rows_shuffled(spark).items() if stage > last_stage)
+        assert warehouse.read(POLICY_VERSIONS).count() == stored + 300
+        return shuffled
+
+    with settings(spark, TINY_BROADCASTS):
+        small, large = shuffled_against(20_000), shuffled_against(400_000)
+    assert 300 < large < min(1.2 * small, 20_000)
+
+
+def test_more_than_a_thousand_hot_keys_are_all_split(cluster):
+    rows = cluster.range(1_200 * 8_000).selectExpr("id", "id % 1200 AS key")
+    with settings(cluster, {"spark.sql.shuffle.partitions": 1_500, **COALESCING}):
+        _, partners, _ = salted(rows, cluster.range(1_200).toDF("key"), ["key"], "id")
+    assert partners.where("_salt = 1").count() == 1_200
 
 
 def test_first_deliveries_are_reduced_before_the_shuffle_from_a_pruned_scan(spark, small_archive):

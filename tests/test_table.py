@@ -1,13 +1,16 @@
 """Stored tables: retries, failures, merges and streaming reads."""
 
 import shutil
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lossbook.sources.catalog import publish
 from lossbook.sources.table import DELETED, Dataset, differences
+from lossbook.sources.warehouse import Warehouse
 from lossbook.streaming.batches import drain
 from tests.support import frame, rows_of
 
@@ -71,6 +74,14 @@ def test_merges_insert_update_and_delete(table, things):
     assert rows_of(table.read()) == rows_of(wanted)
 
 
+def test_a_deleted_key_can_be_appended_and_updated_again(table, things):
+    table.append(things((1, "a"), (2, "b")))
+    table.merge(things((1, None), (2, None)).withColumn(DELETED, F.lit(True)))
+    table.append(things((1, "again"), (2, "again")))
+    table.merge(things((2, "changed")))
+    assert rows_of(table.read()) == [(1, "again"), (2, "changed")]
+
+
 def test_many_merges_are_compacted_and_stay_replayable(table, things, monkeypatch):
     monkeypatch.setattr("lossbook.sources.table._MOST_PENDING_MERGES", 2)
     for batch in (1, 2, 3, 3):
@@ -111,6 +122,45 @@ def test_streams_never_see_a_half_committed_batch(warehouse, table, things):
     assert streamed(warehouse) == [(1, "a"), (2, "b")]
 
 
+@pytest.mark.parametrize("files_may_expire", [False, True])
+def test_a_file_lost_before_it_is_read_fails_the_stream_unless_allowed(
+    warehouse, table, things, files_may_expire
+):
+    table.append(things((1, "a")))
+
+    def lose_and_copy(rows, batch):
+        for file in Path(table.path).glob("*/*.parquet"):
+            file.unlink()
+        warehouse.table(COPY).append(rows, batch)
+
+    stream = table.read_stream(files_may_expire=files_may_expire)
+    with nullcontext() if files_may_expire else pytest.raises(PySparkException, match="NOT_EXIST"):
+        drain(stream, warehouse.checkpoint(COPY), lose_and_copy)
+
+
+def test_sql_names_follow_merges_on_a_compound_key(spark, tmp_path, things):
+    warehouse = Warehouse(spark, str(tmp_path / "it's"), "merged")
+    table = warehouse.table(Dataset("silver", "pairs", "Bo's pairs.", key=("id", "value")))
+    table.merge(things((1, "a"), (1, "b"), (2, "a")))
+    for gone in ("a", "c"):
+        table.merge(things((1, "a"), (3, "c")).withColumn(DELETED, F.col("value") == gone))
+        (name,) = publish(warehouse)
+        assert rows_of(spark.table(name)) == rows_of(table.read())
+    assert spark.catalog.getTable(name).description == "Bo's pairs."
+    assert len(spark.catalog.listTables("merged_files")) == 1
+
+
+def test_purging_removes_only_what_the_same_warehouse_object_wrote(spark, warehouse, table, things):
+    table.replace(things((1, "from an earlier job")))
+    later = Warehouse(spark, warehouse.root)
+    for value in ("superseded", "current"):
+        later.table(THINGS).replace(things((1, value)))
+    (left,) = later.purge(THINGS)
+    assert rows_of(spark.read.parquet(left)) == [(1, "from an earlier job")]
+    assert len(list(Path(table.path).iterdir())) == 2
+    assert rows_of(table.read()) == [(1, "current")]
+
+
 def test_a_warehouse_finds_its_tables_and_their_descriptions(warehouse, table, things):
     with pytest.raises(FileNotFoundError):
         table.read()
