@@ -6,7 +6,6 @@ repeated rows as their operators do, and the filters return the columns that the
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lossbook.llm.decontamination import drop_contaminated
 from lossbook.llm.near_duplicates import drop_near_duplicates
