@@ -89,7 +89,8 @@ def fit_language_model(
         .agg((-F.sum("documents") * F.max("weight")).alias("rarity"), in_order.alias("words"))
         .select("rarity", "language", F.array_join("words", " "))
     )
-    return LanguageModel({name: f" {text} ".encode() for _, name, text in sorted(languages.collect())})
+    commonest_first = sorted(languages.collect())
+    return LanguageModel({name: f" {text} ".encode() for _, name, text in commonest_first})
 
 
 def identify_language(

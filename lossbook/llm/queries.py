@@ -69,12 +69,12 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     found = (
         find_contamination(docs, read_table(spark, corpus_dir, "benchmark"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("item_id")).alias("ids"), F.max("similarity").alias("best"))
+        .agg(F.collect_list("item_id").alias("ids"), F.max("similarity").alias("best"))
     )
     return docs.join(found, "doc_id", "left").select(
         "doc_id",
         F.col("ids").isNotNull().alias("contaminated"),
-        F.coalesce("ids", F.array()).alias("item_ids"),
+        F.coalesce(F.sort_array("ids"), F.array()).alias("item_ids"),
         F.coalesce("best", F.lit(0.0)).alias("similarity"),
     )
 

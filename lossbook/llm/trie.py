@@ -58,7 +58,9 @@ def build_trie(values: Mapping[bytes, int]) -> DoubleArrayTrie:
             parents[base + byte] = state
             waiting.append((base + byte, depth + 1, group))
     size = max(bases.values(), default=0) + 256
-    return DoubleArrayTrie(_dense(bases, size, 0), _dense(parents, size, -1), _dense(ends, size, -1))
+    return DoubleArrayTrie(
+        base=_dense(bases, size, 0), check=_dense(parents, size, -1), value=_dense(ends, size, -1)
+    )
 
 
 def _free_base(taken: bytearray, labels: list[int], least: int) -> int:

@@ -79,8 +79,7 @@ def judge_urls(
 
     def domains(host: Column) -> Column:
         counts = F.sequence(F.lit(1), F.least(_label_count(host), F.lit(most_labels or 1)))
-        names = F.transform(counts, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
-        return F.array_remove(names, "")
+        return F.array_remove(F.transform(counts, lambda count: _last_labels(host, count)), "")
 
     host, path = F.col("host"), F.col("path")
     located = with_fields(pages, F.struct(host_of(url).alias("host"), path_of(url).alias("path")))
@@ -128,5 +127,9 @@ def _rule_key(rule: Column) -> Column:
     return F.concat_ws("#", rule["verdict"], rule["host"], rule["path"])
 
 
+def _last_labels(host: Column, count: Column) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), -count)
+
+
 def _label_count(host: Column) -> Column:
     return F.regexp_count(host, F.lit(r"\.")) + 1

@@ -22,6 +22,7 @@ from lossbook.operators.joins import lookup
 from lossbook.sources.scratch import materialize
 
 _SLICE_BYTES = 2**24
+_TALLY = "n_words long, n_common long, logs double, rare array<struct<word string, times long>>"
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -75,11 +76,8 @@ def unigram_scores(
             rare=lists(record(word=spelled, times=times), offsets),
         )
 
-    returns = (
-        "n_words bigint, n_common bigint, logs double, rare array<struct<word string, times bigint>>"
-    )
     row, own, rest = (unused_name(docs, name) for name in ("row", "own", "rest"))
-    tallies = text_function(tally, returns, _SLICE_BYTES)(text)
+    tallies = text_function(tally, _TALLY, _SLICE_BYTES)(text)
     rows = materialize(
         docs.withColumns({row: F.monotonically_increasing_id(), own: tallies}).drop(text)
     )

@@ -64,8 +64,8 @@ def prose(chance: random.Random, count: int, language: str = "north") -> str:
 def junk(chance: random.Random, count: int) -> str:
     """Shouting, a list of links, a wall of symbols or one word over and over."""
     drawn = words(chance, count)
-    kinds = ["!! ".join(drawn).upper(), " | ".join(drawn), "$$$ ".join(drawn), f"{drawn[0]} " * count]
-    return chance.choice(kinds)
+    marked = "!! ".join(drawn).upper(), " | ".join(drawn), "$$$ ".join(drawn)
+    return chance.choice([*marked, f"{drawn[0]} " * count])
 
 
 def with_inserted(chance: random.Random, text: str, extra: Iterable[str]) -> str:

@@ -38,7 +38,8 @@ def sparse(dense):
 
 
 def odd_rows(spark, clashing):
-    return frame(spark, [(None, text, "old") for text in ODD_TEXTS * 2], f"{DOCS}, {clashing} string")
+    rows = [(None, text, "old") for text in ODD_TEXTS * 2]
+    return frame(spark, rows, f"{DOCS}, {clashing} string")
 
 
 def test_samples_are_bounded_per_class_and_weighted_back(spark):
@@ -76,7 +77,7 @@ def test_quality_is_learned_and_odd_rows_are_scored(spark):
     model = fit_quality_model(docs, labels)
     assert rows_of(drop_low_quality(docs, model), "doc_id") == [(n,) for n in range(400) if n % 4]
 
-    scored = rows_of(score_quality(odd_rows(spark, "quality_score"), model), "text", "quality_score")
+    scored = rows_of(score_quality(odd_rows(spark, "quality_score"), model).drop("doc_id"))
     assert len(scored) == 2 * len(set(scored)) == 2 * len(ODD_TEXTS)
     assert all(0 <= score <= 1 for _, score in scored)
     assert dict(scored)[None] == dict(scored)[""]
@@ -90,7 +91,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     def scores(query, folder, changed=()):
         documents = [(n, t, "other" if n in changed else names[n % 3]) for n, t in enumerate(texts)]
         labels = [(n, int((n % 5 > 0) != (n in changed)), 0) for n in range(90)]
-        return by_id(query(spark, write_corpus(tmp_path / folder, documents=documents, labels=labels)))
+        corpus = write_corpus(tmp_path / folder, documents=documents, labels=labels)
+        return by_id(query(spark, corpus))
 
     for query in (queries.quality_scores, queries.languages):
         before = scores(query, "plain")

@@ -25,7 +25,7 @@ BOUNDARY = VOCABULARY - 1
 
 
 def exact_weights():
-    return {name: values.astype(float) for name, values in SIZES.initial_weights(VOCABULARY).items()}
+    return {name: own.astype(float) for name, own in SIZES.initial_weights(VOCABULARY).items()}
 
 
 def test_gradients_equal_finite_differences():

@@ -38,7 +38,10 @@ def test_the_trie_finds_exactly_the_keys_in_a_text(keys, noise):
     steps = trie.matches(np.frombuffer(text, np.uint8), starts, np.full(len(text), len(text)))
     found = [match for ends, values in steps for match in zip(ends, values, strict=True)]
     expected = [
-        (at + len(key), n) for at in starts for n, key in enumerate(keys) if text.startswith(key, at)
+        (at + len(key), number)
+        for at in starts
+        for number, key in enumerate(keys)
+        if text.startswith(key, at)
     ]
     assert sorted(found) == sorted(expected)
 

@@ -1,6 +1,7 @@
 """The whole pipeline on a corpus made up for the test, with one planted fault for each stage."""
 
 import random
+from itertools import batched
 
 import pytest
 
@@ -23,12 +24,12 @@ def corpus(tmp_path_factory):
     texts += [with_inserted(chance, prose(chance, 140), ["idiot", "scum"] * 2) for _ in range(60)]
     texts += [with_inserted(chance, texts[n % 3], ["also"] * (n % 2)) for n in range(60)]
     texts += [f"{prose(chance, 63)} {items[n % 5]} {prose(chance, 45)}" for n in range(60)]
-    planted = {name: set(range(CLEAN + 60 * n, CLEAN + 60 * (n + 1))) for n, name in enumerate(FAULTS)}
-    labelled = [n for n in range(len(texts)) if n % 4]
+    planted = dict(zip(FAULTS, map(set, batched(range(CLEAN, len(texts)), 60)), strict=True))
+    poor, toxic = planted["quality"], planted["toxicity"]
     folder = write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=[(n, text, "north") for n, text in enumerate(texts)],
-        labels=[(n, int(n not in planted["quality"]), int(n in planted["toxicity"])) for n in labelled],
+        labels=[(n, int(n not in poor), int(n in toxic)) for n in range(len(texts)) if n % 4],
         benchmark=list(enumerate(items)),
     )
     return folder, planted
@@ -41,7 +42,7 @@ def test_each_stage_removes_its_own_fault_and_copes_with_odd_rows(spark, corpus)
     odd_texts = [prose(random.Random(2), size) for size in (150, 160, 20_000)] + ODD_TEXTS
     odd = [(-n or None, text, None) for n, text in enumerate(odd_texts)] * 2
     docs = docs.union(frame(spark, odd, "doc_id bigint, text string, lang string"))
-    docs = docs.selectExpr("*", "'a' AS quality", "'b' AS toxic_score", "'c' AS kept", "0 AS weight")
+    docs = docs.selectExpr("*", "1 AS quality", "2 AS toxic_score", "3 AS kept", "0 AS weight")
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folder))
