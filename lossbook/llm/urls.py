@@ -38,8 +38,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 def host_of(url: str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
-    host = F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1)
-    return F.translate(host, ascii_uppercase, ascii_lowercase)
+    return _lower_case(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
 
 
 def path_of(url: str) -> Column:
@@ -70,8 +69,8 @@ def judge_urls(
     null are ignored, repeats change nothing, and any table may be empty. Every page is returned,
     and its columns with the names of the new ones are replaced.
     """
-    rules = rules.select(F.lower("host").alias("host"), "path", "verdict").dropna()
-    blocklist = blocklist.select(F.lower("host").alias("host")).dropna()
+    rules = rules.select(_lower_case("host").alias("host"), "path", "verdict").dropna()
+    blocklist = blocklist.select(_lower_case("host").alias("host")).dropna()
     entries = rules.unionByName(blocklist, allowMissingColumns=True)
     path_lengths, most_labels = entries.agg(
         F.collect_set(F.length("path")), F.max(_label_count(F.col("host")))
@@ -127,6 +126,10 @@ def _rule_key(rule: Column) -> Column:
     return F.concat_ws("#", rule["verdict"], rule["host"], rule["path"])
 
 
+def _lower_case(host: Column | str) -> Column:
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
+
+
 def _last_labels(host: Column, count: Column) -> Column:
     return F.call_function("substring_index", host, F.lit("."), -count)
 

@@ -87,7 +87,7 @@ def test_dropping_on_ties_repeated_rows_null_ids_and_clashing_columns(spark):
         (1, "a b c d e f g h"),
         (1, "a b c d e f g h"),
         (2, "A B  c d e\nf g"),
-        (3, "a b c d e f g x"),
+        (3, "a b c d e f g x y"),
         (4, "É"),
         (5, "é"),
         (6, None),
