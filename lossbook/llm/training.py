@@ -1,14 +1,17 @@
 """Choosing the rows that a model learns from."""
 
-import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.literals import literal
 from lossbook.llm.columns import or_empty
 
+# A class is dealt into lots of which this many make a full sample.
+_LOTS = 4096
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. False for null."""
@@ -30,18 +33,22 @@ def labelled_sample(
         .agg(*(F.max(name).alias(name) for name in (label, *more)))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    name = F.col(label).cast("string")
-    size = literal(dict(known.groupBy(name).count().collect()), "map<string,bigint>")[name]
+    kind = F.col(label).cast("string")
+    sizes = dict(known.groupBy(kind).count().collect())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
-    # Thinning to a little over the bound first keeps a large class from being ranked in one task.
-    enough = max_per_class + 6 * math.sqrt(max_per_class) + 20
-    rank = F.row_number().over(Window.partitionBy(label).orderBy(draw, "doc_id"))
-    chosen = known.where(draw * size <= enough).withColumn("rank", rank)
-    chosen = chosen.where(F.col("rank") <= max_per_class).drop("rank")
+    lot = F.floor(draw * literal(sizes, "map<string,bigint>")[kind] * _LOTS / max_per_class)
+    # Whole lots are taken while they fit, which needs only their sizes and no ranking of rows.
+    lots = known.where(lot < 2 * _LOTS).groupBy(kind, lot).count()
+    drawn, last_lots, weights = Counter(), {}, {}
+    for own, number, size in sorted(lots.collect()):
+        drawn[own] += size
+        if drawn[own] <= max_per_class:
+            last_lots[own], weights[own] = number, sizes[own] / drawn[own]
+    chosen = known.where(lot <= literal(last_lots, "map<string,bigint>")[kind])
     return (
         docs.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy(chosen.columns)
         .agg(F.max("text").alias("text"))
-        .withColumn("weight", F.greatest(size / max_per_class, F.lit(1.0)))
+        .withColumn("weight", literal(weights, "map<string,double>")[kind])
     )
