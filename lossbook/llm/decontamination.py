@@ -17,23 +17,14 @@ from pyspark.sql import functions as F
 
 from lossbook.llm.columns import let, or_empty, shingles, window_starts
 from lossbook.llm.joins import join_findings
-from lossbook.llm.simhash import Windows, block_keys, feature_hashes, fingerprints, group_counts
+from lossbook.llm.simhash import block_keys, feature_hashes, span, window_fingerprints
 from lossbook.operators.joins import lookup
 from lossbook.sources.scratch import materialize
 
-# An item takes the largest size whose span it fills. A size for each length at every word would
-# cost some sixty times as much, and would miss items whose beginning or end was cut off.
-WINDOW_SIZES = (
-    Windows(1, 4, 1),
-    Windows(3, 2, 1),
-    Windows(3, 3, 1),
-    Windows(3, 5, 2),
-    Windows(3, 7, 3),
-    Windows(3, 11, 4),
-    Windows(3, 17, 6),
-    Windows(3, 27, 9),
-    Windows(3, 41, 14),
-)
+# The sizes of windows, by their stride. An item takes the largest whose span it fills. Windows of
+# every length at every word would be some sixty times as many, and would miss items whose
+# beginning or end was cut off.
+STRIDES = (1, 2, 3, 6, 9, 12, 18, 27, 42)
 
 
 @dataclass(frozen=True)
@@ -59,7 +50,7 @@ def find_contamination(
     weighs less the more items have it, so a shared question template does not make a match.
     ``start_word`` is where the best passage begins, from 0; of equally good ones, the first.
 
-    Null texts and ids match nothing, nor do items shorter than a shingle or than five words. Texts
+    Null texts and ids match nothing, nor do items shorter than a shingle or than four words. Texts
     of any length are searched whole. Rows that share an id count together, other columns are
     ignored, and either table may be empty.
     """
@@ -104,14 +95,14 @@ def _words(text: str) -> Column:
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct item's key, words, window size, and distinct shingles with their weights."""
-    fits = [(F.size("words") >= windows.span).cast("int") for windows in WINDOW_SIZES]
+    """Each distinct item's key, words, window stride, and shingles with their weights."""
+    fitting = F.greatest(*(F.when(F.size("words") >= span(stride), stride) for stride in STRIDES))
     items = materialize(
         benchmark.select("item_id", _words("text").alias("words"))
         .where(F.col("item_id").isNotNull())
-        .where(F.size("words") >= max(shingle_words, WINDOW_SIZES[0].span))
+        .where(F.size("words") >= max(shingle_words, span(STRIDES[0])))
         .distinct()
-        .withColumns({"item": F.xxhash64("item_id", "words"), "size": sum(fits) - 1})
+        .withColumns({"item": F.xxhash64("item_id", "words"), "stride": fitting})
     )
     uses = materialize(
         items.select("item", F.explode(shingles(F.col("words"), shingle_words)).alias("shingle"))
@@ -131,69 +122,41 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Where in which document an item would start, for each pair of windows within the radius."""
-    sizes = sorted(items.agg(F.collect_set("size")).first()[0]) or [0]
-    keys = block_keys(F.col("item_print"), matching.blocks, matching.radius // matching.blocks)
-    prints = items.select(
-        "item",
-        "size",
-        F.size("words").alias("n_words"),
-        F.posexplode(_item_fingerprints(sizes)).alias("offset", "item_print"),
-    )
-    index = materialize(_by_block(prints, keys))
+    strides = sorted(items.agg(F.collect_set("stride")).first()[0]) or [STRIDES[-1]]
+    windows = window_fingerprints(docs, feature_hashes(_words("text")), strides, "doc_id")
+    index = materialize(_item_index(items, strides, matching))
     if index.count() <= matching.max_broadcast_rows:
         index = F.broadcast(index)
-
-    strides = F.lit([windows.group_size * windows.step for windows in WINDOW_SIZES])
-    windows = (
-        docs.select("doc_id", F.inline(_document_fingerprints(sizes)))
-        .select("doc_id", "size", F.posexplode("prints").alias("number", "print"))
-        .withColumn("position", F.col("number") * strides[F.col("size")])
-    )
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     return (
-        _by_block(windows, block_keys(F.col("print"), matching.blocks))
+        _by_block(windows, matching.blocks, flips=0)
         .join(index, "key")
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= matching.radius)
+        .where(distance <= matching.radius)
         .withColumn("start_word", F.col("position") - F.col("offset"))
     )
 
 
-def _by_block(windows: DataFrame, keys: Column) -> DataFrame:
-    """One row per key. The size becomes part of it, so only windows of equal size meet."""
-    keyed = windows.withColumn("key", F.explode(keys))
-    return keyed.withColumn("key", F.col("key") * len(WINDOW_SIZES) + F.col("size")).drop("size")
-
-
-def _item_fingerprints(sizes: list[int]) -> Column:
-    """The fingerprints of an item's windows of its own size, one at every word."""
-
-    def own(counts: Column) -> Column:
-        everywhere = {size: Windows(1, WINDOW_SIZES[size].features, 1) for size in sizes}
-        return F.coalesce(
-            *(F.when(F.col("size") == s, fingerprints(counts, w)) for s, w in everywhere.items())
-        )
-
-    return let(let(feature_hashes(F.col("words")), lambda hashes: group_counts(hashes, 1)), own)
-
-
-def _document_fingerprints(sizes: list[int]) -> Column:
-    """For each size, the fingerprints of the text's windows."""
-
-    def sharing_groups(hashes: Column, group_size: int) -> Column:
-        def of_size(groups: Column, size: int) -> Column:
-            prints = fingerprints(groups, WINDOW_SIZES[size])
-            return F.struct(F.lit(size).alias("size"), prints.alias("prints"))
+def _item_index(items: DataFrame, strides: list[int], matching: Matching) -> DataFrame:
+    """Every item's windows of its own size, one at each ``offset``, under all their keys."""
+    shifted = items.select(
+        "item",
+        "words",
+        F.size("words").alias("n_words"),
+        F.col("stride").alias("own_stride"),
+        F.explode(F.sequence(F.lit(0), F.col("stride") - 1)).alias("shift"),
+    )
+    hashes = feature_hashes(F.slice("words", F.col("shift") + 1, F.col("n_words")))
+    windows = window_fingerprints(shifted, hashes, strides, *shifted.drop("words").columns)
+    flips = matching.radius // matching.blocks
+    return _by_block(windows.where("stride = own_stride"), matching.blocks, flips).selectExpr(
+        "key", "item", "n_words", "position + shift AS offset", "fingerprint AS item_fingerprint"
+    )
 
-        own = [size for size in sizes if WINDOW_SIZES[size].group_size == group_size]
-        return let(
-            group_counts(hashes, group_size),
-            lambda groups: F.array(*(of_size(groups, size) for size in own)),
-        )
 
-    group_sizes = sorted({WINDOW_SIZES[size].group_size for size in sizes})
-    return let(
-        feature_hashes(_words("text")),
-        lambda hashes: F.concat(*(sharing_groups(hashes, size) for size in group_sizes)),
-    )
+def _by_block(windows: DataFrame, blocks: int, flips: int) -> DataFrame:
+    """One row per key. The stride becomes part of it, so only windows of equal size meet."""
+    keyed = windows.withColumn("key", F.explode(block_keys(F.col("fingerprint"), blocks, flips)))
+    return keyed.withColumn("key", F.col("key") * (STRIDES[-1] + 1) + F.col("stride"))
 
 
 def _share_of_item_weight(found: Column) -> Column:

@@ -1,15 +1,17 @@
 """SimHash fingerprints of word windows and their multi-index Hamming keys, as Spark SQL."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import combinations, pairwise
-from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.llm.columns import let, window_starts
 
+STRIDES_PER_WINDOW = 3
+
 # The 64 bit counts of a window are kept a byte each in eight longs. This is 1 in every byte.
 _ONES = 0x0101010101010101
 _LANES = range(8)
@@ -17,25 +19,9 @@ _LANES = range(8)
 _SHORT_WORD_BYTES = 3
 
 
-class Windows(NamedTuple):
-    """Windows of ``groups`` groups of ``group_size`` features, one every ``step`` groups.
-
-    Overlapping windows share the counts of their groups. A window has at most 126 features.
-    """
-
-    group_size: int
-    groups: int
-    step: int
-
-    @property
-    def features(self) -> int:
-        """The number of features in a window."""
-        return self.group_size * self.groups
-
-    @property
-    def span(self) -> int:
-        """The fewest words that hold a whole window, wherever in a text they stand."""
-        return self.group_size * (self.groups + self.step)
+def span(stride: int) -> int:
+    """The fewest words that hold a whole window of a stride, wherever in a text they stand."""
+    return stride * (STRIDES_PER_WINDOW + 1)
 
 
 def feature_hashes(words: Column) -> Column:
@@ -51,38 +37,34 @@ def feature_hashes(words: Column) -> Column:
     return let(words, features)
 
 
-def group_counts(hashes: Column, group_size: int) -> Column:
-    """For each consecutive group of hashes, how many of them have each bit set."""
+def window_fingerprints(
+    rows: DataFrame, hashes: Column, strides: Sequence[int], *kept: str
+) -> DataFrame:
+    """The SimHash of each window of ``hashes``: the bits that more than half of them have.
 
-    def add(counts: Column, value: Column) -> Column:
-        return _counts(counts[f"c{k}"] + F.shiftright(value, k).bitwiseAND(_ONES) for k in _LANES)
+    For each of the ``strides``, which may be up to 42, a window starts at every multiple. The
+    result has the ``kept`` columns, ``stride``, ``position`` from 0 and ``fingerprint``.
 
-    return F.transform(
-        window_starts(hashes, group_size, group_size),
-        lambda start: F.aggregate(F.slice(hashes, start, group_size), _zero_counts(), add),
+    Array functions are interpreted, so they count each stretch of one stride only once. Adding the
+    stretches of a window and taking the majority is left to compiled code.
+    """
+    stretches, parts = F.col("stretches"), [f"part{n}" for n in range(STRIDES_PER_WINDOW)]
+    count = F.greatest(F.size(stretches) - (STRIDES_PER_WINDOW - 1), F.lit(0))
+    neighbours = (F.slice(stretches, n + 1, count).alias(name) for n, name in enumerate(parts))
+    # The bias lifts exactly the counts above one half to 64 or more, which sets their bit 6.
+    bias = (63 - F.shiftright(F.col("stride") * STRIDES_PER_WINDOW, 1)) * _ONES
+    lanes = (sum((F.col(f"window.{part}.c{k}") for part in parts), F.col("bias")) for k in _LANES)
+    bits = (F.shiftright(lane, 6).bitwiseAND(_ONES) for lane in lanes)
+    majority = reduce(lambda low, high: low.bitwiseOR(high), map(F.shiftleft, bits, _LANES))
+    return (
+        rows.select(*kept, F.inline(let(hashes, lambda own: _stretch_counts(own, strides))))
+        .withColumn("bias", bias)
+        .select("*", F.posexplode(F.arrays_zip(*neighbours)).alias("number", "window"))
+        .withColumns({"position": F.col("number") * F.col("stride"), "fingerprint": majority})
+        .select(*kept, "stride", "position", "fingerprint")
     )
 
 
-def fingerprints(groups: Column, windows: Windows) -> Column:
-    """The SimHash of each window: the bits that more than half of its features have."""
-
-    def add(counts: Column, more: Column) -> Column:
-        return _counts(counts[f"c{k}"] + more[f"c{k}"] for k in _LANES)
-
-    def majority(counts: Column) -> Column:
-        # The bias lifts exactly the counts above one half to 64 or more, which sets their bit 6.
-        bias = (63 - windows.features // 2) * _ONES
-        bits = (F.shiftright(counts[f"c{k}"] + bias, 6).bitwiseAND(_ONES) for k in _LANES)
-        return reduce(lambda low, high: low.bitwiseOR(high), map(F.shiftleft, bits, _LANES))
-
-    def fingerprint(start: Column) -> Column:
-        return F.aggregate(
-            F.slice(groups, start + 1, windows.groups - 1), groups[start - 1], add, majority
-        )
-
-    return F.transform(window_starts(groups, windows.groups, windows.step), fingerprint)
-
-
 def block_keys(fingerprint: Column, blocks: int, flips: int = 0) -> Column:
     """The keys of a fingerprint's blocks of bits, each also with up to ``flips`` bits inverted.
 
@@ -101,9 +83,35 @@ def block_keys(fingerprint: Column, blocks: int, flips: int = 0) -> Column:
     return F.array(*(key for number, bits in enumerate(bounds) for key in keys(number, *bits)))
 
 
-def _counts(lanes: Iterable[Column]) -> Column:
-    return F.struct(*(lane.alias(f"c{k}") for k, lane in enumerate(lanes)))
+def _stretch_counts(hashes: Column, strides: Sequence[int]) -> Column:
+    """For each stride, how many hashes of each stretch of that length have each bit set."""
+
+    def bit(value: Column, lane: int) -> Column:
+        return F.shiftright(value, lane).bitwiseAND(_ONES)
+
+    def of_stride(shortest: Column, stride: int) -> Column:
+        longer = _group_sums(shortest, stride // unit, lambda own, lane: own[f"c{lane}"])
+        stretches = longer if stride > unit else shortest
+        return F.struct(F.lit(stride).alias("stride"), stretches.alias("stretches"))
+
+    unit = math.gcd(*strides)
+    return let(
+        _group_sums(hashes, unit, bit),
+        lambda shortest: F.array(*(of_stride(shortest, stride) for stride in strides)),
+    )
 
 
-def _zero_counts() -> Column:
-    return _counts(F.lit(0).cast("long") for _ in _LANES)
+def _group_sums(values: Column, size: int, count: Callable[[Column, int], Column]) -> Column:
+    """For each group of ``size`` consecutive values, the sum of their counts in every lane."""
+
+    def lanes(of_lane: Callable[[int], Column]) -> Column:
+        return F.struct(*(of_lane(k).alias(f"c{k}") for k in _LANES))
+
+    def add(sums: Column, value: Column) -> Column:
+        return lanes(lambda k: sums[f"c{k}"] + count(value, k))
+
+    zeros = lanes(lambda _: F.lit(0).cast("long"))
+    return F.transform(
+        window_starts(values, size, size),
+        lambda start: F.aggregate(F.slice(values, start, size), zeros, add),
+    )

@@ -5,13 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lossbook.llm.decontamination import (
-    WINDOW_SIZES,
-    Matching,
-    drop_contaminated,
-    find_contamination,
-)
-from lossbook.llm.simhash import block_keys, fingerprints, group_counts
+from lossbook.llm.decontamination import STRIDES, Matching, drop_contaminated, find_contamination
+from lossbook.llm.simhash import STRIDES_PER_WINDOW, block_keys, span, window_fingerprints
 from tests.llm.corpus import DOCS, ODD_TEXTS, words
 from tests.support import frame, rows_of
 
@@ -26,19 +21,21 @@ def embedded(chance, passage, before=20):
     return " ".join([*words(chance, before), *passage, *words(chance, chance.randrange(3))])
 
 
-@pytest.mark.parametrize("windows", [WINDOW_SIZES[0], WINDOW_SIZES[3], WINDOW_SIZES[-1]])
-def test_a_fingerprint_has_the_bits_of_the_majority(spark, windows):
+@pytest.mark.parametrize("strides", [STRIDES, (6, 9)])
+def test_a_fingerprint_has_the_bits_of_the_majority(spark, strides):
     chance = random.Random(1)
     hashes = [signed(chance.getrandbits(64)) for _ in range(200)] + [-1] * 200
-    rows = frame(spark, [(hashes,)], "hashes array<bigint>")
-    groups = rows.select(group_counts(F.col("hashes"), windows.group_size).alias("groups"))
-    size, stride = windows.features, windows.group_size * windows.step
+    rows = frame(spark, [(hashes,), ([],)], "hashes array<bigint>")
 
     def majority(own):
-        return signed(sum(1 << n for n in range(64) if 2 * sum(h >> n & 1 for h in own) > size))
+        return signed(sum(1 << n for n in range(64) if 2 * sum(h >> n & 1 for h in own) > len(own)))
 
-    expected = [majority(hashes[at : at + size]) for at in range(0, 401 - size, stride)]
-    assert groups.select(fingerprints(F.col("groups"), windows)).first()[0] == expected
+    expected = [
+        (stride, at, majority(hashes[at : at + STRIDES_PER_WINDOW * stride]))
+        for stride in strides
+        for at in range(0, 401 - STRIDES_PER_WINDOW * stride, stride)
+    ]
+    assert rows_of(window_fingerprints(rows, F.col("hashes"), strides)) == expected
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(7, 4), (3, 4), (5, 3)])
@@ -55,7 +52,7 @@ def test_all_fingerprints_within_the_radius_share_a_key(spark, radius, blocks):
 @pytest.mark.parametrize("matching", [Matching(), Matching(max_broadcast_rows=0)])
 def test_copies_of_every_length_are_found_at_every_offset(spark, matching):
     chance = random.Random(3)
-    lengths = sorted({windows.span + step for windows in WINDOW_SIZES for step in (-1, 0)} - {4})
+    lengths = sorted({max(span(stride) + step, 5) for stride in STRIDES for step in (-1, 0)})
     items = {length: words(chance, length, "south") for length in lengths}
     copies = [(length, offset) for length in lengths for offset in range(min(length, 43))]
     docs = [
