@@ -81,9 +81,8 @@ def with_packed_pieces(docs: DataFrame, pieces: PieceModel, text: str = "text")
         raise ValueError("The vocabulary must have fewer than 65,536 pieces.")
 
     def pack(texts: pa.Array) -> pa.Array:
-        words = split_words(texts.cast(pa.string()))
-        spelled = pieces.segment(pc.binary_join_element_wise("", words.distinct, " "))
-        ids = spelled.cast(pa.list_(pa.uint16())).take(words.codes)
+        words = split_words(texts)
+        ids = pieces.encode(words.distinct).cast(pa.list_(pa.uint16())).take(words.codes)
         return binaries(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets])
 
     return docs.withColumn("packed_pieces", text_function(pack, "binary", _SLICE_BYTES)(text))

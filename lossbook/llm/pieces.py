@@ -44,8 +44,9 @@ class PieceModel:
     scores: np.ndarray
     byte_ids: np.ndarray
     trie: DoubleArrayTrie
-    # Whether no piece reaches from one word into the next, so that words can be searched apart.
-    splits_at_spaces: bool
+    # By pair of bytes: whether no piece has them next to each other. A text can be cut between such
+    # bytes without changing its best spelling, which for most vocabularies leaves single words.
+    never_joined: np.ndarray
 
     def __len__(self) -> int:
         return len(self.scores)
@@ -57,19 +58,15 @@ class PieceModel:
         data = np.insert(data, offsets[:-1][has_text], ord(" "))
         offsets = offsets + offsets_of(has_text)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.splits_at_spaces:
-            is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        is_cut[1:-1] = self.never_joined[_byte_pairs(data)]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        ids = self.segment(words.dictionary).take(words.indices)
+        spelled = [self._viterbi(part) for part in slices(words.dictionary, _LATTICE_BYTES)]
+        ids = pa.concat_arrays(spelled).take(words.indices)
         bounds = ids.offsets.take(np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(bounds, ids.values, mask=texts.is_null())
 
-    def segment(self, words: pa.Array) -> pa.ListArray:
-        """The ids of the best-scoring pieces that spell each string exactly."""
-        return pa.concat_arrays([self._viterbi(part) for part in slices(words, _LATTICE_BYTES)])
-
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, without the space that encoding put before it."""
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -145,12 +142,15 @@ def piece_model(pieces: Sequence[tuple[str, float | None]]) -> PieceModel:
     text_scores = [pieces[number][1] for number in text_ids.values()]
     scores = np.full(len(pieces), min(text_scores, default=0.0) - _FALLBACK_PENALTY)
     scores[list(text_ids.values())] = text_scores
+    never_joined = np.ones(2**16, bool)
+    for surface in text_ids:
+        never_joined[_byte_pairs(np.frombuffer(surface, np.uint8))] = False
     return PieceModel(
         surfaces=pa.array(surfaces, pa.binary()),
         scores=scores,
         byte_ids=np.array([byte_ids[byte] for byte in range(256)]),
         trie=build_trie(text_ids),
-        splits_at_spaces=not any(b" " in surface.lstrip(b" ") for surface in text_ids),
+        never_joined=never_joined,
     )
 
 
@@ -219,5 +219,9 @@ def checked_encoding(docs: DataFrame, model: PieceModel, text: str = "text") ->
     return both.withColumns(checks).drop(decoded)
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 def _list_sizes(ids: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(ids).fill_null(0).to_numpy()
