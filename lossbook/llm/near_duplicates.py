@@ -152,7 +152,8 @@ def _shared_buckets(sets: DataFrame, banding: Banding) -> DataFrame:
     ]
     members = sets.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return join_findings(members, sizes.where("bucket_size > 1"), ["bucket"], "inner", "doc_id")
+    shared = materialize(sizes.where("bucket_size > 1"))
+    return lookup(members, shared, ["bucket"], "doc_id", "inner")
 
 
 def _with_hubs(members: DataFrame) -> DataFrame:
@@ -186,9 +187,8 @@ def _links_to_hubs(
 
 def _evidence_against(resemblance: Resemblance, banding: Banding) -> Column:
     def estimate(own: pa.Array, hub: pa.Array, size: pa.Array, hub_size: pa.Array) -> pa.Array:
-        own, hub = (
-            flat_bytes(side)[0].view(np.uint16).reshape(-1, banding.registers) for side in (own, hub)
-        )
+        shape = -1, banding.registers
+        own, hub = (flat_bytes(side)[0].view(np.uint16).reshape(shape) for side in (own, hub))
         _, evidence = estimate_similarity(
             own, hub, size.to_numpy(), hub_size.to_numpy(), float(resemblance.threshold)
         )

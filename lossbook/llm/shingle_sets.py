@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lossbook.llm.arrays import distinct_per_list, lists, run_hashes, split_words, text_function
 from lossbook.operators.joins import lookup
+from lossbook.operators.skew import salted
 from lossbook.sources.scratch import materialize
 
 
@@ -97,9 +98,10 @@ def links_between_circles(
         )
         .distinct()
     )
-    hopeful = entries.select("circle", "doc_id", "n_shingles").distinct()
+    hopeful = materialize(entries.select("circle", "doc_id", "n_shingles").distinct())
     hosts = hopeful.withColumnRenamed("circle", "place")
-    visitors = hopeful.join(meetings, "circle").drop("circle")
+    travellers, meetings, key = salted(hopeful, meetings, ["circle"], "doc_id")
+    visitors = travellers.join(meetings, key).select(hosts.columns)
     return confirmed_links(hosts, visitors, texts, resemblance)
 
 
@@ -110,8 +112,8 @@ def _prefix_entries(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     the partner, to ``reach``.
     """
     sets = text_function(lambda texts: _as_lists(*resemblance.sets(texts)), "array<bigint>")
-    docs = materialize(docs.select("doc_id", "circle", sets("text").alias("set")))
-    held = docs.select("doc_id", F.size("set").alias("n_shingles"), F.explode("set").alias("shingle"))
+    docs = materialize(docs.select("doc_id", "circle", sets("text").alias("shingles")))
+    held = docs.selectExpr("doc_id", "size(shingles) AS n_shingles", "explode(shingles) AS shingle")
     shared = materialize(
         held.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("n_shingles").alias("smallest"))
