@@ -5,6 +5,7 @@ In training those probabilities come from models that have not seen the row, so
 trust them only as far as it can on new rows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -116,6 +117,16 @@ def fit_chain(
     return links
 
 
+def commonness_ratio(having: Sequence, totals: Sequence[int]):
+    """How many times commoner a feature is with a label than without it, smoothed towards 1.
+
+    Both arguments count the rows without and with the label. ``having`` may hold arrays or columns.
+    """
+    size = sum(totals) + 2
+    without, with_ = (having[side] * (size / (totals[side] + 1)) + 1 for side in (0, 1))
+    return with_ / without
+
+
 def _inputs(features: SparseRows, columns: np.ndarray, earlier: np.ndarray) -> SparseRows:
     return features.only(columns).beside(np.column_stack([earlier, np.ones(len(earlier))]))
 
@@ -125,15 +136,15 @@ def _telling(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that speak for the label, and the log of how much commoner each is with it."""
     prior = (totals[:, None] + 1) / (totals.sum() + 2)
-    rates = (having + prior) / prior
-    columns = np.flatnonzero(rates[1] >= settings.min_ratio * rates[0])
+    ratios = commonness_ratio(having, totals)
+    columns = np.flatnonzero(ratios >= settings.min_ratio)
     observed = np.stack([having[:, columns], totals[:, None] - having[:, columns]])
     expected = observed.sum(axis=1, keepdims=True) * prior
     surprise = np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))
     statistic = 2 * (observed * surprise).sum(axis=(0, 1))
     best = np.argsort(-statistic, kind="stable")[: settings.max_features]
     columns = columns[best[statistic[best] >= settings.min_statistic]]
-    return columns, np.log(rates[1, columns] / rates[0, columns])
+    return columns, np.log(ratios[columns])
 
 
 def _regress(

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,17 @@ from lossbook.llm.arrays import (
     string_hashes,
     text_function,
 )
-from lossbook.llm.chain import ChainSettings, Link, SparseRows, fit_chain, predict_chain
+from lossbook.llm.chain import (
+    ChainSettings,
+    Link,
+    SparseRows,
+    commonness_ratio,
+    fit_chain,
+    predict_chain,
+)
 from lossbook.llm.columns import let, with_fields
 from lossbook.llm.training import labelled_sample
+from lossbook.sources.scratch import materialize
 
 # Words that show to which category a text belongs, once it is known to be toxic.
 SEED_WORDS = {
@@ -33,6 +43,7 @@ SEED_WORDS = {
 
 # A word counts as itself and as its first 4 and 6 bytes, which its inflections share.
 _STEM_BYTES = (None, 4, 6)
+_FEATURES = "hashes array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
@@ -78,20 +89,16 @@ def fit_toxicity_model(
         return F.array(*own, is_toxic)
 
     toxic_words = F.split(F.when(is_toxic, F.lower("text")).otherwise(""), r"\P{L}+")
-    measure = text_function(_features, "hashes array<int>, values array<float>")
-    examples = sample.select(
-        "doc_id",
-        "weight",
-        F.xxhash64("text").alias("copies"),
-        let(toxic_words, flags).alias("flags"),
-        measure("text").alias("features"),
-    )
-    table = examples.toArrow().sort_by("doc_id")
+    fold = F.pmod(F.xxhash64("text"), F.lit(settings.folds))
+    examples = materialize(sample.withColumns({"flags": let(toxic_words, flags), "fold": fold}))
+    candidates = _candidate_features(examples, len(categories) + 1, settings)
+    measure = text_function(partial(_features, vocabulary=candidates), _FEATURES)
+    table = examples.select("doc_id", "flags", "weight", "fold", measure("text").alias("features"))
+    table = table.toArrow().sort_by("doc_id")
     targets = np.array(table["flags"].to_pylist(), bool).reshape(-1, len(categories) + 1)
-    features = table["features"].combine_chunks()
-    candidates = features.field("hashes").filter(targets.any(axis=1)).flatten().unique()
-    weights, copies = table["weight"].to_numpy(), table["copies"].to_numpy()
-    links = fit_chain(_matrix(features, candidates), targets, weights, copies, settings)
+    features = _matrix(table["features"].combine_chunks(), candidates)
+    weights, folds = table["weight"].to_numpy(), table["fold"].to_numpy()
+    links = fit_chain(features, targets, weights, folds, settings)
     used = np.unique(np.concatenate([link.columns for link in links]))
     links = [Link(np.searchsorted(used, link.columns), link.weights) for link in links]
     return ToxicityModel((*categories, "toxic"), candidates.take(used), links)
@@ -122,6 +129,27 @@ def _scores(model: ToxicityModel, text: str) -> Column:
     return text_function(model.probabilities, returns)(text)
 
 
+def _candidate_features(examples: DataFrame, labels: int, settings: ChainSettings) -> pa.Array:
+    """The features that any link could choose in any fold, so that only those are collected."""
+    counts = [
+        F.count_if((F.col("fold") != fold) & (F.col("flags")[label] == side))
+        for fold in range(settings.folds + 1)
+        for label in range(labels)
+        for side in (False, True)
+    ]
+    ratios = map(commonness_ratio, batched(counts, 2), batched(examples.agg(*counts).first(), 2))
+    hashes = text_function(_features, _FEATURES)("text")["hashes"]
+    return (
+        examples.select("fold", "flags", F.explode(hashes).alias("feature"))
+        .groupBy("feature")
+        .agg(F.greatest(*ratios).alias("ratio"))
+        .where(F.col("ratio") >= settings.min_ratio)
+        .toArrow()["feature"]
+        .combine_chunks()
+        .sort()
+    )
+
+
 def _features(texts: pa.Array, vocabulary: pa.Array | None = None) -> pa.StructArray:
     """The hashes of each text's words and stems, all or those in ``vocabulary``, and their values.
 
