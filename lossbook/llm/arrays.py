@@ -45,7 +45,9 @@ def text_function(
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of ``texts``, at least one, of about ``slice_bytes`` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return (texts[part] for part in ranges(sizes, slice_bytes))
+    yield from (texts[part] for part in ranges(sizes, slice_bytes))
+    # Workers outlive their tasks, and each would otherwise keep the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def ranges(sizes: np.ndarray, total: int) -> list[slice]:
