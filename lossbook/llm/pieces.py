@@ -19,10 +19,11 @@ from lossbook.llm.arrays import (
     offsets_of,
     places,
     ranges,
+    record,
     slices,
     text_function,
 )
-from lossbook.llm.columns import unused_name
+from lossbook.llm.columns import with_fields
 from lossbook.llm.trie import DoubleArrayTrie, build_trie
 
 SPACE_MARKER = "▁"
@@ -30,8 +31,7 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 # How far a fallback byte's log score lies below that of the rarest piece.
 _FALLBACK_PENALTY = 10.0
-# Each distinct word of this much text is searched once, this many bytes of words at a time.
-_TEXT_BYTES = 2**23
+# Each distinct word of a slice of texts is searched once, this many bytes of words at a time.
 _LATTICE_BYTES = 2**16
 _DECODED_IDS = 2**20
 
@@ -186,7 +186,7 @@ def encode_pieces(
     null and the empty text an empty list. Of equally good spellings, that with the longer last
     piece wins. Rows are encoded one by one, whatever their length and however often they repeat.
     """
-    return docs.withColumn(ids, text_function(model.encode, "array<int>", _TEXT_BYTES)(text))
+    return docs.withColumn(ids, text_function(model.encode, "array<int>")(text))
 
 
 def decode_pieces(
@@ -208,15 +208,18 @@ def decode_pieces(
 def checked_encoding(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """Add or replace ``token_ids``, ``n_tokens`` (0 for null) and ``round_trip``.
 
-    The last says whether decoding the ids gives the text back.
+    The last says whether decoding the ids gives the text back. Both directions run in one function,
+    because two would keep twice as many Python workers in each executor's memory.
     """
-    decoded = unused_name(docs, "decoded_text")
-    checks = {
-        "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"),
-        "round_trip": F.col(decoded).eqNullSafe(F.col(text)),
-    }
-    both = decode_pieces(encode_pieces(docs, model, text), model, text=decoded)
-    return both.withColumns(checks).drop(decoded)
+
+    def encode_and_check(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts)
+        comes_back = pc.equal(model.decode(ids), texts).fill_null(True)
+        sizes = _list_sizes(ids).astype(np.int64)
+        return record(token_ids=ids, n_tokens=sizes, round_trip=comes_back)
+
+    returns = "token_ids array<int>, n_tokens bigint, round_trip boolean"
+    return with_fields(docs, text_function(encode_and_check, returns)(text))
 
 
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
