@@ -26,9 +26,9 @@ class Architecture:
 
     width: int = 8
     hidden: int = 16
-    classes: int = 32
-    window: int = 32
-    overlap: int = 8
+    classes: int = 96
+    window: int = 24
+    overlap: int = 4
 
     @property
     def stride(self) -> int:
@@ -116,12 +116,12 @@ class Reading:
 
         That of ``pieces`` is by window and place, not by piece id.
         """
-        weights, counted = self.weights, counted.ravel()
-        d_logits = self.odds
-        d_logits *= (counted / self.total_odds)[:, None]
-        d_logits.ravel()[self._cells(classes)] -= counted
-        d_hidden = d_logits @ weights["output"].T
-        d_hidden *= self.active
+        weights, excess = self.weights, self.odds
+        # The logits' gradient is ``excess * scale``; scaling the narrow hidden layer is cheaper.
+        excess.ravel()[self._cells(classes)] -= self.total_odds
+        scale = (counted.ravel() / self.total_odds)[:, None] * self.active
+        d_hidden = excess @ weights["output"].T
+        d_hidden *= scale
 
         d_attended = d_hidden @ weights["attended"].T
         baseline = _row_sums(d_attended * self.attended).reshape(*classes.shape, 1)
@@ -141,7 +141,7 @@ class Reading:
             "query": self.own.T @ d_queries,
             "own": self.own.T @ d_hidden,
             "attended": self.attended.T @ d_hidden,
-            "output": self.hidden.T @ d_logits,
+            "output": (self.hidden * scale).T @ excess,
         }
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:

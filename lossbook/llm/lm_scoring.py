@@ -2,7 +2,7 @@
 
 The network predicts the class of the next subword piece, and corpus counts give the piece's
 probability within its class (Goodman, ICASSP 2001). Together they are a distribution over the whole
-vocabulary, at the cost of a small softmax.
+vocabulary, at the cost of a small softmax. The classes are learned from the corpus too.
 
 Training is one pass over every piece of every document, in a few rounds. In each round all tasks
 start from the same weights and learn from their own rows, and Spark averages what they changed.
@@ -14,19 +14,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.arrays import binaries, flat_bytes, record, slices, split_words, text_function
+from lossbook.llm.arrays import binaries, record, slices, split_words, text_function
 from lossbook.llm.attention import Architecture, Optimizer, Reading, Weights, Windows, cut_windows
 from lossbook.llm.columns import with_fields
+from lossbook.llm.piece_classes import learn_classes, unpacked
 from lossbook.llm.pieces import PieceModel
 
 _SLICE_BYTES = 2**23
 _SCORED_WINDOWS = 256
-# Added to each piece's count, so that one never seen in training is still possible.
-_PSEUDO_COUNT = 0.1
 
 
 @dataclass(frozen=True)
@@ -57,7 +55,7 @@ class AttentionModel:
 
     def windows(self, packed: pa.Array) -> Windows:
         """The windows of texts as ``with_packed_pieces`` encodes them."""
-        return cut_windows(*_unpacked(packed), len(self.classes) - 1, self.sizes)
+        return cut_windows(*unpacked(packed), len(self.classes) - 1, self.sizes)
 
     def score(self, packed: pa.Array) -> pa.StructArray:
         """The number of pieces, the end included, and the log10 probability of each text."""
@@ -99,12 +97,8 @@ def fit_attention_model(
     The weights depend slightly on how the rows are partitioned.
     """
     encoded = encoded.select("packed_pieces")
-    counts = _piece_counts(encoded, len(pieces) + 1)
-    starts_word = pc.starts_with(pieces.surfaces, " ").to_numpy(zero_copy_only=False)
-    classes = _classes(counts, np.append(starts_word, True), sizes.classes)
-    counts += _PSEUDO_COUNT
-    log_shares = np.log(counts / np.bincount(classes, counts)[classes])
-    model = AttentionModel(sizes, sizes.initial_weights(len(counts)), classes, log_shares)
+    classes, log_shares = learn_classes(encoded, len(pieces) + 1, sizes.classes)
+    model = AttentionModel(sizes, sizes.initial_weights(len(classes)), classes, log_shares)
     lot = F.pmod(F.xxhash64("packed_pieces"), F.lit(100))
     for first, end in pairwise((0, *training.round_ends)):
         model = _trained_round(model, encoded.where(lot.between(first, end - 1)), training)
@@ -121,34 +115,6 @@ def score_texts(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     return with_fields(encoded, score("packed_pieces"))
 
 
-def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(packed)
-    return data.view(np.uint16), offsets // 2
-
-
-def _piece_counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(vocabulary, np.int64)
-        for packed in (part for batch in batches for part in slices(batch[0])):
-            counts += np.bincount(_unpacked(packed)[0], minlength=vocabulary)
-            counts[-1] += len(packed)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "uses": counts[counts > 0]})
-
-    totals = encoded.mapInArrow(count, "id bigint, uses bigint").groupBy("id").sum("uses").toArrow()
-    counts = np.zeros(vocabulary)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return counts
-
-
-def _classes(counts: np.ndarray, starts_word: np.ndarray, number: int) -> np.ndarray:
-    """Classes of pieces alike in frequency and in whether they start a word."""
-    order = np.lexsort((-counts, starts_word))
-    mass = np.sqrt(counts[order])
-    classes = np.empty(len(counts), np.intp)
-    classes[order] = (mass.cumsum() - mass / 2) / (mass.sum() + 1) * number
-    return classes
-
-
 def _trained_round(model: AttentionModel, encoded: DataFrame, training: Training) -> AttentionModel:
     """The model plus the tasks' changes, each weighted by the steps that it took."""
     overlap, before = model.sizes.overlap, _flattened(model.weights)

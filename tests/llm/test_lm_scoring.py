@@ -14,7 +14,9 @@ from lossbook.llm.lm_scoring import (
     score_texts,
     with_packed_pieces,
 )
+from lossbook.llm.piece_classes import learn_classes
 from lossbook.llm.pieces import load_piece_model
+from lossbook.llm.queries import language_model_scores
 from lossbook.llm.word_baseline import unigram_scores
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, prose
 from tests.support import frame, rows_of
@@ -81,6 +83,23 @@ def test_batched_scores_equal_those_from_one_prefix_at_a_time():
     assert found.field("log10_probability").to_pylist() == pytest.approx(list(map(score, texts)))
 
 
+def test_pieces_that_follow_the_same_piece_share_a_class(spark):
+    # Piece 0 opens every text. Then comes 1 or 2, then 3, and then 4 or 5; 6 and 7 never occur.
+    texts = [[0, 1, 3, 4]] * 40 + [[0, 2, 3, 5]] * 10
+    rows = [(np.array(text, np.uint16).tobytes(),) for text in texts] + [(b"",), (None,)]
+    classes, log_shares = learn_classes(frame(spark, rows, "packed_pieces binary"), VOCABULARY, 5)
+    assert classes[1] == classes[2] and classes[4] == classes[5]
+    assert len(set(classes[[0, 1, 3, 4, BOUNDARY]])) == 5
+    assert np.exp(log_shares[1] - log_shares[2]) == pytest.approx(40.1 / 10.1)
+    assert np.bincount(classes, np.exp(log_shares)) == pytest.approx(np.ones(5))
+
+
+def test_the_model_beats_the_word_baseline_on_held_out_documents(spark, large_archive):
+    held_out = language_model_scores(spark, large_archive).where("held_out")
+    score, base_score = held_out.groupBy().sum("score", "base_score").first()
+    assert base_score < score < 0
+
+
 def test_training_learns_what_only_attention_can_see(spark):
     # In these made-up texts a word returns after "and", so the piece before it tells nothing.
     chance, names = random.Random(3), "cat dog red blue one two".split()
