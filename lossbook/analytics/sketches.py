@@ -22,6 +22,8 @@ _SKETCH_PRECISION = 15
 # Tracking this many policies keeps every count within 0.03% of all claims.
 _TRACKED_POLICIES = 10_000
 _FREQUENT_SHARE = 0.0015
+# The tasks' sketches are first merged in this many groups, so no task has to merge them all.
+_MERGE_GROUPS = 256
 
 
 def amount_quantiles(fact: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
@@ -68,10 +70,15 @@ def distinct_claimants(sketches: DataFrame) -> DataFrame:
 
 def frequent_policies(claims: DataFrame) -> DataFrame:
     """Policies with about 0.15% or more of the claims: all above 0.2%, and none below 0.1%."""
+    sketch = F.expr(f"approx_top_k_accumulate(policy_id, {_TRACKED_POLICIES})")
     # No more than 1,000 policies can each hold 0.1%.
-    top = F.expr(f"approx_top_k(policy_id, 1000, {_TRACKED_POLICIES})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_POLICIES}), 1000)")
     return (
-        claims.agg(top.alias("top"), F.count("*").alias("total_claims"))
+        claims.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("claims"))
+        # Unlike a global aggregate, a constant key gives no row when there is nothing to merge.
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("claims").alias("total_claims"))
         .select(F.inline("top").alias("policy_id", "estimated_claims"), "total_claims")
         .where(F.col("estimated_claims") >= F.col("total_claims") * _FREQUENT_SHARE)
     )

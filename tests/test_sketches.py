@@ -67,9 +67,10 @@ def test_frequent_policies(spark, archive, fact):
     assert_frequent(found, Counter(claim["policy_id"] for claim in fact))
 
 
-def test_frequent_policies_among_far_more_than_the_sketch_tracks(spark):
+@pytest.mark.parametrize("tasks", [8, 300])
+def test_frequent_policies_among_far_more_than_the_sketch_tracks(spark, tasks):
     policy = "CASE 0 WHEN id % 3 THEN -1 WHEN id % 331 THEN -2 WHEN id % 701 THEN -3 ELSE id END"
-    claims = spark.range(400_000).selectExpr(f"{policy} AS policy_id")
+    claims = spark.range(400_000, numPartitions=tasks).selectExpr(f"{policy} AS policy_id")
     counts = Counter(claims.toArrow()["policy_id"].to_pylist())
     assert_frequent(rows_of(sketches.frequent_policies(claims)), counts)
 
