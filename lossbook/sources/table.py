@@ -68,22 +68,24 @@ class Table:
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows with new keys. New columns widen the table and are null in older rows."""
         rows = self._clustered(rows) if self.dataset.cluster_by else rows
-        return self._write(rows, APPEND, batch)
+        return self._write(rows, APPEND, batch, self._writes())
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or update rows by key. A true ``DELETED`` column deletes the key instead."""
+        writes = self._writes()
         if DELETED not in rows.columns:
-            if not self.version():
-                return self.replace(rows, batch)
+            if not writes:
+                return self._write(self._clustered(rows), REPLACE, batch, writes)
             rows = rows.withColumn(DELETED, F.lit(False))
-        merged = self._write(self._clustered(rows), MERGE, batch)
-        if self.pending_merges() >= _MOST_PENDING_MERGES:
+        merged = self._write(self._clustered(rows), MERGE, batch, writes)
+        is_new = batch is None or all(write.batch != batch for write in writes)
+        if _pending_merges(writes) + is_new >= _MOST_PENDING_MERGES:
             self.compact()
         return merged
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content. Readers see the old content until the write is done."""
-        return self._write(self._clustered(rows), REPLACE, batch)
+        return self._write(self._clustered(rows), REPLACE, batch, self._writes())
 
     def compact(self) -> None:
         """Rewrite all batches and merges as one set of files, clustered as a whole."""
@@ -137,7 +139,7 @@ class Table:
 
     def pending_merges(self) -> int:
         """How many merges ``read`` has to apply, until the next ``compact``."""
-        return sum(write.kind == MERGE for write in _since_last_replace(self._writes()))
+        return _pending_merges(self._writes())
 
     def stored_dataset(self) -> Dataset:
         """The description, key and clustering that the latest write stored with its files."""
@@ -151,12 +153,14 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The older subfolders, which a retention policy may expire once streams have read them."""
-        needed, version = self.current_folders(), self.version()
-        older = (write.folder for write in self._find("*") if write.version <= version)
+        writes = self._existing_writes()
+        needed = {write.folder for write in _since_last_replace(writes)}
+        older = (write.folder for write in self._find("*") if write.version <= writes[-1].version)
         return [folder for folder in older if folder not in needed]
 
-    def _write(self, rows: DataFrame, kind: str, batch: int | None) -> DataFrame:
-        writes = self._writes()
+    def _write(
+        self, rows: DataFrame, kind: str, batch: int | None, writes: list[_Write]
+    ) -> DataFrame:
         if batch is not None:
             latest = next((write for write in reversed(writes) if write.batch is not None), None)
             if latest and latest.batch == batch:
@@ -256,6 +260,10 @@ def differences(wanted: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> D
     )
 
 
+def _pending_merges(writes: list[_Write]) -> int:
+    return sum(write.kind == MERGE for write in _since_last_replace(writes))
+
+
 def _since_last_replace(writes: list[_Write]) -> list[_Write]:
     start = max((at for at, write in enumerate(writes) if write.kind == REPLACE), default=0)
     return writes[start:]
