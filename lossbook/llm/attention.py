@@ -15,8 +15,8 @@ from lossbook.llm.arrays import offsets_of, owners, places
 
 Weights = dict[str, np.ndarray]
 
-# Scores are clipped to this size, which keeps their exponentials finite and above zero.
-_LARGEST_SCORE = 20.0
+# Up to this size, the exponentials of scores and their ratios fit into single precision.
+_LARGEST_SCORE = 40.0
 _WEIGHT_DECAY = 0.01
 
 
@@ -94,15 +94,15 @@ class Reading:
         self.own = self.seen[:, overlap:].reshape(-1, width)
         self.queries = (self.own @ weights["query"]).reshape(count, -1, width)
 
-        self.attention = _exponentials(self.queries @ self.seen.transpose(0, 2, 1))
-        self.attention *= np.tri(window - overlap, window, overlap, self.attention.dtype)
+        is_past = np.tri(window - overlap, window, overlap, self.seen.dtype)
+        self.attention = _exponentials(self.queries @ self.seen.transpose(0, 2, 1), is_past)
+        self.attention *= is_past
         self.attention *= (1 / _row_sums(self.attention))[..., None]
         self.attended = (self.attention @ self.seen).reshape(-1, width)
 
         self.hidden = self.own @ weights["own"]
         self.hidden += self.attended @ weights["attended"]
-        self.active = self.hidden > 0
-        self.hidden *= self.active
+        self.hidden.clip(0, np.inf, out=self.hidden)
         self.odds = _exponentials(self.hidden @ weights["output"])
         self.total_odds = _row_sums(self.odds)
 
@@ -119,9 +119,11 @@ class Reading:
         weights, excess = self.weights, self.odds
         # The logits' gradient is ``excess * scale``; scaling the narrow hidden layer is cheaper.
         excess.ravel()[self._cells(classes)] -= self.total_odds
-        scale = (counted.ravel() / self.total_odds)[:, None] * self.active
+        scale = (counted.ravel() / self.total_odds).repeat(self.hidden.shape[1])
+        scale = scale.reshape(self.hidden.shape)
         d_hidden = excess @ weights["output"].T
         d_hidden *= scale
+        d_hidden *= self.hidden > 0
 
         d_attended = d_hidden @ weights["attended"].T
         baseline = _row_sums(d_attended * self.attended).reshape(*classes.shape, 1)
@@ -177,8 +179,16 @@ def _sums_by_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, np.stack(sums, axis=1, dtype=vectors.dtype)
 
 
-def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+def _exponentials(scores: np.ndarray, relevant: np.ndarray | bool = True) -> np.ndarray:
+    """The numerators of a softmax over the ``relevant`` scores of each row.
+
+    Rows are shifted by their maximum only when needed, because finding it is slow. Clipping would
+    not do: gradients keep pushing a clipped score outwards, and the weights grow without end.
+    """
+    if max(scores.max(), -scores.min()) > _LARGEST_SCORE:
+        scores -= np.where(relevant, scores, -np.inf).max(axis=-1, keepdims=True)
+        scores.clip(-2 * _LARGEST_SCORE, 0, out=scores)
+    return np.exp(scores, out=scores)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

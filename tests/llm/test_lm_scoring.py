@@ -30,8 +30,12 @@ def exact_weights():
     return {name: own.astype(float) for name, own in SIZES.initial_weights(VOCABULARY).items()}
 
 
-def test_gradients_equal_finite_differences():
+@pytest.mark.parametrize("has_huge_scores", [False, True])
+def test_gradients_equal_finite_differences(has_huge_scores):
     chance, weights = np.random.default_rng(1), exact_weights()
+    if has_huge_scores:
+        weights["query"] *= 1_000
+        weights["output"] += 100
     pieces = chance.integers(VOCABULARY, size=(5, SIZES.window))
     classes = chance.integers(SIZES.classes, size=(5, SIZES.stride))
     counted = chance.random(classes.shape) < 0.8
