@@ -11,11 +11,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some tens of times the size of the text that they describe.
 SLICE_BYTES = 2**21
+BATCH_BYTES = 2**23
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -31,6 +33,16 @@ class Words(NamedTuple):
         return string_hashes(self.distinct, first_bytes)[self.codes]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session hand Python about ``BATCH_BYTES`` at a time, unless it has its own limit.
+
+    A batch and its result are held outside the heap by both the JVM and the Python worker. At
+    Spark's default of 64 MB, that adds up to some hundreds of megabytes for each running task.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -47,7 +59,9 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     yield from (texts[part] for part in ranges(sizes, slice_bytes))
     # Workers outlive their tasks, and each would otherwise keep the most that it ever needed.
-    pa.default_memory_pool().release_unused()
+    # The system pool is the C heap, which also holds numpy's freed arrays.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def ranges(sizes: np.ndarray, total: int) -> list[slice]:

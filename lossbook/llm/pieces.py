@@ -20,7 +20,6 @@ from lossbook.llm.arrays import (
     places,
     ranges,
     record,
-    slices,
     text_function,
 )
 from lossbook.llm.columns import with_fields
@@ -62,7 +61,8 @@ class PieceModel:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        spelled = [self._viterbi(part) for part in slices(words.dictionary, _LATTICE_BYTES)]
+        parts = ranges(pc.binary_length(words.dictionary).to_numpy(), _LATTICE_BYTES)
+        spelled = [self._viterbi(words.dictionary[part]) for part in parts]
         ids = pa.concat_arrays(spelled).take(words.indices)
         bounds = ids.offsets.take(np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(bounds, ids.values, mask=texts.is_null())

@@ -7,6 +7,7 @@ toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossbook.llm.arrays import bound_batches
 from lossbook.llm.decontamination import find_contamination
 from lossbook.llm.language import fit_language_model, identify_language
 from lossbook.llm.line_rules import RULES, clean_lines, with_text_counts
@@ -31,7 +32,8 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    """One table of the corpus."""
+    """One table of the corpus, in a session that is set up for texts by ``bound_batches``."""
+    bound_batches(spark)
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
