@@ -15,8 +15,10 @@ from lossbook.llm.arrays import offsets_of, owners, places
 
 Weights = dict[str, np.ndarray]
 
-# Up to this size, the exponentials of scores and their ratios fit into single precision.
-_LARGEST_SCORE = 40.0
+# A softmax needs no shift while the log of its denominator stays within this size.
+_LARGEST_LOG_SUM = 40.0
+# A score beyond this size is then negligible, and clipping it keeps its exponential in range.
+_LARGEST_SCORE = 60.0
 _WEIGHT_DECAY = 0.01
 
 
@@ -95,21 +97,19 @@ class Reading:
         self.queries = (self.own @ weights["query"]).reshape(count, -1, width)
 
         is_past = np.tri(window - overlap, window, overlap, self.seen.dtype)
-        self.attention = _exponentials(self.queries @ self.seen.transpose(0, 2, 1), is_past)
-        self.attention *= is_past
-        self.attention *= (1 / _row_sums(self.attention))[..., None]
+        self.attention, sums = _softmax_terms(self.queries @ self.seen.transpose(0, 2, 1), is_past)
+        self.attention *= (1 / sums)[..., None]
         self.attended = (self.attention @ self.seen).reshape(-1, width)
 
         self.hidden = self.own @ weights["own"]
         self.hidden += self.attended @ weights["attended"]
         self.hidden.clip(0, np.inf, out=self.hidden)
-        self.odds = _exponentials(self.hidden @ weights["output"])
-        self.total_odds = _row_sums(self.odds)
+        self.odds, self.total_odds = _softmax_terms(self.hidden @ weights["output"])
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The natural log of the probability that each predicting place gave to its class."""
         odds = self.odds.ravel()[self._cells(classes)]
-        return np.log(odds / self.total_odds).reshape(classes.shape)
+        return (np.log(odds) - np.log(self.total_odds)).reshape(classes.shape)
 
     def gradients(self, classes: np.ndarray, counted: np.ndarray) -> Weights:
         """The gradients of the counted places' summed loss. This uses up the reading.
@@ -179,16 +179,26 @@ def _sums_by_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, np.stack(sums, axis=1, dtype=vectors.dtype)
 
 
-def _exponentials(scores: np.ndarray, relevant: np.ndarray | bool = True) -> np.ndarray:
-    """The numerators of a softmax over the ``relevant`` scores of each row.
+def _softmax_terms(
+    scores: np.ndarray, mask: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators and the denominator of each row's softmax, over the ones of ``mask``.
 
-    Rows are shifted by their maximum only when needed, because finding it is slow. Clipping would
-    not do: gradients keep pushing a clipped score outwards, and the weights grow without end.
+    Only rows that need it are shifted by their maximum, because finding it is slow. Clipping alone
+    would not do: gradients keep pushing a clipped score outwards, and the weights grow without end.
     """
-    if max(scores.max(), -scores.min()) > _LARGEST_SCORE:
-        scores -= np.where(relevant, scores, -np.inf).max(axis=-1, keepdims=True)
-        scores.clip(-2 * _LARGEST_SCORE, 0, out=scores)
-    return np.exp(scores, out=scores)
+    terms = scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE)
+    np.exp(terms, out=terms)
+    if mask is not None:
+        terms *= mask
+    sums = _row_sums(terms)
+    extreme = np.nonzero(np.abs(np.log(sums)) > _LARGEST_LOG_SUM)
+    if len(extreme[0]):
+        own = np.where(True if mask is None else mask[extreme[-1]], scores[extreme], -np.inf)
+        terms[extreme] = np.exp(np.maximum(own - own.max(axis=1, keepdims=True), -_LARGEST_SCORE))
+        terms[extreme] *= np.isfinite(own)
+        sums[extreme] = _row_sums(terms[extreme])
+    return terms, sums
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -24,7 +24,8 @@ from lossbook.llm.piece_classes import learn_classes, unpacked
 from lossbook.llm.pieces import PieceModel
 
 _SLICE_BYTES = 2**23
-_SCORED_WINDOWS = 256
+# Few enough for a batch's class scores to stay in the processor's cache.
+_SCORED_WINDOWS = 96
 
 
 @dataclass(frozen=True)
