@@ -1,31 +1,23 @@
 """Finding benchmark items inside documents, with Spark SQL only.
 
-1. Documents are cut into overlapping windows, in sizes that follow the items' lengths, and each
-   window gets a SimHash. An item is indexed by all its windows of its size.
-2. Blocks of the fingerprints' bits are joined, which finds every pair within the Hamming radius.
-3. Each pair shows where the item would stand. The passage of the item's length there is compared
-   with the item exactly, by weighted shingles.
-
-A copy that differs only in case, punctuation or spacing is always found. An edited copy is found
-if one of its windows stays within the radius.
+1. Each item is indexed by its rarest shingles, its anchors: so many that all its other shingles
+   together weigh too little for a match. Every passage that matches thus holds an anchor.
+2. The shingle at every word of every document is looked up among the anchors.
+3. Around the anchors found, every passage is compared with the item exactly, by weighted shingles.
+
+The result is that of comparing every passage with every item, wherever a copy stands or was edited.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.llm.columns import let, or_empty, shingles, window_starts
+from lossbook.llm.columns import let, or_empty, shingles
 from lossbook.llm.joins import join_findings
-from lossbook.llm.simhash import block_keys, feature_hashes, span, window_fingerprints
 from lossbook.operators.joins import lookup
 from lossbook.sources.scratch import materialize
 
-# The sizes of windows, by their stride. An item takes the largest whose span it fills. Windows of
-# every length at every word would be some sixty times as many, and would miss items whose
-# beginning or end was cut off.
-STRIDES = (1, 2, 3, 6, 9, 12, 18, 27, 42)
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -33,9 +25,6 @@ class Matching:
 
     shingle_words: int = 5
     min_similarity: float = 0.75
-    radius: int = 7
-    # Fewer, longer blocks make a larger index that yields fewer false pairs.
-    blocks: int = 4
     # An index of more rows is joined by a shuffle.
     max_broadcast_rows: int = 4_000_000
 
@@ -45,40 +34,29 @@ def find_contamination(
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` where the document holds the item, with their ``similarity``.
 
-    Words are runs of letters and digits, in lower case. The similarity is the share of the item's
-    shingle weight that the passage has, and one of exactly ``min_similarity`` counts. A shingle
-    weighs less the more items have it, so a shared question template does not make a match.
-    ``start_word`` is where the best passage begins, from 0; of equally good ones, the first.
+    Words are runs of letters and digits, in lower case. A passage has the item's length and an
+    eighth more on each side. The similarity is the share of the item's shingle weight that the best
+    passage has, and one of exactly ``min_similarity`` counts. A shingle weighs less the more items
+    have it, so a shared question template does not make a match. ``start_word`` is where that
+    passage's first shared shingle begins, from 0; of equally good passages, the first.
 
-    Null texts and ids match nothing, nor do items shorter than a shingle or than four words. Texts
-    of any length are searched whole. Rows that share an id count together, other columns are
-    ignored, and either table may be empty.
+    Null texts and ids match nothing, nor do items shorter than a shingle. Texts of any length are
+    searched whole. Rows that share an id count together, other columns are ignored, and either
+    table may be empty.
     """
-    items = _weighted_items(benchmark, matching.shingle_words)
+    weights = _weighted_shingles(benchmark, matching.shingle_words)
     docs = docs.select("doc_id", "text")
-    candidates = _candidates(docs, items, matching)
-    spots = candidates.groupBy("doc_id").agg(
-        F.collect_set(F.struct("item", "start_word", "n_words")).alias("spots")
-    )
-
-    def cut(words: Column, spot: Column) -> Column:
-        # The margin leaves room for words that were put in or left out.
-        margin = F.floor(spot["n_words"] / 8).cast("int")
-        first = F.greatest(spot["start_word"] - margin, F.lit(0))
-        passage = F.slice(words, first + 1, spot["start_word"] + spot["n_words"] + margin - first)
-        return spot.dropFields("n_words").withField("passage", passage)
-
-    cuts = let(_words("text"), lambda words: F.transform("spots", lambda spot: cut(words, spot)))
-    passages = materialize(
-        join_findings(docs, spots, ["doc_id"], "inner").select("doc_id", F.inline(cuts))
-    )
-    similarity = let(shingles(F.col("passage"), matching.shingle_words), _share_of_item_weight)
-    compared = lookup(passages, items, ["item"], "doc_id", "inner")
+    regions = _regions(docs, _anchors_found(docs, weights, matching))
+    own = shingles(F.col("words"), matching.shingle_words)
+    found = regions.select(
+        "region", "doc_id", "item", "first", F.posexplode(own).alias("offset", "shingle")
+    ).withColumn("position", F.col("first") + F.col("offset"))
     return (
-        compared.groupBy("doc_id", "item_id")
-        .agg(F.min(F.struct((-similarity).alias("negated"), "start_word")).alias("best"))
-        .select("doc_id", "item_id", F.abs("best.negated").alias("similarity"), "best.start_word")
+        _passages(lookup(found, weights, ["item", "shingle"], "region", "inner"))
         .where(F.col("similarity") >= matching.min_similarity)
+        .groupBy("doc_id", "item_id")
+        .agg(F.min(F.struct((-F.col("similarity")).alias("negated"), "start_word")).alias("best"))
+        .select("doc_id", "item_id", F.abs("best.negated").alias("similarity"), "best.start_word")
     )
 
 
@@ -94,82 +72,109 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct item's key, words, window stride, and shingles with their weights."""
-    fitting = F.greatest(*(F.when(F.size("words") >= span(stride), stride) for stride in STRIDES))
+def _weighted_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct item's shingles, with their ``weight`` and the item's ``whole`` weight."""
+    n_words = F.size("words")
     items = materialize(
         benchmark.select("item_id", _words("text").alias("words"))
-        .where(F.col("item_id").isNotNull())
-        .where(F.size("words") >= max(shingle_words, span(STRIDES[0])))
+        .where(F.col("item_id").isNotNull() & (n_words >= shingle_words))
         .distinct()
-        .withColumns({"item": F.xxhash64("item_id", "words"), "stride": fitting})
-    )
-    uses = materialize(
-        items.select("item", F.explode(shingles(F.col("words"), shingle_words)).alias("shingle"))
-        .groupBy("item", "shingle")
-        .count()
     )
+    uses = items.select(
+        "item_id",
+        F.xxhash64("item_id", "words").alias("item"),
+        # The margins leave room for words that were put in.
+        (n_words + 2 * F.floor(n_words / 8)).cast("int").alias("passage_words"),
+        "words",
+    ).withColumn("shingle", F.explode(shingles(F.col("words"), shingle_words)))
+    uses = materialize(uses.groupBy(uses.drop("words").columns).count())
     # Whole numbers make the sums, and so a similarity on the threshold, exact.
     rarity = F.round(1000 * F.log1p(items.count() / F.count("*"))).cast("long")
-    weight = F.struct("shingle", (F.col("count") * F.col("rarity")).alias("weight"))
-    weights = (
+    return materialize(
         lookup(uses, uses.groupBy("shingle").agg(rarity.alias("rarity")), ["shingle"], "item")
-        .groupBy("item")
-        .agg(F.collect_list(weight).alias("weights"))
+        .withColumn("weight", F.col("count") * F.col("rarity"))
+        .withColumn("whole", F.sum("weight").over(Window.partitionBy("item")))
     )
-    return materialize(items.join(weights, "item"))
 
 
-def _candidates(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Where in which document an item would start, for each pair of windows within the radius."""
-    strides = sorted(items.agg(F.collect_set("stride")).first()[0]) or [STRIDES[-1]]
-    windows = window_fingerprints(docs, feature_hashes(_words("text")), strides, "doc_id")
-    index = materialize(_item_index(items, strides, matching))
+def _anchors_found(docs: DataFrame, weights: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``position`` at which a document has a shingle with the hash of an item's anchor."""
+    index = materialize(_anchors(weights, matching.min_similarity))
     if index.count() <= matching.max_broadcast_rows:
         index = F.broadcast(index)
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    # Unlike ``shingles``, zipped slices run as compiled code and build no strings.
+    names = [f"word{n}" for n in range(matching.shingle_words)]
+    shifted = (F.slice("words", n + 1, F.size("words")).alias(name) for n, name in enumerate(names))
+    key = F.xxhash64(*(F.col("run")[name] for name in names))
     return (
-        _by_block(windows, matching.blocks, flips=0)
+        docs.select("doc_id", _words("text").alias("words"))
+        .select("doc_id", F.posexplode(F.arrays_zip(*shifted)).alias("position", "run"))
+        .select("doc_id", "position", key.alias("key"))
         .join(index, "key")
-        .where(distance <= matching.radius)
-        .withColumn("start_word", F.col("position") - F.col("offset"))
     )
 
 
-def _item_index(items: DataFrame, strides: list[int], matching: Matching) -> DataFrame:
-    """Every item's windows of its own size, one at each ``offset``, under all their keys."""
-    shifted = items.select(
-        "item",
-        "words",
-        F.size("words").alias("n_words"),
-        F.col("stride").alias("own_stride"),
-        F.explode(F.sequence(F.lit(0), F.col("stride") - 1)).alias("shift"),
+def _anchors(weights: DataFrame, min_similarity: float) -> DataFrame:
+    """Each item's shingles by ``key``, less the commonest that together are too light to match."""
+    # Of shingles that equally many items have, the shorter are likely commoner in documents.
+    commonest_first = Window.partitionBy("item").orderBy("rarity", F.length("shingle"), "shingle")
+    return (
+        weights.withColumn("share", F.sum("weight").over(commonest_first) / F.col("whole"))
+        .where(F.col("share") >= min_similarity)
+        .select(F.xxhash64(F.split("shingle", " ")).alias("key"), "item", "passage_words")
     )
-    hashes = feature_hashes(F.slice("words", F.col("shift") + 1, F.col("n_words")))
-    windows = window_fingerprints(shifted, hashes, strides, *shifted.drop("words").columns)
-    flips = matching.radius // matching.blocks
-    return _by_block(windows.where("stride = own_stride"), matching.blocks, flips).selectExpr(
-        "key", "item", "n_words", "position + shift AS offset", "fingerprint AS item_fingerprint"
+
+
+def _regions(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The ``words`` from ``first`` on that hold all passages around some neighbouring anchors.
+
+    A region is under three passages long, however often a document repeats an anchor.
+    """
+    reach = F.col("passage_words")
+    spots = (
+        anchors.groupBy("doc_id", "item", F.floor(F.col("position") / reach))
+        .agg(
+            F.greatest(F.min(F.col("position") - reach + 1), F.lit(0)).alias("first"),
+            F.max(F.col("position") + reach).alias("end"),
+        )
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("item", "first", "end")).alias("spots"))
     )
 
+    def cut(words: Column, spot: Column) -> Column:
+        own = F.slice(words, spot["first"] + 1, spot["end"] - spot["first"])
+        return spot.dropFields("end").withField("words", own)
 
-def _by_block(windows: DataFrame, blocks: int, flips: int) -> DataFrame:
-    """One row per key. The stride becomes part of it, so only windows of equal size meet."""
-    keyed = windows.withColumn("key", F.explode(block_keys(F.col("fingerprint"), blocks, flips)))
-    return keyed.withColumn("key", F.col("key") * (STRIDES[-1] + 1) + F.col("stride"))
+    cuts = let(_words("text"), lambda words: F.transform("spots", lambda spot: cut(words, spot)))
+    return materialize(
+        join_findings(docs, spots, ["doc_id"], "inner")
+        .select("doc_id", F.inline(cuts))
+        .withColumn("region", F.monotonically_increasing_id())
+    )
 
 
-def _share_of_item_weight(found: Column) -> Column:
-    """Marking by a sort, in place of a search for each shingle, keeps long items cheap."""
-    nothing = F.lit(0).cast("long")
-    marks = F.transform(found, lambda one: F.struct(one.alias("shingle"), nothing.alias("weight")))
+def _passages(shared: DataFrame) -> DataFrame:
+    """The ``similarity`` of the passage that starts at each shingle a region shares with its item.
 
-    def marked_weight(merged: Column) -> Column:
-        def add(total: Column, at: Column) -> Column:
-            is_marked = merged[at]["shingle"] == merged[at - 1]["shingle"]
-            return total + F.when(is_marked, merged[at]["weight"]).otherwise(0)
+    No other passage is better, as moving it on to its first shared shingle loses nothing. While the
+    start moves along, a shingle's weight enters once it fits into the passage and its previous
+    occurrence has left, so repeats count once. It leaves after the start has reached it.
+    """
+    position, weight = F.col("position"), F.col("weight")
+    previous = F.lag(position).over(Window.partitionBy("region", "shingle").orderBy(position))
+    fits = position + F.size(F.split("shingle", " ")) - F.col("passage_words")
 
-        return F.aggregate(window_starts(merged, 2), nothing, add)
+    def step(start: Column, leaves: bool, change: Column) -> Column:
+        fields = {"start_word": start, "leaves": F.lit(leaves), "change": change}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    whole = F.aggregate("weights", nothing, lambda total, one: total + one["weight"])
-    return let(F.sort_array(F.concat(marks, "weights")), marked_weight) / whole
+    steps = F.array(step(F.col("enters"), False, weight), step(position, True, -weight))
+    along = Window.partitionBy("region").orderBy("start_word", "leaves")
+    held = F.sum("change").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        shared.repartition("region")
+        .withColumn("enters", F.greatest(fits, previous + 1))
+        .select("region", "doc_id", "item_id", "whole", F.inline(steps))
+        .withColumn("similarity", held / F.col("whole"))
+        .where("leaves")
+    )

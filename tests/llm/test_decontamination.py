@@ -1,16 +1,19 @@
 """Fingerprints against brute force, and planted copies of items made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from lossbook.llm.decontamination import STRIDES, Matching, drop_contaminated, find_contamination
+from lossbook.llm.decontamination import Matching, drop_contaminated, find_contamination
 from lossbook.llm.simhash import STRIDES_PER_WINDOW, block_keys, span, window_fingerprints
 from tests.llm.corpus import DOCS, ODD_TEXTS, words
 from tests.support import frame, rows_of
 
 ITEMS = "item_id bigint, text string"
+STRIDES = (1, 2, 3, 6, 9, 12, 18, 27, 42)
 
 
 def signed(bits):
@@ -21,6 +24,40 @@ def embedded(chance, passage, before=20):
     return " ".join([*words(chance, before), *passage, *words(chance, chance.randrange(3))])
 
 
+def compared_by_brute_force(docs, items):
+    def shingles(text):
+        return [tuple(text[at : at + 5]) for at in range(len(text) - 4)]
+
+    uses = Counter(one for item in items for one in set(shingles(item)))
+    rarity = {one: round(1000 * math.log1p(len(items) / count)) for one, count in uses.items()}
+    for doc_id, text in docs:
+        found = shingles(text.split())
+        for item_id, item in enumerate(items):
+            own = shingles(item)
+            if set(own).isdisjoint(found):
+                continue
+            length = len(own) + 2 * (len(item) // 8)
+            passages = (set(found[at : at + length]) for at in range(len(found)))
+            best = max(sum(rarity[one] for one in own if one in held) for held in passages)
+            if (similarity := best / sum(map(rarity.get, own))) >= 0.75:
+                yield doc_id, item_id, similarity
+
+
+def edited_copies(chance, item):
+    # The edits are made up for the tests: changed, lost, added, swapped and repeated words.
+    at, half, quarter = chance.randrange(len(item)), len(item) // 2, len(item) // 4
+    changed = chance.sample(range(len(item)), 2)
+    return [
+        [*item[:at], "changed", *item[at + 1 :]],
+        ["changed" if n in changed else word for n, word in enumerate(item)],
+        [*item[:at], *item[at + 1 :]],
+        [*item[:at], *words(chance, chance.randint(1, quarter + 2)), *item[at:]],
+        [*item[half:], *item[:half]],
+        [*item[:at], *item[max(at - quarter, 0) :]],
+        item[:half] * 5,
+    ]
+
+
 @pytest.mark.parametrize("strides", [STRIDES, (6, 9)])
 def test_a_fingerprint_has_the_bits_of_the_majority(spark, strides):
     chance = random.Random(1)
@@ -81,6 +118,37 @@ def test_edited_and_cut_copies_count_down_to_the_threshold(spark):
     assert rows_of(found, "doc_id", "similarity") == [(0, 35 / 40), (1, 36 / 40), (2, 30 / 40)]
 
 
+def test_edited_copies_at_every_offset_match_as_by_brute_force(spark):
+    chance = random.Random(7)
+    template = words(chance, 8, "south")
+    items = [template + words(chance, length - 8, "south") for length in (15, 24, 30, 36, 48, 59)]
+    texts = [
+        embedded(chance, copy, offset)
+        for item in items
+        for offset in range(75)
+        for copy in edited_copies(chance, item)
+    ]
+    docs = list(enumerate(texts))
+    benchmark = frame(spark, [(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
+    found = find_contamination(frame(spark, docs, DOCS), benchmark)
+    expected = list(compared_by_brute_force(docs, items))
+    assert len(docs) / 2 < len(expected) < len(docs)
+    assert rows_of(found, "doc_id", "item_id", "similarity") == expected
+
+
+def test_the_first_best_passage_is_named_and_distant_parts_do_not_add_up(spark):
+    item, gap = [f"word{number}" for number in range(40)], ["gap"] * 30
+    texts = [
+        (1, [*item[:35], *gap, *item, *gap, *item]),
+        (2, [*item[:22], *gap, *item[18:]]),
+        (3, item[:22]),
+        (3, [*gap[:18], *item[18:]]),
+    ]
+    docs = frame(spark, [(n, " ".join(text)) for n, text in texts], DOCS)
+    found = find_contamination(docs, frame(spark, [(1, " ".join(item))], ITEMS))
+    assert rows_of(found) == [(1, 1, 1.0, 65)]
+
+
 def test_a_template_that_all_items_share_does_not_make_a_match(spark):
     chance = random.Random(5)
     template = [f"ask{number}" for number in range(36)]
