@@ -29,7 +29,7 @@ def window_starts(items: Column, length: Column | int, step: int = 1) -> Column:
     return F.when(last >= 1, starts).otherwise(F.array().cast("array<int>"))
 
 
-def shingles(words: Column, length: int) -> Column:
+def shingles(words: Column, length: Column | int) -> Column:
     """Every run of ``length`` words as one string, in order. Bind ``words`` with ``let`` first."""
     return F.transform(
         window_starts(words, length), lambda start: F.concat_ws(" ", F.slice(words, start, length))

@@ -18,6 +18,14 @@ from lossbook.llm.joins import join_findings
 from lossbook.operators.joins import lookup
 from lossbook.sources.scratch import materialize
 
+_LETTERS = r"\p{L}\p{M}\p{N}"
+# Scripts written without spaces: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+    r"\x{3005}-\x{30FF}\x{31F0}-\x{31FF}\x{FF66}-\x{FF9F}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -34,20 +42,23 @@ def find_contamination(
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` where the document holds the item, with their ``similarity``.
 
-    Words are runs of letters and digits, in lower case. A passage has the item's length and an
-    eighth more on each side. The similarity is the share of the item's shingle weight that the best
-    passage has, and one of exactly ``min_similarity`` counts. A shingle weighs less the more items
-    have it, so a shared question template does not make a match. ``start_word`` is where that
-    passage's first shared shingle begins, from 0; of equally good passages, the first.
+    Words are runs of letters and digits, in lower case, or single characters of scripts written
+    without spaces. An item shorter than a shingle is one shingle, so it matches only as a whole.
+
+    A passage has the item's length and an eighth more on each side. The similarity is the share of
+    the item's shingle weight that the best passage has, and one of exactly ``min_similarity``
+    counts. A shingle weighs less the more items have it, so a shared question template does not
+    make a match. ``start_word`` is where that passage's first shared shingle begins, from 0; of
+    equally good passages, the first.
 
-    Null texts and ids match nothing, nor do items shorter than a shingle. Texts of any length are
+    Null texts and ids match nothing, nor do items without any word. Texts of any length are
     searched whole. Rows that share an id count together, other columns are ignored, and either
     table may be empty.
     """
     weights = _weighted_shingles(benchmark, matching.shingle_words)
     docs = docs.select("doc_id", "text")
     regions = _regions(docs, _anchors_found(docs, weights, matching))
-    own = shingles(F.col("words"), matching.shingle_words)
+    own = shingles(F.col("words"), F.col("shingle_words"))
     found = regions.select(
         "region", "doc_id", "item", "first", F.posexplode(own).alias("offset", "shingle")
     ).withColumn("position", F.col("first") + F.col("offset"))
@@ -69,7 +80,8 @@ def drop_contaminated(
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    word = f"[{_LETTERS}&&[^{_UNSPACED}]]+|[{_LETTERS}]"
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(word), 0)
 
 
 def _weighted_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -77,7 +89,7 @@ def _weighted_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     n_words = F.size("words")
     items = materialize(
         benchmark.select("item_id", _words("text").alias("words"))
-        .where(F.col("item_id").isNotNull() & (n_words >= shingle_words))
+        .where(F.col("item_id").isNotNull() & (n_words > 0))
         .distinct()
     )
     uses = items.select(
@@ -85,8 +97,9 @@ def _weighted_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         F.xxhash64("item_id", "words").alias("item"),
         # The margins leave room for words that were put in.
         (n_words + 2 * F.floor(n_words / 8)).cast("int").alias("passage_words"),
+        F.least(n_words, F.lit(shingle_words)).alias("shingle_words"),
         "words",
-    ).withColumn("shingle", F.explode(shingles(F.col("words"), shingle_words)))
+    ).withColumn("shingle", F.explode(shingles(F.col("words"), F.col("shingle_words"))))
     uses = materialize(uses.groupBy(uses.drop("words").columns).count())
     # Whole numbers make the sums, and so a similarity on the threshold, exact.
     rarity = F.round(1000 * F.log1p(items.count() / F.count("*"))).cast("long")
@@ -100,16 +113,17 @@ def _weighted_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 def _anchors_found(docs: DataFrame, weights: DataFrame, matching: Matching) -> DataFrame:
     """Each ``position`` at which a document has a shingle with the hash of an item's anchor."""
     index = materialize(_anchors(weights, matching.min_similarity))
+    lengths = sorted(index.agg(F.collect_set("shingle_words")).first()[0]) or [1]
     if index.count() <= matching.max_broadcast_rows:
         index = F.broadcast(index)
     # Unlike ``shingles``, zipped slices run as compiled code and build no strings.
-    names = [f"word{n}" for n in range(matching.shingle_words)]
+    names = [f"word{n}" for n in range(lengths[-1])]
     shifted = (F.slice("words", n + 1, F.size("words")).alias(name) for n, name in enumerate(names))
-    key = F.xxhash64(*(F.col("run")[name] for name in names))
+    keys = (F.xxhash64(*(F.col("run")[name] for name in names[:length])) for length in lengths)
     return (
         docs.select("doc_id", _words("text").alias("words"))
         .select("doc_id", F.posexplode(F.arrays_zip(*shifted)).alias("position", "run"))
-        .select("doc_id", "position", key.alias("key"))
+        .select("doc_id", "position", F.explode(F.array(*keys)).alias("key"))
         .join(index, "key")
     )
 
@@ -121,7 +135,8 @@ def _anchors(weights: DataFrame, min_similarity: float) -> DataFrame:
     return (
         weights.withColumn("share", F.sum("weight").over(commonest_first) / F.col("whole"))
         .where(F.col("share") >= min_similarity)
-        .select(F.xxhash64(F.split("shingle", " ")).alias("key"), "item", "passage_words")
+        .withColumn("key", F.xxhash64(F.split("shingle", " ")))
+        .select("key", "item", "shingle_words", "passage_words")
     )
 
 
@@ -132,13 +147,13 @@ def _regions(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     """
     reach = F.col("passage_words")
     spots = (
-        anchors.groupBy("doc_id", "item", F.floor(F.col("position") / reach))
+        anchors.groupBy("doc_id", "item", "shingle_words", F.floor(F.col("position") / reach))
         .agg(
             F.greatest(F.min(F.col("position") - reach + 1), F.lit(0)).alias("first"),
             F.max(F.col("position") + reach).alias("end"),
         )
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item", "first", "end")).alias("spots"))
+        .agg(F.collect_list(F.struct("item", "shingle_words", "first", "end")).alias("spots"))
     )
 
     def cut(words: Column, spot: Column) -> Column:
@@ -162,7 +177,7 @@ def _passages(shared: DataFrame) -> DataFrame:
     """
     position, weight = F.col("position"), F.col("weight")
     previous = F.lag(position).over(Window.partitionBy("region", "shingle").orderBy(position))
-    fits = position + F.size(F.split("shingle", " ")) - F.col("passage_words")
+    fits = position + F.col("shingle_words") - F.col("passage_words")
 
     def step(start: Column, leaves: bool, change: Column) -> Column:
         fields = {"start_word": start, "leaves": F.lit(leaves), "change": change}

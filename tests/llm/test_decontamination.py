@@ -149,6 +149,24 @@ def test_the_first_best_passage_is_named_and_distant_parts_do_not_add_up(spark):
     assert rows_of(found) == [(1, 1, 1.0, 65)]
 
 
+def test_short_items_and_those_without_spaces_are_found_whole(spark):
+    # The questions and the texts that quote them are made up for the test.
+    items = ["Zorblat", "Who built Quenmoor?", "Name the red moon", "蓝猫住在哪座山上", "แมวสีฟ้า"]
+    items += ["how many moons has old Quenmoor", "?!", None]
+    texts = [
+        "zorblat",
+        "Quiz: WHO built... Quenmoor? How many moons has old Quenmoor?",
+        "Now name the red moon",
+        "请问蓝猫住在哪座山上呢",
+        "ฉันเห็นแมวสีฟ้าเมื่อวาน",
+        "Zorblats?! Who built old Quenmoor? 蓝猫住在海里 Name the red",
+    ]
+    docs, benchmark = list(enumerate(texts)), list(enumerate(items))
+    found = find_contamination(frame(spark, docs, DOCS), frame(spark, benchmark, ITEMS))
+    starts = [(0, 0, 0), (1, 1, 1), (1, 5, 4), (2, 2, 1), (3, 3, 2), (4, 4, 7)]
+    assert rows_of(found) == [(doc, item, 1.0, start) for doc, item, start in starts]
+
+
 def test_a_template_that_all_items_share_does_not_make_a_match(spark):
     chance = random.Random(5)
     template = [f"ask{number}" for number in range(36)]
