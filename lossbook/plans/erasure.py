@@ -5,6 +5,7 @@ erased customer's later deliveries back. The tables are rewritten whole, so gath
 erase them together.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +15,14 @@ from lossbook.feeds import CUSTOMERS
 from lossbook.functions.money import total
 from lossbook.history.customers import CHANGE_LOG, CUSTOMER_VERSIONS, update_customer_versions
 from lossbook.operators.joins import lookup, union_all, without_keys
+from lossbook.operators.skew import is_small
 from lossbook.plans import star
 from lossbook.plans.gold import refresh_views
 from lossbook.plans.silver import BLOCKED_DELIVERIES, ERASED_CUSTOMERS, run_silver, silver_dataset
 from lossbook.plans.views import FACT_SNAPSHOT, HIGH_RISK_CUSTOMERS, MASKED_CUSTOMERS
 from lossbook.session import run_together
 from lossbook.sources.catalog import publish
-from lossbook.sources.table import Dataset
+from lossbook.sources.table import Dataset, Table
 from lossbook.sources.warehouse import Warehouse
 
 CUSTOMER_TABLES = (
@@ -88,31 +90,43 @@ def _record(warehouse: Warehouse, requests: DataFrame, erasure_no: int) -> DataF
     known = erased.read() if erased.version() else None
     new = without_keys(asked.dropna().distinct(), known, "customer_id")
     is_personal = F.coalesce(*star.OWNER_ATTRIBUTES).isNotNull()
-    counts = (
+    rows = (
         _customer_rows(warehouse)
         .withColumns({"rows_deleted": F.lit(1), "facts_blanked": F.lit(0)})
         .union(fact.select("customer_id", F.lit(0), _one_if(is_personal, "facts_blanked")))
-        .groupBy("customer_id")
-        .agg(*(F.sum(name).alias(name) for name in ("rows_deleted", "facts_blanked")))
     )
+    if is_small(asked):
+        rows = lookup(rows, asked.distinct(), ["customer_id"], None, "left_semi")
+    sums = (F.sum(name).alias(name) for name in ("rows_deleted", "facts_blanked"))
+    counts = rows.groupBy("customer_id").agg(*sums)
     numbered = new.withColumn("erasure_no", F.lit(erasure_no))
     erased.append(numbered.join(counts, "customer_id", "left").fillna(0))
     return erased.read().select("customer_id")
 
 
 def _delete(warehouse: Warehouse, dataset: Dataset, ids: DataFrame) -> None:
-    table = warehouse.table(dataset)
-    rows = table.read()
-    spread_by = next((name for name in ("line_id", "valid_from") if name in rows.columns), None)
-    table.replace(lookup(rows, ids, ["customer_id"], spread_by, "left_anti"))
+    def others(rows: DataFrame) -> DataFrame:
+        spread_by = next((name for name in ("line_id", "valid_from") if name in rows.columns), None)
+        return lookup(rows, ids, ["customer_id"], spread_by, "left_anti")
+
+    _rewrite(warehouse.table(dataset), ids, others)
 
 
 def _blank_fact(warehouse: Warehouse, ids: DataFrame) -> None:
-    fact = warehouse.table(star.FACT_CLAIMS)
-    rows = fact.read()
-    marked = lookup(rows, ids.withColumn("erased", F.lit(True)), ["customer_id"], "claim_id")
-    blanked = {name: F.when(F.isnull("erased"), F.col(name)) for name in star.OWNER_ATTRIBUTES}
-    fact.replace(marked.withColumns(blanked).select(rows.columns))
+    def blank(rows: DataFrame) -> DataFrame:
+        marked = lookup(rows, ids.withColumn("erased", F.lit(True)), ["customer_id"], "claim_id")
+        blanked = {name: F.when(F.isnull("erased"), F.col(name)) for name in star.OWNER_ATTRIBUTES}
+        return marked.withColumns(blanked).select(rows.columns)
+
+    _rewrite(warehouse.table(star.FACT_CLAIMS), ids, blank)
+
+
+def _rewrite(table: Table, ids: DataFrame, erase: Callable[[DataFrame], DataFrame]) -> None:
+    """Broadcast ``ids`` leave the rows in their files' ranges; a shuffled join does not."""
+    if is_small(ids):
+        table.replace_from(table, erase)
+    else:
+        table.replace(erase(table.read()))
 
 
 def _customer_rows(warehouse: Warehouse) -> DataFrame:

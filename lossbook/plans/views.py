@@ -16,16 +16,24 @@ from lossbook.sources.warehouse import Warehouse
 
 @dataclass(frozen=True, kw_only=True)
 class View(Dataset):
-    """A dataset that is ``compute`` of ``source``, presented by ``ranked_by`` if it has one."""
+    """A dataset that is ``compute`` of ``source``, presented by ``ranked_by`` if it has one.
+
+    A view that ``keeps_layout`` leaves each row in its place, as ``Table.replace_from`` asks.
+    """
 
     layer: str = "gold"
     source: Dataset
     compute: Callable[[DataFrame], DataFrame]
     ranked_by: str | None = None
+    keeps_layout: bool = False
 
     def refresh(self, warehouse: Warehouse) -> None:
         """Replace the stored rows by those that the stored source gives now."""
-        warehouse.table(self).replace(self.compute(warehouse.read(self.source)))
+        table, source = warehouse.table(self), warehouse.table(self.source)
+        if self.keeps_layout:
+            table.replace_from(source, self.compute)
+        else:
+            table.replace(self.compute(source.read()))
 
     def present(self, warehouse: Warehouse) -> DataFrame:
         """The stored rows, largest first. Files keep no order, so sorting is left to reading."""
@@ -40,6 +48,7 @@ FACT_SNAPSHOT = View(
     cluster_by=("claim_status",),
     source=FACT_CLAIMS,
     compute=lambda fact: fact,
+    keeps_layout=True,
 )
 MASKED_CUSTOMERS = View(
     name="gold_customer_masked",
