@@ -1,15 +1,13 @@
 """The star model: three dimensions, the claims fact and the customer history, fed from silver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.feeds import CLAIMS, CUSTOMERS, POLICIES, VEHICLES, Feed, arrival_order
 from lossbook.operators.joins import lookup, narrowed
-from lossbook.operators.skew import is_small
 from lossbook.operators.versions import Versioning
 from lossbook.plans.silver import PROCESSED_AT, published, silver_dataset, stream_silver
 from lossbook.sources.archive import Archive
-from lossbook.sources.scratch import materialize
 from lossbook.sources.table import Dataset
 from lossbook.sources.warehouse import Warehouse
 from lossbook.streaming.batches import drain, history_changes
@@ -82,10 +80,7 @@ def enrich_claims(
     the claims, by far the largest side, move only once.
     """
     cover = policies_with_owners(policies, customers)
-    calendar = (
-        F.date_part(F.lit(part), "claim_date_clean").alias(f"claim_{part}")
-        for part in ("year", "month", "quarter", "dayofweek")
-    )
+    calendar = (part.alias(name) for name, part in _calendar("claim_date_clean").items())
     return lookup(claims, cover, ["policy_id"], spread_by="claim_id").select(
         *CLAIMS.ids,
         "customer_id",
@@ -128,10 +123,11 @@ def update_fact(warehouse: Warehouse) -> None:
     """Enrich each new silver claim once and append it to the fact."""
 
     def enrich_batch(claims: DataFrame, batch: int) -> None:
-        enriched = enrich_from_silver(warehouse, claims)
-        # Clustering samples its input before it sorts it, which would run a large join twice.
-        rows = enriched if is_small(enriched) else materialize(enriched)
-        warehouse.table(FACT_CLAIMS).append(rows, batch)
+        calendar = _calendar("claim_date").items()
+        derived = {name: part for name, part in calendar if name not in FACT_CLAIMS.cluster_by}
+        # Clustering samples its input first, but that repeats none of the join's shuffles.
+        enriched = enrich_from_silver(warehouse, claims).drop(*derived)
+        warehouse.table(FACT_CLAIMS).append(enriched, batch, **derived)
 
     claims = stream_silver(warehouse, CLAIMS).select(*CLAIMS.clean_columns, "arrived_at")
     drain(claims, warehouse.checkpoint(FACT_CLAIMS), enrich_batch)
@@ -158,3 +154,8 @@ def update_customer_history(warehouse: Warehouse) -> None:
         history.merge(changes.select(*CUSTOMERS.clean_columns, processed_at, *period), batch)
 
     drain(stream_silver(warehouse, CUSTOMERS), warehouse.checkpoint(CUSTOMER_HISTORY), merge_batch)
+
+
+def _calendar(date: str) -> dict[str, Column]:
+    parts = "year", "month", "quarter", "dayofweek"
+    return {f"claim_{part}": F.date_part(F.lit(part), date) for part in parts}
