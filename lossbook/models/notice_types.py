@@ -11,6 +11,7 @@ from lossbook.feeds import UNKNOWN
 from lossbook.models.predictors import normalized
 from lossbook.models.regression import is_held_out
 from lossbook.operators.joins import lookup
+from lossbook.operators.skew import broadcast_threshold
 from lossbook.sources.scratch import materialize
 from lossbook.sources.table import Dataset
 from lossbook.sources.warehouse import Warehouse
@@ -29,6 +30,8 @@ TYPE_PRIORS = Dataset(
 
 # Added to every count, so that nothing is impossible.
 _SMOOTHING = 1.0
+_KINDS_PER_PANEL = 16
+_BYTES_PER_VALUE = 8
 
 
 def predicted_types(warehouse: Warehouse, notices: DataFrame) -> DataFrame:
@@ -65,26 +68,65 @@ def fit(warehouse: Warehouse, examples: DataFrame) -> None:
 
 
 def score(warehouse: Warehouse, notices: DataFrame) -> DataFrame:
-    """Each ``event_id`` with the stored model's ``predicted_type``; null if it is empty."""
-    words = notices.select("event_id", F.explode(_words()).alias("word"))
-    kinds = warehouse.read(TYPE_PRIORS).agg(F.collect_list(F.struct("*"))).scalar()
-
-    def likelihood(kind: Column) -> Column:
-        def add(so_far: Column, evidence: Column) -> Column:
-            return so_far + kind["per_word"] + F.zeroifnull(evidence[kind["known_type"]])
-
-        # Rounding keeps the order in which the words arrive from deciding a tie.
-        summed = F.round(F.aggregate("evidence", kind["prior"], add), 6)
-        return F.struct(summed.alias("likelihood"), kind["known_type"].alias("type"))
-
-    best = F.array_max(F.transform("kinds", likelihood))["type"]
-    return (
-        lookup(words, warehouse.read(WORD_EVIDENCE), ["word"], spread_by="event_id")
-        .groupBy("event_id")
-        .agg(F.collect_list("evidence").alias("evidence"))
-        .withColumn("kinds", kinds)
-        .select("event_id", best.alias("predicted_type"))
+    """Each ``event_id`` with the stored model's ``predicted_type``; null if it is empty.
+
+    Kinds are scored in panels, with one column for each. So a task adds up a notice's words as it
+    reads them, and only the sums are shuffled.
+    """
+    priors = warehouse.read(TYPE_PRIORS)
+    if not (width := min(priors.count(), _KINDS_PER_PANEL)):
+        nothing = F.lit(None).cast("string")
+        return notices.select("event_id").distinct().withColumn("predicted_type", nothing)
+    panels = priors.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("kinds")).select(
+        F.explode(F.sequence(F.lit(1), F.size("kinds"), F.lit(width))).alias("panel"), "kinds"
+    )
+    panels = F.broadcast(panels.withColumn("kinds", F.slice("kinds", F.col("panel"), width)))
+    kinds = {f"weight_{at}": F.get("kinds", at) for at in range(width)}
+
+    own = (
+        (kind["per_word"] + F.zeroifnull(F.col("evidence")[kind["known_type"]])).alias(name)
+        for name, kind in kinds.items()
+    )
+    weights = warehouse.read(WORD_EVIDENCE).crossJoin(panels).select("word", "panel", *own)
+    sums = (
+        _weighted_words(warehouse, notices, materialize(weights), panels.count())
+        .groupBy("event_id", "panel")
+        .agg(*(F.sum(name).alias(name) for name in kinds))
+    )
+    # Rounding keeps the order in which the words arrive from deciding a tie. The empty places of
+    # the last panel have a null likelihood, which is less than any other.
+    likelihoods = (
+        F.struct(
+            F.round(kind["prior"] + F.col(name), 6).alias("likelihood"),
+            kind["known_type"].alias("type"),
+        )
+        for name, kind in kinds.items()
     )
+    best = F.max(F.array_max(F.array(*likelihoods)))["type"]
+    return sums.join(panels, "panel").groupBy("event_id").agg(best.alias("predicted_type"))
+
+
+def _weighted_words(
+    warehouse: Warehouse, notices: DataFrame, weights: DataFrame, panels: int
+) -> DataFrame:
+    """The notices' known words, each with its row of ``weights`` for every panel.
+
+    As many of the commonest words as fit are broadcast, and only the uses of the others are
+    shuffled. Every notice has a row, because the end mark is always known.
+    """
+    words = notices.select("event_id", F.explode(_words()).alias("word"))
+    vocabulary = warehouse.read(WORD_EVIDENCE)
+    bytes_per_word = panels * len(weights.columns) * _BYTES_PER_VALUE
+    fitting = max(broadcast_threshold(warehouse.spark) // bytes_per_word, 0)
+    if vocabulary.count() <= fitting:
+        return words.join(F.broadcast(weights), "word")
+    if not fitting:
+        return lookup(words, weights, ["word"], "event_id", "inner")
+    commonest_first = F.array_max(F.map_values("evidence")).desc()
+    common = materialize(vocabulary.orderBy(commonest_first).limit(fitting).select("word"))
+    common = F.broadcast(common)
+    rare = lookup(words.join(common, "word", "left_anti"), weights, ["word"], "event_id", "inner")
+    return words.join(F.broadcast(weights.join(common, "word")), "word").unionByName(rare)
 
 
 def _words() -> Column:
