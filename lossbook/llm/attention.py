@@ -5,8 +5,10 @@ overlapping windows. The first ``overlap`` places of a window only give context,
 place predicts the piece after it, so every piece is predicted exactly once.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +17,10 @@ from lossbook.llm.arrays import offsets_of, owners, places
 
 Weights = dict[str, np.ndarray]
 
-# A softmax needs no shift while the log of its denominator stays within this size.
-_LARGEST_LOG_SUM = 40.0
-# A score beyond this size is then negligible, and clipping it keeps its exponential in range.
-_LARGEST_SCORE = 60.0
+# A softmax needs no shift while its denominator stays between this and its inverse.
+_LARGEST_SUM = math.exp(40)
+# A lower score is then negligible, and counts as this one so that no probability is zero.
+_LEAST_SCORE = -60.0
 _WEIGHT_DECAY = 0.01
 
 
@@ -63,9 +65,9 @@ class Windows(NamedTuple):
 
     def batches(self, size: int, order: np.ndarray | None = None) -> Iterator["Windows"]:
         """The windows, ``size`` at a time."""
+        fields = self if order is None else [field.take(order, axis=0) for field in self]
         for start in range(0, len(self.texts), size):
-            part = slice(start, start + size)
-            yield Windows(*(field[part if order is None else order[part]] for field in self))
+            yield Windows(*(field[start : start + size] for field in fields))
 
 
 def cut_windows(
@@ -96,19 +98,19 @@ class Reading:
         self.own = self.seen[:, overlap:].reshape(-1, width)
         self.queries = (self.own @ weights["query"]).reshape(count, -1, width)
 
-        is_past = np.tri(window - overlap, window, overlap, self.seen.dtype)
-        self.attention, sums = _softmax_terms(self.queries @ self.seen.transpose(0, 2, 1), is_past)
+        is_past = _past_places(window, overlap, self.seen.dtype)
+        self.attention, sums = _softmax_terms(self.queries, self.seen.transpose(0, 2, 1), is_past)
         self.attention *= (1 / sums)[..., None]
         self.attended = (self.attention @ self.seen).reshape(-1, width)
 
         self.hidden = self.own @ weights["own"]
         self.hidden += self.attended @ weights["attended"]
         self.hidden.clip(0, np.inf, out=self.hidden)
-        self.odds, self.total_odds = _softmax_terms(self.hidden @ weights["output"])
+        self.odds, self.total_odds = _softmax_terms(self.hidden, weights["output"])
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The natural log of the probability that each predicting place gave to its class."""
-        odds = self.odds.ravel()[self._cells(classes)]
+        odds = np.maximum(self.odds.take(self._cells(classes)), math.exp(_LEAST_SCORE))
         return (np.log(odds) - np.log(self.total_odds)).reshape(classes.shape)
 
     def gradients(self, classes: np.ndarray, counted: np.ndarray) -> Weights:
@@ -160,42 +162,53 @@ class Optimizer:
     def step(self, gradients: Weights, pieces: np.ndarray, learning_rate: float) -> None:
         """Move the weights against the gradients of one batch of windows."""
         for name, gradient in gradients.items():
-            rows = slice(None)
+            rows, values, squares = slice(None), self.weights[name], self.mean_squares[name]
             if name == "pieces":
                 rows, gradient = _sums_by_id(pieces.ravel(), gradient.reshape(pieces.size, -1))
-            squares = 0.9 * self.mean_squares[name][rows] + 0.1 * gradient**2 + 1e-9
+                values, squares = values.take(rows, axis=0), squares.take(rows, axis=0)
+            squares = 0.9 * squares + 0.1 * gradient**2 + 1e-9
             self.mean_squares[name][rows] = squares
-            values = self.weights[name][rows]
             change = gradient / np.sqrt(squares) + _WEIGHT_DECAY * values
             self.weights[name][rows] = values - learning_rate * change
 
 
 def _sums_by_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ids = ids.astype(np.intp)
     numbers = np.bincount(ids)
-    distinct = np.flatnonzero(numbers)
+    distinct = np.flatnonzero(numbers > 0)
     numbers[distinct] = np.arange(len(distinct))
     own = numbers[ids]
     sums = [np.bincount(own, column) for column in vectors.T]
     return distinct, np.stack(sums, axis=1, dtype=vectors.dtype)
 
 
+@cache
+def _past_places(window: int, overlap: int, dtype: np.dtype) -> np.ndarray:
+    """For each predicting place, ones at the places that it may see."""
+    return np.tri(window - overlap, window, overlap, dtype)
+
+
 def _softmax_terms(
-    scores: np.ndarray, mask: np.ndarray | None = None
+    left: np.ndarray, right: np.ndarray, mask: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The numerators and the denominator of each row's softmax, over the ones of ``mask``.
+    """Numerators and denominators of the row softmax of ``left @ right``, over the ``mask``'s ones.
 
-    Only rows that need it are shifted by their maximum, because finding it is slow. Clipping alone
-    would not do: gradients keep pushing a clipped score outwards, and the weights grow without end.
+    Only rows that need it are computed again and shifted by their maximum, because finding it is
+    slow. Clipping would not do: gradients keep pushing a clipped score outwards, and the weights
+    grow without end.
     """
-    terms = scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE)
-    np.exp(terms, out=terms)
-    if mask is not None:
-        terms *= mask
-    sums = _row_sums(terms)
-    extreme = np.nonzero(np.abs(np.log(sums)) > _LARGEST_LOG_SUM)
-    if len(extreme[0]):
-        own = np.where(True if mask is None else mask[extreme[-1]], scores[extreme], -np.inf)
-        terms[extreme] = np.exp(np.maximum(own - own.max(axis=1, keepdims=True), -_LARGEST_SCORE))
+    terms = left @ right
+    with np.errstate(over="ignore", invalid="ignore"):
+        np.exp(terms, out=terms)
+        if mask is not None:
+            terms *= mask
+        sums = _row_sums(terms)
+    is_ordinary = (sums >= 1 / _LARGEST_SUM) & (sums <= _LARGEST_SUM)
+    if not is_ordinary.all():
+        extreme = np.nonzero(~is_ordinary)
+        scores = (left[extreme][:, None] @ right[extreme[:-1]])[:, 0]
+        own = np.where(True if mask is None else mask[extreme[-1]], scores, -np.inf)
+        terms[extreme] = np.exp(np.maximum(own - own.max(axis=1, keepdims=True), _LEAST_SCORE))
         terms[extreme] *= np.isfinite(own)
         sums[extreme] = _row_sums(terms[extreme])
     return terms, sums

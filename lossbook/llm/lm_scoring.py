@@ -14,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from lossbook.llm.piece_classes import learn_classes, unpacked
 from lossbook.llm.pieces import PieceModel
 
 _SLICE_BYTES = 2**23
+_REMEMBERED_WORD_BYTES = 2**22
 # Few enough for a batch's class scores to stay in the processor's cache.
 _SCORED_WINDOWS = 96
 
@@ -71,6 +73,25 @@ class AttentionModel:
         return record(n_pieces=counts.astype(np.int64), log10_probability=totals / np.log(10))
 
 
+class _WordEncoder:
+    """Encodes words, and remembers the first ones, among which are those that every slice has."""
+
+    def __init__(self, pieces: PieceModel):
+        self.pieces = pieces
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint16()))
+
+    def encode(self, distinct: pa.Array) -> pa.ListArray:
+        distinct = distinct.cast(self.words.type)
+        found = pc.index_in(distinct, self.words).fill_null(-1).to_numpy()
+        is_new = found < 0
+        new = distinct.filter(is_new)
+        ids = pa.concat_arrays([self.ids, self.pieces.encode(new).cast(self.ids.type)])
+        found = np.where(is_new, len(self.words) + is_new.cumsum() - 1, found)
+        if self.words.nbytes < _REMEMBERED_WORD_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new]), ids
+        return ids.take(found)
+
+
 def with_packed_pieces(docs: DataFrame, pieces: PieceModel, text: str = "text") -> DataFrame:
     """Add or replace ``packed_pieces``: the ids, 16 bits each, of the text's lower-cased words.
 
@@ -79,9 +100,11 @@ def with_packed_pieces(docs: DataFrame, pieces: PieceModel, text: str = "text")
     if len(pieces) >= 2**16:
         raise ValueError("The vocabulary must have fewer than 65,536 pieces.")
 
+    encoder = _WordEncoder(pieces)
+
     def pack(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        ids = pieces.encode(words.distinct).cast(pa.list_(pa.uint16())).take(words.codes)
+        ids = encoder.encode(words.distinct).take(words.codes)
         return binaries(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets])
 
     return docs.withColumn("packed_pieces", text_function(pack, "binary", _SLICE_BYTES)(text))

@@ -16,6 +16,8 @@ from lossbook.llm.arrays import flat_bytes, slices
 # The commonest predecessors are told apart, and the last of these contexts stands for the others.
 _CONTEXTS = 256
 _CLUSTERING_ROUNDS = 20
+# Few enough for the cell numbers of a slice to stay in the processor's cache.
+_SLICE_BYTES = 2**16
 # Added to each count, so that a piece or a context never seen in training is still possible.
 _PIECE_PSEUDO_COUNT = 0.1
 _CONTEXT_PSEUDO_COUNT = 0.01
@@ -74,10 +76,11 @@ def _cell_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(cells, np.int64)
-        for packed in (part for batch in batches for part in slices(batch[0])):
-            ids = np.insert(*unpacked(packed), boundary)
+        for packed in (part for batch in batches for part in slices(batch[0], _SLICE_BYTES)):
+            ids = np.insert(*unpacked(packed), boundary).astype(np.intp)
             np.add.at(uses, cell_of(ids[:-1], ids[1:]), 1)
-        yield pa.record_batch({"cell": np.flatnonzero(uses), "uses": uses[uses > 0]})
+        filled = np.flatnonzero(uses > 0)
+        yield pa.record_batch({"cell": filled, "uses": uses[filled]})
 
     partial = encoded.select("packed_pieces").mapInArrow(count, "cell bigint, uses bigint")
     totals = partial.groupBy("cell").sum("uses").toArrow()

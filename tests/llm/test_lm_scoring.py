@@ -1,8 +1,10 @@
 """The attention network against numeric and token-by-token versions, and what it learns."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lossbook.llm.arrays import binaries, offsets_of
@@ -10,6 +12,7 @@ from lossbook.llm.attention import Architecture, Reading, cut_windows
 from lossbook.llm.lm_scoring import (
     AttentionModel,
     Training,
+    _WordEncoder,
     fit_attention_model,
     score_texts,
     with_packed_pieces,
@@ -142,3 +145,33 @@ def test_the_baseline_is_the_same_whether_words_travel_or_are_joined(spark):
     )
     assert len(joined) == len(texts)
     assert np.allclose(travelled, joined, rtol=1e-12)
+
+
+def test_a_reading_makes_no_copy_of_its_class_scores():
+    sizes = Architecture(classes=2_000)
+    weights, pieces = sizes.initial_weights(VOCABULARY), np.zeros((50, sizes.window), int)
+    tracemalloc.start()
+    try:
+        reading = Reading(weights, pieces, sizes.overlap)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.2 * reading.odds.nbytes
+
+
+def test_a_class_with_a_very_low_score_stays_possible():
+    weights = SIZES.initial_weights(VOCABULARY)
+    weights["output"][:, 0] = -1e4
+    reading = Reading(weights, np.arange(SIZES.window)[None], SIZES.overlap)
+    assert np.isfinite(reading.log_probabilities(np.zeros((1, SIZES.stride), int))).all()
+
+
+@pytest.mark.parametrize(("room", "remembered"), [(1, 2), (1_000, 4)])
+def test_remembered_words_get_the_pieces_of_a_fresh_search(monkeypatch, room, remembered):
+    monkeypatch.setattr("lossbook.llm.lm_scoring._REMEMBERED_WORD_BYTES", room)
+    pieces = load_piece_model()
+    encoder = _WordEncoder(pieces)
+    for words in (["hail", "dented"], ["café", "dented", "roofs"], [], ["roofs", "hail"]):
+        words = pa.array(words, pa.string())
+        assert encoder.encode(words).to_pylist() == pieces.encode(words).to_pylist()
+    assert len(encoder.words) == remembered
