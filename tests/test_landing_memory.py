@@ -5,7 +5,7 @@ from lossbook.plans.bronze import bronze_dataset, load_files
 from lossbook.sources.landing import LandingFolder
 from lossbook.sources.warehouse import Warehouse
 from tests.costs import recorded_stages
-from tests.support import land, settings
+from tests.support import land, rows_of, settings
 
 
 def test_a_task_needs_no_more_memory_for_many_files_than_for_one(spark, tmp_path):
@@ -19,3 +19,29 @@ def test_a_task_needs_no_more_memory_for_many_files_than_for_one(spark, tmp_path
 
     with settings(spark, {"spark.sql.shuffle.partitions": 32}):
         assert peak_memory(60) < 2 * peak_memory(1)
+
+
+def test_a_task_needs_no_more_memory_for_a_long_file_than_for_a_short_one(spark, tmp_path):
+    def peak_memory(lines):
+        warehouse, landing = Warehouse.scratch(spark), LandingFolder(f"{tmp_path}/{lines}")
+        land(landing, {"payments.csv": "payment_id\n" + "1\n" * lines})
+        with recorded_stages(spark) as stages:
+            load_files(warehouse, landing, PAYMENTS)
+        assert warehouse.read(bronze_dataset(PAYMENTS)).count() == lines
+        return max(stage.peakExecutionMemory() / max(stage.numTasks(), 1) for stage in stages)
+
+    assert peak_memory(1_000_000) < 2 * peak_memory(1)
+
+
+def test_headers_and_line_numbers_do_not_depend_on_the_lines_held_at_once(warehouse, tmp_path):
+    landing, blank_starts = LandingFolder(f"{tmp_path}/landing"), range(10)
+    content = "amount,payment_id\n5,1\n\n6,2\n \n\n\n7,3"
+    land(landing, {f"payments_{n}.csv": " \n" * n + content for n in blank_starts})
+    with settings(warehouse.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        load_files(warehouse, landing, PAYMENTS)
+    rows = warehouse.read(bronze_dataset(PAYMENTS))
+    assert rows_of(rows, "source_file", "line_id", "payment_id") == [
+        (f"payments_{n}.csv", n + line, payment)
+        for n in blank_starts
+        for line, payment in [(2, "1"), (4, "2"), (8, "3")]
+    ]
