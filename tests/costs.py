@@ -18,6 +18,16 @@ def recorded_stages(spark: SparkSession) -> Iterator[list]:
         stages.append(stage)
 
 
+def largest_task_memory(spark: SparkSession, stages: list) -> int:
+    """The most bytes of execution memory that any one task of the recorded stages held."""
+    store, peaks = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in stages:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        metrics = (tasks.apply(at).taskMetrics() for at in range(tasks.size()))
+        peaks += [found.get().peakExecutionMemory() for found in metrics if found.isDefined()]
+    return max(peaks)
+
+
 def _newest_first(spark: SparkSession) -> Iterator:
     context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
     context.listenerBus().waitUntilEmpty()
